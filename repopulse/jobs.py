@@ -10,15 +10,19 @@ what they wrote.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from repopulse.operators import (
-    distributions, enrich, lookups, metrics, releases, responses, scorecards, trends,
+    diffstats, distributions, enrich, ingest, ledger, lookups, metrics, releases, responses, routing,
+    scorecards, trends,
 )
-from repopulse.session import configure_session
+from repopulse.plans import sync
+from repopulse.session import configure_session, new_run_dir
+from repopulse.sources import api_pages, flat
 from repopulse.sources.tables import Tables
 
 
-def tables(spark: SparkSession, root: str) -> Tables:
+def _tables(spark: SparkSession, root: str) -> Tables:
     configure_session(spark)
     return Tables(spark, root)
 
@@ -26,234 +30,377 @@ def tables(spark: SparkSession, root: str) -> Tables:
 # Enrichment -------------------------------------------------------------------
 
 def classify_pull_requests(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.classify_pull_requests(tables(spark, root).pull_requests)
+    return enrich.classify_pull_requests(_tables(spark, root).pull_requests)
 
 
 def classify_issues(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.classify_issues(tables(spark, root).issues)
+    return enrich.classify_issues(_tables(spark, root).issues)
 
 
 def prioritize_issues(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.prioritize_issues(tables(spark, root).issues)
+    return enrich.prioritize_issues(_tables(spark, root).issues)
 
 
 def flag_breaking_prs(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.flag_breaking_prs(tables(spark, root).pull_requests)
+    return enrich.flag_breaking_prs(_tables(spark, root).pull_requests)
 
 
 def flag_breaking_releases(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.flag_breaking_releases(tables(spark, root).releases)
+    return enrich.flag_breaking_releases(_tables(spark, root).releases)
 
 
 def issue_references(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.issue_references(tables(spark, root).pull_requests)
+    return enrich.issue_references(_tables(spark, root).pull_requests)
 
 
 def hours_to_merge(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.hours_to_merge(tables(spark, root).pull_requests)
+    return enrich.hours_to_merge(_tables(spark, root).pull_requests)
 
 
 def hours_to_close(spark: SparkSession, root: str) -> DataFrame:
-    return enrich.hours_to_close(tables(spark, root).issues)
+    return enrich.hours_to_close(_tables(spark, root).issues)
 
 
 # Windowed metrics -------------------------------------------------------------
 
 def scan_window(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.scan_window(tables(spark, root).pull_requests)
+    return metrics.scan_window(_tables(spark, root).pull_requests)
 
 
 def contributors(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return metrics.contributors(t.pull_requests, t.issues, t.comments, t.reviews)
 
 
 def active_items(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return metrics.active_items(t.pull_requests, t.issues)
 
 
 def community_engagement(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return metrics.community_engagement(t.pull_requests, t.issues, t.comments, t.reviews)
 
 
 def throughput(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return metrics.throughput(t.pull_requests, t.issues)
 
 
 def release_totals(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return metrics.release_totals(t.releases, t.pull_requests)
 
 
 def merge_times(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.merge_times(tables(spark, root).pull_requests)
+    return metrics.merge_times(_tables(spark, root).pull_requests)
 
 
 def pr_sizes(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.pr_sizes(tables(spark, root).pull_requests)
+    return metrics.pr_sizes(_tables(spark, root).pull_requests)
 
 
 def open_issue_ages(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.open_issue_ages(tables(spark, root).issues)
+    return metrics.open_issue_ages(_tables(spark, root).issues)
 
 
 def median_merge_time(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.median_merge_time(tables(spark, root).pull_requests)
+    return metrics.median_merge_time(_tables(spark, root).pull_requests)
 
 
 def median_issue_close_time(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.median_issue_close_time(tables(spark, root).issues)
+    return metrics.median_issue_close_time(_tables(spark, root).issues)
 
 
 def pr_merge_rate(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.pr_merge_rate(tables(spark, root).pull_requests)
+    return metrics.pr_merge_rate(_tables(spark, root).pull_requests)
 
 
 def pr_backlog(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.pr_backlog(tables(spark, root).pull_requests)
+    return metrics.pr_backlog(_tables(spark, root).pull_requests)
 
 
 def issue_close_rate(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.issue_close_rate(tables(spark, root).issues)
+    return metrics.issue_close_rate(_tables(spark, root).issues)
 
 
 def issue_backlog(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.issue_backlog(tables(spark, root).issues)
+    return metrics.issue_backlog(_tables(spark, root).issues)
 
 
 def open_issue_types(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.open_issue_types(tables(spark, root).issues)
+    return metrics.open_issue_types(_tables(spark, root).issues)
 
 
 def pr_state_summary(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.pr_state_summary(tables(spark, root).pull_requests)
+    return metrics.pr_state_summary(_tables(spark, root).pull_requests)
 
 
 def issue_state_summary(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.issue_state_summary(tables(spark, root).issues)
+    return metrics.issue_state_summary(_tables(spark, root).issues)
 
 
 def table_stats(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return metrics.table_stats(t.pull_requests, t.issues, t.reviews, t.comments, t.releases)
 
 
 # Responses and releases -------------------------------------------------------
 
 def pr_first_response(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return responses.pr_first_response(t.pull_requests, t.comments, t.reviews)
 
 
 def issue_first_response(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return responses.issue_first_response(t.issues, t.comments)
 
 
 def median_pr_first_response(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return responses.median_pr_first_response(t.pull_requests, t.comments, t.reviews)
 
 
 def median_issue_first_response(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return responses.median_issue_first_response(t.issues, t.comments)
 
 
 def release_intervals(spark: SparkSession, root: str) -> DataFrame:
-    return releases.release_intervals(tables(spark, root).releases)
+    return releases.release_intervals(_tables(spark, root).releases)
 
 
 def release_timeline(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return releases.release_timeline(t.releases, t.pull_requests)
 
 
 # Series -----------------------------------------------------------------------
 
 def lifecycle_events(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return trends.lifecycle_events(t.pull_requests, t.issues)
 
 
 def daily_flow(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return trends.daily_flow(t.pull_requests, t.issues)
 
 
 def backlog_trend(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return trends.backlog_trend(t.pull_requests, t.issues)
 
 
 def activity_timeline(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return trends.activity_timeline(t.pull_requests, t.issues)
 
 
 def code_churn(spark: SparkSession, root: str) -> DataFrame:
-    return trends.code_churn(tables(spark, root).pull_requests)
+    return trends.code_churn(_tables(spark, root).pull_requests)
 
 
 def backlog_resampled(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return trends.backlog_resampled(t.pull_requests, t.issues)
 
 
 def churn_resampled(spark: SparkSession, root: str) -> DataFrame:
-    return trends.churn_resampled(tables(spark, root).pull_requests)
+    return trends.churn_resampled(_tables(spark, root).pull_requests)
 
 
 # Distributions ----------------------------------------------------------------
 
 def merge_time_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return distributions.merge_time_histogram(tables(spark, root).pull_requests)
+    return distributions.merge_time_histogram(_tables(spark, root).pull_requests)
 
 
 def pr_size_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return distributions.pr_size_histogram(tables(spark, root).pull_requests)
+    return distributions.pr_size_histogram(_tables(spark, root).pull_requests)
 
 
 def issue_age_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return distributions.issue_age_histogram(tables(spark, root).issues)
+    return distributions.issue_age_histogram(_tables(spark, root).issues)
 
 
 # Scorecards -------------------------------------------------------------------
 
 def overview_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return scorecards.overview_scorecard(t.pull_requests, t.issues, t.comments, t.reviews, t.releases)
 
 
 def pr_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return scorecards.pr_scorecard(t.pull_requests, t.comments, t.reviews)
 
 
 def issue_scorecard(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return scorecards.issue_scorecard(t.issues, t.comments)
 
 
 def health_report(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return scorecards.health_report(t.pull_requests, t.issues, t.comments, t.reviews, t.releases)
 
 
 # Lookups ----------------------------------------------------------------------
 
 def reviews_for_prs(spark: SparkSession, root: str) -> DataFrame:
-    t = tables(spark, root)
+    t = _tables(spark, root)
     return lookups.reviews_for_prs(t.reviews, t.pull_requests).select(
         "id", "repo", "pr_number", "reviewer_login", "state", "submitted_at")
 
 
 def latest_pull_requests(spark: SparkSession, root: str) -> DataFrame:
-    return lookups.latest_pull_requests(tables(spark, root).pull_requests)
+    return lookups.latest_pull_requests(_tables(spark, root).pull_requests)
 
 
 def latest_issues(spark: SparkSession, root: str) -> DataFrame:
-    return lookups.latest_issues(tables(spark, root).issues)
+    return lookups.latest_issues(_tables(spark, root).issues)
+
+
+# Landed pages -----------------------------------------------------------------
+
+def read_api_pages(spark: SparkSession, root: str) -> DataFrame:
+    return api_pages.read_api_pages(_tables(spark, root).api_pages)
+
+
+def validate_records(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected records, also written to a quarantine table under the shared folder."""
+    out = new_run_dir(spark, "quarantine")
+    ingest.validate_records(_tables(spark, root).api_pages).write.parquet(out)
+    return spark.read.parquet(out).select("path", "position", "feed", "reasons")
+
+
+def normalize_pull_requests(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.normalize_pull_requests(_tables(spark, root).api_pages)
+
+
+def normalize_issues(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.normalize_issues(_tables(spark, root).api_pages)
+
+
+def normalize_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.normalize_reviews(_tables(spark, root).api_pages)
+
+
+def normalize_comments(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.normalize_comments(_tables(spark, root).api_pages)
+
+
+def normalize_releases(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.normalize_releases(_tables(spark, root).api_pages)
+
+
+def drop_prs_from_issue_feed(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.drop_prs_from_issue_feed(_tables(spark, root).api_pages)
+
+
+def filter_feed_by_state(spark: SparkSession, root: str) -> DataFrame:
+    return ingest.filter_feed_by_state(_tables(spark, root).api_pages)
+
+
+def route_comments(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return routing.route_comments(t.api_pages, t.pull_requests)
+
+
+def reroute_early_comments(spark: SparkSession, root: str) -> DataFrame:
+    """The corrected comments table, written under the shared folder."""
+    t = _tables(spark, root)
+    out = new_run_dir(spark, "comments")
+    routing.reroute_early_comments(t.comments, t.pull_requests).write.parquet(out)
+    return spark.read.parquet(out).select("id", "repo", "issue_number", "pr_number", "comment_type")
+
+
+def attach_diff_stats(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return diffstats.attach_diff_stats(t.pull_requests, t.api_pages)
+
+
+def refresh_diff_stats(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return diffstats.refresh_diff_stats(t.pull_requests, t.api_pages)
+
+
+# Ledger -----------------------------------------------------------------------
+
+def sync_ledger_state(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.sync_ledger_state(_tables(spark, root).sync_ledger)
+
+
+def data_freshness(spark: SparkSession, root: str) -> DataFrame:
+    return ledger.data_freshness(_tables(spark, root).sync_ledger)
+
+
+def changed_since(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return sync.changed_since(t.api_pages, t.sync_ledger)
+
+
+# Merges and syncs ---------------------------------------------------------------
+
+def _stored(t: Tables) -> dict[str, DataFrame]:
+    return {name: getattr(t, name) for name in sync.TABLES}
+
+
+def _merged_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Merge the landed pages into one stored table and write it to a new folder."""
+    t = _tables(spark, root)
+    valid = ingest.valid_records(t.api_pages)
+    out = new_run_dir(spark, name)
+    sync.merge_pages(_stored(t), valid)[name].write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def upsert_pull_requests(spark: SparkSession, root: str) -> DataFrame:
+    return _merged_table(spark, root, "pull_requests").select(
+        "id", "repo", "number", "state", "updated_at", "title", "additions", "deletions", "pr_type",
+        "is_breaking_change")
+
+
+def upsert_issues(spark: SparkSession, root: str) -> DataFrame:
+    return _merged_table(spark, root, "issues").select(
+        "id", "repo", "number", "state", "updated_at", "closed_at", "comments_count", "issue_type", "priority")
+
+
+def upsert_reviews(spark: SparkSession, root: str) -> DataFrame:
+    return _merged_table(spark, root, "reviews").select(
+        "id", "repo", "pr_number", "reviewer_login", "state", "submitted_at")
+
+
+def upsert_comments(spark: SparkSession, root: str) -> DataFrame:
+    return _merged_table(spark, root, "comments").select(
+        "id", "repo", "issue_number", "pr_number", "comment_type", "updated_at", "body")
+
+
+def upsert_releases(spark: SparkSession, root: str) -> DataFrame:
+    return _merged_table(spark, root, "releases").select(
+        "id", "repo", "tag_name", "created_at", "draft", "prerelease", "is_breaking")
+
+
+def full_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Full load of every landed page; tables, quarantine and ledger go to a new folder."""
+    t = _tables(spark, root)
+    return sync.full_sync(spark, t.api_pages, _stored(t), t.sync_ledger, new_run_dir(spark, "full-sync"))
+
+
+def incremental_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Incremental load from the stored cursors; output goes to a new folder."""
+    t = _tables(spark, root)
+    return sync.incremental_sync(spark, t.api_pages, _stored(t), t.sync_ledger,
+                                 new_run_dir(spark, "incremental-sync"))
+
+
+# Flat text layout -------------------------------------------------------------
+
+def export_flat_table(spark: SparkSession, root: str) -> DataFrame:
+    """The PR table in flat text form, written as CSV under the shared folder."""
+    out = new_run_dir(spark, "flat-pull-requests")
+    flat.write_flat_table(flat.export_flat_table(_tables(spark, root).pull_requests), out)
+    return flat.read_flat_table(spark, out).select("id", "repo", "labels", "assignees", "created_at", "merged_at") \
+        .withColumn("id", F.col("id").cast("bigint"))
