@@ -42,3 +42,26 @@ def issue_age_histogram(issues: DataFrame, as_of=None, days: float | None = DEFA
     w = since("created_at", window_start(as_of, days)) & F.coalesce(F.col("state") == "open", F.lit(False))
     return bucket_counts(issues, ["repo"], days_between(F.col("created_at"), F.lit(as_utc(as_of))),
                          ISSUE_AGE_EDGES, ISSUE_AGE_LABELS, counted=w)
+
+
+# Reference SQL (DuckDB) for the default window: as_of 2026-07-01 UTC, 30 days.
+def _histogram_sql(table: str, value: str, keep: str, edges: list, labels: list) -> str:
+    grid = ", ".join(f"({i}, '{lab}', {edges[i]}, {edges[i + 1] if i + 1 < len(edges) else 'NULL'})"
+                     for i, lab in enumerate(labels))
+    return f"""
+WITH b(bucket_index, bucket, lo, hi) AS (VALUES {grid}),
+v AS (SELECT repo, {value} AS x FROM {table}
+      WHERE created_at >= TIMESTAMPTZ '2026-06-01 00:00:00+00' AND {keep})
+SELECT r.repo, b.bucket_index::INT AS bucket_index, b.bucket,
+       (SELECT count(*) FROM v WHERE v.repo = r.repo AND v.x >= b.lo AND (b.hi IS NULL OR v.x < b.hi))::BIGINT AS count
+FROM (SELECT DISTINCT repo FROM {table}) r, b"""
+
+
+MERGE_TIME_HISTOGRAM_SQL = _histogram_sql(
+    "pull_requests", "(epoch_us(merged_at) - epoch_us(created_at)) / 86400e6", "merged_at IS NOT NULL",
+    MERGE_TIME_EDGES, MERGE_TIME_LABELS)
+PR_SIZE_HISTOGRAM_SQL = _histogram_sql(
+    "pull_requests", "additions + deletions", "true", PR_SIZE_EDGES, PR_SIZE_LABELS)
+ISSUE_AGE_HISTOGRAM_SQL = _histogram_sql(
+    "issues", "(epoch_us(TIMESTAMPTZ '2026-07-01 00:00:00+00') - epoch_us(created_at)) / 86400e6",
+    "state = 'open'", ISSUE_AGE_EDGES, ISSUE_AGE_LABELS)

@@ -59,3 +59,36 @@ def hours_to_merge(pull_requests: DataFrame) -> DataFrame:
 def hours_to_close(issues: DataFrame) -> DataFrame:
     """``id, repo, hours`` from creation to close; null when not closed."""
     return issues.select("id", "repo", hours_between("created_at", "closed_at").alias("hours"))
+
+
+# Reference SQL (DuckDB) for the classifications, used to test the expressions above.
+def _sql_has_label(names: list[str]) -> str:
+    quoted = ", ".join(f"'{n}'" for n in names)
+    return f"coalesce(list_has_any(list_transform(coalesce(labels, []), lambda x: lower(x)), [{quoted}]), false)"
+
+
+def _sql_title(words: list[str]) -> str:
+    return "(" + " OR ".join(f"contains(lower(coalesce(title, '')), '{w}')" for w in words) + ")"
+
+
+def _sql_case(rules, default: str, with_title: bool = True) -> str:
+    arms = [f"WHEN {_sql_has_label(r[1])} THEN '{r[0]}'" for r in rules]
+    if with_title:
+        arms += [f"WHEN {_sql_title(r[2])} THEN '{r[0]}'" for r in rules]
+    return "CASE " + " ".join(arms) + f" ELSE '{default}' END"
+
+
+PR_TYPE_SQL_CASE = _sql_case(classify.PR_TYPE_RULES, classify.PR_TYPE_DEFAULT)
+ISSUE_TYPE_SQL_CASE = _sql_case(classify.ISSUE_TYPE_RULES, classify.ISSUE_TYPE_DEFAULT)
+PRIORITY_SQL_CASE = _sql_case([(n, lab) for n, lab in classify.PRIORITY_RULES], classify.PRIORITY_DEFAULT, False)
+
+CLASSIFY_PULL_REQUESTS_SQL = f"SELECT id, repo, {PR_TYPE_SQL_CASE} AS pr_type FROM pull_requests"
+CLASSIFY_ISSUES_SQL = f"SELECT id, repo, {ISSUE_TYPE_SQL_CASE} AS issue_type FROM issues"
+PRIORITIZE_ISSUES_SQL = f"SELECT id, repo, {PRIORITY_SQL_CASE} AS priority FROM issues"
+FLAG_BREAKING_RELEASES_SQL = """
+SELECT id, repo, contains(lower(coalesce(name, '') || coalesce(body, '')), 'breaking') AS is_breaking
+FROM releases"""
+HOURS_TO_MERGE_SQL = """
+SELECT id, repo, (epoch_us(merged_at) - epoch_us(created_at)) / 3600e6 AS hours FROM pull_requests"""
+HOURS_TO_CLOSE_SQL = """
+SELECT id, repo, (epoch_us(closed_at) - epoch_us(created_at)) / 3600e6 AS hours FROM issues"""

@@ -237,3 +237,131 @@ def table_stats(pull_requests: DataFrame, issues: DataFrame, reviews: DataFrame,
         F.min(F.when(k == "issue", F.col("_t"))).alias("issue_first_created"),
         F.max(F.when(k == "issue", F.col("_t"))).alias("issue_last_created"),
     )
+
+
+# Reference SQL (DuckDB) for the default window: as_of 2026-07-01 UTC, 30 days.
+SQL_AS_OF = "TIMESTAMPTZ '2026-07-01 00:00:00+00'"
+SQL_START_30 = "TIMESTAMPTZ '2026-06-01 00:00:00+00'"
+
+SCAN_WINDOW_SQL = f"""
+SELECT id, repo, number, timezone('UTC', created_at) AS created_at
+FROM pull_requests WHERE created_at >= {SQL_START_30}"""
+
+CONTRIBUTORS_SQL = f"""
+SELECT DISTINCT repo, login FROM (
+  SELECT repo, user_login AS login FROM pull_requests WHERE created_at >= {SQL_START_30}
+  UNION ALL SELECT repo, user_login FROM issues WHERE created_at >= {SQL_START_30}
+  UNION ALL SELECT repo, user_login FROM comments WHERE created_at >= {SQL_START_30}
+  UNION ALL SELECT repo, reviewer_login FROM reviews WHERE submitted_at >= {SQL_START_30}
+) WHERE login IS NOT NULL"""
+
+ACTIVE_ITEMS_SQL = f"""
+WITH r AS (SELECT repo FROM pull_requests UNION SELECT repo FROM issues),
+p AS (SELECT repo, count(*) AS n FROM pull_requests WHERE created_at >= {SQL_START_30} AND state = 'open' GROUP BY repo),
+i AS (SELECT repo, count(*) AS n FROM issues WHERE created_at >= {SQL_START_30} AND state = 'open' GROUP BY repo)
+SELECT r.repo, coalesce(p.n, 0)::BIGINT AS open_prs, coalesce(i.n, 0)::BIGINT AS open_issues,
+       (coalesce(p.n, 0) + coalesce(i.n, 0))::BIGINT AS total
+FROM r LEFT JOIN p USING (repo) LEFT JOIN i USING (repo)"""
+
+COMMUNITY_ENGAGEMENT_SQL = f"""
+WITH w AS (
+  SELECT repo, user_login AS login FROM pull_requests WHERE created_at >= {SQL_START_30}
+  UNION ALL SELECT repo, user_login FROM issues WHERE created_at >= {SQL_START_30}
+  UNION ALL SELECT repo, user_login FROM comments WHERE created_at >= {SQL_START_30}
+  UNION ALL SELECT repo, reviewer_login FROM reviews WHERE submitted_at >= {SQL_START_30}),
+r AS (SELECT repo FROM pull_requests UNION SELECT repo FROM issues UNION SELECT repo FROM comments
+      UNION SELECT repo FROM reviews),
+a AS (SELECT repo, count(DISTINCT login) AS u, count(*) AS e FROM w GROUP BY repo)
+SELECT r.repo, coalesce(a.u, 0)::BIGINT AS unique_contributors, coalesce(a.e, 0)::BIGINT AS total_engagements
+FROM r LEFT JOIN a USING (repo)"""
+
+THROUGHPUT_SQL = f"""
+WITH r AS (SELECT repo FROM pull_requests UNION SELECT repo FROM issues),
+d AS (SELECT repo FROM pull_requests WHERE created_at >= {SQL_START_30} AND state = 'merged'
+      UNION ALL SELECT repo FROM issues WHERE created_at >= {SQL_START_30} AND state = 'closed')
+SELECT r.repo, (SELECT count(*) FROM d WHERE d.repo = r.repo)::BIGINT AS throughput FROM r"""
+
+RELEASE_TOTALS_SQL = f"""
+WITH r AS (SELECT repo FROM pull_requests UNION SELECT repo FROM releases)
+SELECT r.repo,
+  (SELECT count(*) FROM releases x WHERE x.repo = r.repo AND x.created_at >= {SQL_START_30})::BIGINT AS releases,
+  (SELECT count(*) FROM pull_requests p WHERE p.repo = r.repo AND p.created_at >= {SQL_START_30}
+     AND p.state = 'merged')::BIGINT AS churn
+FROM r"""
+
+MERGE_TIMES_SQL = f"""
+SELECT repo, number, (epoch_us(merged_at) - epoch_us(created_at)) / 86400e6 AS merge_time_days
+FROM pull_requests WHERE created_at >= {SQL_START_30} AND merged_at IS NOT NULL"""
+
+PR_SIZES_SQL = f"""
+SELECT repo, number, additions + deletions AS size FROM pull_requests WHERE created_at >= {SQL_START_30}"""
+
+OPEN_ISSUE_AGES_SQL = f"""
+SELECT repo, number, (epoch_us({SQL_AS_OF}) - epoch_us(created_at)) / 86400e6 AS age_days
+FROM issues WHERE created_at >= {SQL_START_30} AND state = 'open'"""
+
+MEDIAN_MERGE_TIME_SQL = f"""
+SELECT r.repo, coalesce(m.v, 0.0) AS median_merge_days
+FROM (SELECT DISTINCT repo FROM pull_requests) r LEFT JOIN (
+  SELECT repo, median((epoch_us(merged_at) - epoch_us(created_at)) / 86400e6) AS v FROM pull_requests
+  WHERE created_at >= {SQL_START_30} AND merged_at IS NOT NULL GROUP BY repo) m USING (repo)"""
+
+MEDIAN_ISSUE_CLOSE_TIME_SQL = f"""
+SELECT r.repo, coalesce(m.v, 0.0) AS median_close_days
+FROM (SELECT DISTINCT repo FROM issues) r LEFT JOIN (
+  SELECT repo, median((epoch_us(closed_at) - epoch_us(created_at)) / 86400e6) AS v FROM issues
+  WHERE created_at >= {SQL_START_30} AND state = 'closed' AND closed_at IS NOT NULL GROUP BY repo) m USING (repo)"""
+
+PR_MERGE_RATE_SQL = f"""
+SELECT repo,
+  coalesce(100.0::DOUBLE * count(*) FILTER (WHERE created_at >= {SQL_START_30} AND state = 'merged')
+           / nullif(count(*) FILTER (WHERE created_at >= {SQL_START_30}), 0), 0.0) AS merge_rate,
+  count(*) FILTER (WHERE created_at >= {SQL_START_30} AND state = 'merged')::BIGINT AS total_merged,
+  count(*) FILTER (WHERE created_at >= {SQL_START_30})::BIGINT AS total_prs
+FROM pull_requests GROUP BY repo"""
+
+PR_BACKLOG_SQL = f"""
+SELECT repo, count(*) FILTER (WHERE created_at >= {SQL_START_30} AND state = 'open')::BIGINT AS pr_backlog
+FROM pull_requests GROUP BY repo"""
+
+ISSUE_CLOSE_RATE_SQL = f"""
+SELECT repo,
+  coalesce(100.0::DOUBLE * count(*) FILTER (WHERE created_at >= {SQL_START_30} AND state = 'closed')
+           / nullif(count(*) FILTER (WHERE created_at >= {SQL_START_30}), 0), 0.0) AS close_rate,
+  count(*) FILTER (WHERE created_at >= {SQL_START_30} AND state = 'closed')::BIGINT AS total_closed,
+  count(*) FILTER (WHERE created_at >= {SQL_START_30})::BIGINT AS total_issues
+FROM issues GROUP BY repo"""
+
+ISSUE_BACKLOG_SQL = f"""
+SELECT repo, count(*) FILTER (WHERE created_at >= {SQL_START_30} AND state = 'open')::BIGINT AS issue_backlog
+FROM issues GROUP BY repo"""
+
+PR_STATE_SUMMARY_SQL = """
+SELECT repo, count(*)::BIGINT AS total, count(*) FILTER (WHERE state = 'open')::BIGINT AS open,
+       count(*) FILTER (WHERE state = 'closed')::BIGINT AS closed,
+       count(*) FILTER (WHERE state = 'merged')::BIGINT AS merged
+FROM pull_requests GROUP BY repo"""
+
+ISSUE_STATE_SUMMARY_SQL = """
+SELECT repo, count(*)::BIGINT AS total, count(*) FILTER (WHERE state = 'open')::BIGINT AS open,
+       count(*) FILTER (WHERE state = 'closed')::BIGINT AS closed
+FROM issues GROUP BY repo"""
+
+TABLE_STATS_SQL = """
+WITH r AS (SELECT repo FROM pull_requests UNION SELECT repo FROM issues UNION SELECT repo FROM reviews
+           UNION SELECT repo FROM comments UNION SELECT repo FROM releases)
+SELECT r.repo,
+  (SELECT count(*) FROM pull_requests x WHERE x.repo = r.repo)::BIGINT AS prs,
+  (SELECT count(*) FROM issues x WHERE x.repo = r.repo)::BIGINT AS issues,
+  (SELECT count(*) FROM reviews x WHERE x.repo = r.repo)::BIGINT AS reviews,
+  (SELECT count(*) FROM comments x WHERE x.repo = r.repo)::BIGINT AS comments,
+  (SELECT count(*) FROM releases x WHERE x.repo = r.repo)::BIGINT AS releases,
+  (SELECT timezone('UTC', min(created_at)) FROM pull_requests x WHERE x.repo = r.repo) AS pr_first_created,
+  (SELECT timezone('UTC', max(created_at)) FROM pull_requests x WHERE x.repo = r.repo) AS pr_last_created,
+  (SELECT timezone('UTC', min(created_at)) FROM issues x WHERE x.repo = r.repo) AS issue_first_created,
+  (SELECT timezone('UTC', max(created_at)) FROM issues x WHERE x.repo = r.repo) AS issue_last_created
+FROM r"""
+
+OPEN_ISSUE_TYPES_SQL_TEMPLATE = """
+SELECT repo, {issue_type} AS issue_type, count(*)::BIGINT AS count FROM issues
+WHERE created_at >= {start} AND state = 'open' GROUP BY ALL"""

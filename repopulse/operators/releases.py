@@ -100,3 +100,23 @@ def release_timeline(releases: DataFrame, pull_requests: DataFrame, as_of=None,
     return windowed.join(counts, (windowed.repo == counts.repo) & (windowed.id == counts.mark), "left").select(
         windowed.id, windowed.repo, windowed.name.alias("release"), windowed.created_at.alias("release_date"),
         F.coalesce(counts.merged_pr_count, F.lit(0)).alias("merged_pr_count"))
+
+
+# Reference SQL (DuckDB) for the default window, as a plain range join.
+_AS_OF = "TIMESTAMPTZ '2026-07-01 00:00:00+00'"
+_START = "TIMESTAMPTZ '2026-06-01 00:00:00+00'"
+_INTERVALS = f"""
+  SELECT id, repo, tag_name, name, created_at AS s,
+         coalesce(lead(created_at) OVER (PARTITION BY repo ORDER BY created_at, id), {_AS_OF}) AS e
+  FROM releases WHERE created_at >= {_START}"""
+
+RELEASE_INTERVALS_SQL = f"""
+SELECT id, repo, tag_name, timezone('UTC', s) AS start_at, timezone('UTC', e) AS end_at FROM ({_INTERVALS})"""
+
+RELEASE_TIMELINE_SQL = f"""
+SELECT iv.id, iv.repo, iv.name AS release, timezone('UTC', iv.s) AS release_date,
+       count(p.merged_at)::BIGINT AS merged_pr_count
+FROM ({_INTERVALS}) iv LEFT JOIN pull_requests p
+  ON p.repo = iv.repo AND p.merged_at >= iv.s AND p.merged_at < iv.e
+ AND p.merged_at >= {_START} AND p.merged_at < {_AS_OF}
+GROUP BY iv.id, iv.repo, iv.name, iv.s"""

@@ -75,3 +75,35 @@ def median_issue_first_response(issues: DataFrame, comments: DataFrame, as_of=No
     """``repo, median_issue_response_days``; 0.0 when none."""
     values = issue_first_response(issues, comments, as_of, days)
     return median_per_repo(_repos(issues), values, "response_days", "median_issue_response_days")
+
+
+# Reference SQL (DuckDB) for the default window: as_of 2026-07-01 UTC, 30 days.
+_START = "TIMESTAMPTZ '2026-06-01 00:00:00+00'"
+_PR_RESPONSES = f"""
+  SELECT repo, pr_number AS number, created_at AS ts, user_login AS login FROM comments
+  WHERE pr_number IS NOT NULL AND created_at >= {_START}
+  UNION ALL SELECT repo, pr_number, submitted_at, reviewer_login FROM reviews WHERE submitted_at >= {_START}"""
+
+PR_FIRST_RESPONSE_SQL = f"""
+SELECT p.repo, p.number, timezone('UTC', min(x.ts)) AS first_response_at,
+       (epoch_us(min(x.ts)) - epoch_us(p.created_at)) / 86400e6 AS response_days
+FROM pull_requests p JOIN ({_PR_RESPONSES}) x ON x.repo = p.repo AND x.number = p.number
+WHERE p.created_at >= {_START} AND x.login IS DISTINCT FROM 'changeset-bot'
+GROUP BY p.id, p.repo, p.number, p.created_at"""
+
+ISSUE_FIRST_RESPONSE_SQL = f"""
+SELECT i.repo, i.number, timezone('UTC', min(c.created_at)) AS first_response_at,
+       (epoch_us(min(c.created_at)) - epoch_us(i.created_at)) / 86400e6 AS response_days
+FROM issues i JOIN comments c ON c.repo = i.repo AND c.issue_number = i.number AND c.created_at >= {_START}
+WHERE i.created_at >= {_START}
+GROUP BY i.id, i.repo, i.number, i.created_at"""
+
+MEDIAN_PR_FIRST_RESPONSE_SQL = f"""
+SELECT r.repo, coalesce(median(f.response_days), 0.0) AS median_pr_response_days
+FROM (SELECT DISTINCT repo FROM pull_requests) r LEFT JOIN ({PR_FIRST_RESPONSE_SQL}) f USING (repo)
+GROUP BY r.repo"""
+
+MEDIAN_ISSUE_FIRST_RESPONSE_SQL = f"""
+SELECT r.repo, coalesce(median(f.response_days), 0.0) AS median_issue_response_days
+FROM (SELECT DISTINCT repo FROM issues) r LEFT JOIN ({ISSUE_FIRST_RESPONSE_SQL}) f USING (repo)
+GROUP BY r.repo"""

@@ -208,3 +208,87 @@ def health_report(pull_requests, issues, comments, reviews, releases, as_of=None
         else:
             cols.append(F.col(c))
     return out.select("repo", "period", *cols)
+
+
+# Reference SQL (DuckDB) for as_of 2026-07-01 UTC: per-period aggregates joined on (repo, period).
+_PERIODS_SQL = """per(period, s) AS (VALUES ('all', TIMESTAMPTZ '1900-01-01 00:00:00+00'),
+  ('90', TIMESTAMPTZ '2026-04-02 00:00:00+00'), ('60', TIMESTAMPTZ '2026-05-02 00:00:00+00'),
+  ('30', TIMESTAMPTZ '2026-06-01 00:00:00+00'))"""
+
+_COUNTS_SQL = f"""{_PERIODS_SQL},
+pr AS (SELECT p.repo, per.period, count(*) FILTER (WHERE state = 'open') AS po,
+         count(*) FILTER (WHERE state = 'merged') AS pm, count(*) AS pn
+       FROM pull_requests p JOIN per ON p.created_at >= per.s GROUP BY ALL),
+iss AS (SELECT i.repo, per.period, count(*) FILTER (WHERE state = 'open') AS io,
+          count(*) FILTER (WHERE state = 'closed') AS ic, count(*) AS inn
+        FROM issues i JOIN per ON i.created_at >= per.s GROUP BY ALL),
+com AS (SELECT c.repo, per.period, count(*) AS cn FROM comments c JOIN per ON c.created_at >= per.s GROUP BY ALL),
+rev AS (SELECT v.repo, per.period, count(*) AS vn FROM reviews v JOIN per ON v.submitted_at >= per.s GROUP BY ALL),
+rel AS (SELECT r.repo, per.period, count(*) AS rn FROM releases r JOIN per ON r.created_at >= per.s GROUP BY ALL),
+who AS (SELECT x.repo, per.period, count(DISTINCT x.login) AS un FROM (
+          SELECT repo, user_login AS login, created_at AS ts FROM pull_requests
+          UNION ALL SELECT repo, user_login, created_at FROM issues
+          UNION ALL SELECT repo, user_login, created_at FROM comments
+          UNION ALL SELECT repo, reviewer_login, submitted_at FROM reviews) x
+        JOIN per ON x.ts >= per.s GROUP BY ALL),
+resp AS (SELECT repo, pr_number AS number, created_at AS ts, user_login AS login FROM comments
+         WHERE pr_number IS NOT NULL
+         UNION ALL SELECT repo, pr_number, submitted_at, reviewer_login FROM reviews),
+prf AS (SELECT p.repo, per.period, (epoch_us(min(x.ts)) - epoch_us(p.created_at)) / 86400e6 AS d
+        FROM pull_requests p JOIN per ON p.created_at >= per.s
+        JOIN resp x ON x.repo = p.repo AND x.number = p.number AND x.ts >= per.s
+                   AND x.login IS DISTINCT FROM 'changeset-bot'
+        GROUP BY p.id, p.repo, per.period, p.created_at),
+isf AS (SELECT i.repo, per.period, (epoch_us(min(c.created_at)) - epoch_us(i.created_at)) / 86400e6 AS d
+        FROM issues i JOIN per ON i.created_at >= per.s
+        JOIN comments c ON c.repo = i.repo AND c.issue_number = i.number AND c.created_at >= per.s
+        GROUP BY i.id, i.repo, per.period, i.created_at),
+med AS (SELECT g.repo, g.period,
+          (SELECT median((epoch_us(merged_at) - epoch_us(created_at)) / 86400e6) FROM pull_requests p
+            WHERE p.repo = g.repo AND p.created_at >= g.s AND p.merged_at IS NOT NULL) AS mm,
+          (SELECT median(d) FROM prf WHERE prf.repo = g.repo AND prf.period = g.period) AS mpr,
+          (SELECT median((epoch_us(closed_at) - epoch_us(created_at)) / 86400e6) FROM issues i
+            WHERE i.repo = g.repo AND i.created_at >= g.s AND i.state = 'closed' AND i.closed_at IS NOT NULL) AS mc,
+          (SELECT median(d) FROM isf WHERE isf.repo = g.repo AND isf.period = g.period) AS mir
+        FROM (SELECT r.repo, per.period, per.s FROM (
+                SELECT repo FROM pull_requests UNION SELECT repo FROM issues UNION SELECT repo FROM comments
+                UNION SELECT repo FROM reviews UNION SELECT repo FROM releases) r, per) g),
+card AS (SELECT med.repo, med.period,
+  coalesce(po, 0)::BIGINT AS open_prs, coalesce(io, 0)::BIGINT AS open_issues,
+  (coalesce(po, 0) + coalesce(io, 0))::BIGINT AS total, coalesce(un, 0)::BIGINT AS unique_contributors,
+  (coalesce(pn, 0) + coalesce(inn, 0) + coalesce(cn, 0) + coalesce(vn, 0))::BIGINT AS total_engagements,
+  (coalesce(ic, 0) + coalesce(pm, 0))::BIGINT AS throughput, coalesce(rn, 0)::BIGINT AS releases,
+  coalesce(pm, 0)::BIGINT AS churn,
+  coalesce(mm, 0.0) AS median_merge_days, coalesce(mpr, 0.0) AS median_pr_response_days,
+  coalesce(100.0::DOUBLE * pm / nullif(pn, 0), 0.0) AS merge_rate,
+  coalesce(pm, 0)::BIGINT AS total_merged, coalesce(pn, 0)::BIGINT AS total_prs, coalesce(po, 0)::BIGINT AS pr_backlog,
+  coalesce(mc, 0.0) AS median_close_days, coalesce(mir, 0.0) AS median_issue_response_days,
+  coalesce(100.0::DOUBLE * ic / nullif(inn, 0), 0.0) AS close_rate,
+  coalesce(ic, 0)::BIGINT AS total_closed, coalesce(inn, 0)::BIGINT AS total_issues,
+  coalesce(io, 0)::BIGINT AS issue_backlog,
+  med.repo IN (SELECT repo FROM pull_requests) AS has_pr, med.repo IN (SELECT repo FROM issues) AS has_issue
+  FROM med LEFT JOIN pr USING (repo, period) LEFT JOIN iss USING (repo, period) LEFT JOIN com USING (repo, period)
+  LEFT JOIN rev USING (repo, period) LEFT JOIN rel USING (repo, period) LEFT JOIN who USING (repo, period))"""
+
+OVERVIEW_SCORECARD_SQL = f"""WITH {_COUNTS_SQL}
+SELECT repo, period, open_prs, open_issues, total, unique_contributors, total_engagements, throughput,
+       releases, churn FROM card"""
+
+PR_SCORECARD_SQL = f"""WITH {_COUNTS_SQL}
+SELECT repo, period, median_merge_days, median_pr_response_days, merge_rate, total_merged, total_prs, pr_backlog
+FROM card WHERE has_pr"""
+
+ISSUE_SCORECARD_SQL = f"""WITH {_COUNTS_SQL}
+SELECT repo, period, median_close_days, median_issue_response_days, close_rate, total_closed, total_issues,
+       issue_backlog FROM card WHERE has_issue"""
+
+HEALTH_REPORT_SQL = f"""WITH {_COUNTS_SQL}
+SELECT repo, period, open_prs, open_issues, total, unique_contributors, total_engagements, throughput, releases,
+  churn,
+  CASE WHEN has_pr THEN median_merge_days END AS median_merge_days,
+  CASE WHEN has_pr THEN median_pr_response_days END AS median_pr_response_days,
+  CASE WHEN has_pr THEN merge_rate END AS merge_rate, CASE WHEN has_pr THEN pr_backlog END AS pr_backlog,
+  CASE WHEN has_issue THEN median_close_days END AS median_close_days,
+  CASE WHEN has_issue THEN median_issue_response_days END AS median_issue_response_days,
+  CASE WHEN has_issue THEN close_rate END AS close_rate, CASE WHEN has_issue THEN issue_backlog END AS issue_backlog
+FROM card"""

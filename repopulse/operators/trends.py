@@ -113,3 +113,45 @@ def churn_resampled(pull_requests: DataFrame, as_of=None, days: float | None = D
         "repo", "period_date",
         F.coalesce("additions", F.lit(0)).alias("additions"),
         F.coalesce("deletions", F.lit(0)).alias("deletions"))
+
+
+# Reference SQL (DuckDB) for the default window: as_of 2026-07-01 UTC, 30 days.
+_START = "TIMESTAMPTZ '2026-06-01 00:00:00+00'"
+LIFECYCLE_EVENTS_SQL = f"""
+SELECT repo, 'pr' AS kind, id, 'opened' AS event, CAST(timezone('UTC', created_at) AS DATE) AS date
+FROM pull_requests WHERE created_at >= {_START}
+UNION ALL
+SELECT repo, 'pr', id, 'closed', CAST(timezone('UTC', updated_at) AS DATE)
+FROM pull_requests WHERE created_at >= {_START} AND state IN ('closed', 'merged') AND updated_at IS NOT NULL
+UNION ALL
+SELECT repo, 'issue', id, 'opened', CAST(timezone('UTC', created_at) AS DATE)
+FROM issues WHERE created_at >= {_START}
+UNION ALL
+SELECT repo, 'issue', id, 'closed', CAST(timezone('UTC', closed_at) AS DATE)
+FROM issues WHERE created_at >= {_START} AND state = 'closed' AND closed_at IS NOT NULL"""
+
+DAILY_FLOW_SQL = f"""
+SELECT repo, date, count(*) FILTER (WHERE event = 'opened')::BIGINT AS opened,
+       count(*) FILTER (WHERE event = 'closed')::BIGINT AS closed
+FROM ({LIFECYCLE_EVENTS_SQL}) GROUP BY repo, date"""
+
+BACKLOG_TREND_SQL = f"""
+SELECT repo, date, opened, closed,
+       (sum(opened - closed) OVER (PARTITION BY repo ORDER BY date))::BIGINT AS backlog
+FROM ({DAILY_FLOW_SQL})"""
+
+BACKLOG_RESAMPLED_SQL = f"""
+SELECT repo, date AS period_date, opened, closed, backlog FROM ({BACKLOG_TREND_SQL})"""
+
+ACTIVITY_TIMELINE_SQL = """
+SELECT repo, CAST(timezone('UTC', created_at) AS DATE) AS date, type, state, count(*)::BIGINT AS count FROM (
+  SELECT repo, created_at, state, 'PR' AS type FROM pull_requests
+  UNION ALL SELECT repo, created_at, state, 'Issue' FROM issues)
+WHERE created_at >= TIMESTAMPTZ '2026-04-02 00:00:00+00' GROUP BY ALL"""
+
+CODE_CHURN_SQL = f"""
+SELECT repo, CAST(timezone('UTC', created_at) AS DATE) AS date,
+       coalesce(sum(additions), 0)::BIGINT AS additions, coalesce(sum(deletions), 0)::BIGINT AS deletions
+FROM pull_requests WHERE created_at >= {_START} GROUP BY ALL"""
+
+CHURN_RESAMPLED_SQL = f"SELECT repo, date AS period_date, additions, deletions FROM ({CODE_CHURN_SQL})"
