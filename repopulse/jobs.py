@@ -63,81 +63,81 @@ def hours_to_close(spark: SparkSession, root: str) -> DataFrame:
 
 # Windowed metrics -------------------------------------------------------------
 
-def scan_window(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.scan_window(_tables(spark, root).pull_requests)
+def scan_window(spark: SparkSession, root: str, **window) -> DataFrame:
+    return metrics.scan_window(_tables(spark, root).pull_requests, **window)
 
 
-def contributors(spark: SparkSession, root: str) -> DataFrame:
+def contributors(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return metrics.contributors(t.pull_requests, t.issues, t.comments, t.reviews)
+    return metrics.contributors(t.pull_requests, t.issues, t.comments, t.reviews, **window)
 
 
-def active_items(spark: SparkSession, root: str) -> DataFrame:
+def active_items(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return metrics.active_items(t.pull_requests, t.issues)
+    return metrics.active_items(t.pull_requests, t.issues, **window)
 
 
-def community_engagement(spark: SparkSession, root: str) -> DataFrame:
+def community_engagement(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return metrics.community_engagement(t.pull_requests, t.issues, t.comments, t.reviews)
+    return metrics.community_engagement(t.pull_requests, t.issues, t.comments, t.reviews, **window)
 
 
-def throughput(spark: SparkSession, root: str) -> DataFrame:
+def throughput(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return metrics.throughput(t.pull_requests, t.issues)
+    return metrics.throughput(t.pull_requests, t.issues, **window)
 
 
-def release_totals(spark: SparkSession, root: str) -> DataFrame:
+def release_totals(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return metrics.release_totals(t.releases, t.pull_requests)
+    return metrics.release_totals(t.releases, t.pull_requests, **window)
 
 
-def merge_times(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.merge_times(_tables(spark, root).pull_requests)
+def merge_times(spark: SparkSession, root: str, **window) -> DataFrame:
+    return metrics.merge_times(_tables(spark, root).pull_requests, **window)
 
 
-def pr_sizes(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.pr_sizes(_tables(spark, root).pull_requests)
+def pr_sizes(spark: SparkSession, root: str, **window) -> DataFrame:
+    return metrics.pr_sizes(_tables(spark, root).pull_requests, **window)
 
 
-def open_issue_ages(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.open_issue_ages(_tables(spark, root).issues)
+def open_issue_ages(spark: SparkSession, root: str, **window) -> DataFrame:
+    return metrics.open_issue_ages(_tables(spark, root).issues, **window)
 
 
-def median_merge_time(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.median_merge_time(_tables(spark, root).pull_requests)
+def median_merge_time(spark: SparkSession, root: str, **window) -> DataFrame:
+    return metrics.median_merge_time(_tables(spark, root).pull_requests, **window)
 
 
-def median_issue_close_time(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.median_issue_close_time(_tables(spark, root).issues)
+def median_issue_close_time(spark: SparkSession, root: str, **window) -> DataFrame:
+    return metrics.median_issue_close_time(_tables(spark, root).issues, **window)
 
 
-def pr_merge_rate(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.pr_merge_rate(_tables(spark, root).pull_requests)
+def pr_merge_rate(spark: SparkSession, root: str, **window) -> DataFrame:
+    return metrics.pr_merge_rate(_tables(spark, root).pull_requests, **window)
 
 
-def pr_backlog(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.pr_backlog(_tables(spark, root).pull_requests)
+def pr_backlog(spark: SparkSession, root: str, **window) -> DataFrame:
+    return metrics.pr_backlog(_tables(spark, root).pull_requests, **window)
 
 
-def issue_close_rate(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.issue_close_rate(_tables(spark, root).issues)
+def issue_close_rate(spark: SparkSession, root: str, **window) -> DataFrame:
+    return metrics.issue_close_rate(_tables(spark, root).issues, **window)
 
 
-def issue_backlog(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.issue_backlog(_tables(spark, root).issues)
+def issue_backlog(spark: SparkSession, root: str, **window) -> DataFrame:
+    return metrics.issue_backlog(_tables(spark, root).issues, **window)
 
 
-def open_issue_types(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.open_issue_types(_tables(spark, root).issues)
+def open_issue_types(spark: SparkSession, root: str, **window) -> DataFrame:
+    return metrics.open_issue_types(_tables(spark, root).issues, **window)
 
 
-def pr_state_summary(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.pr_state_summary(_tables(spark, root).pull_requests)
+def pr_state_summary(spark: SparkSession, root: str, **window) -> DataFrame:
+    return metrics.pr_state_summary(_tables(spark, root).pull_requests, **window)
 
 
-def issue_state_summary(spark: SparkSession, root: str) -> DataFrame:
-    return metrics.issue_state_summary(_tables(spark, root).issues)
+def issue_state_summary(spark: SparkSession, root: str, **window) -> DataFrame:
+    return metrics.issue_state_summary(_tables(spark, root).issues, **window)
 
 
 def table_stats(spark: SparkSession, root: str) -> DataFrame:
@@ -147,104 +147,104 @@ def table_stats(spark: SparkSession, root: str) -> DataFrame:
 
 # Responses and releases -------------------------------------------------------
 
-def pr_first_response(spark: SparkSession, root: str) -> DataFrame:
+def pr_first_response(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return responses.pr_first_response(t.pull_requests, t.comments, t.reviews)
+    return responses.pr_first_response(t.pull_requests, t.comments, t.reviews, **window)
 
 
-def issue_first_response(spark: SparkSession, root: str) -> DataFrame:
+def issue_first_response(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return responses.issue_first_response(t.issues, t.comments)
+    return responses.issue_first_response(t.issues, t.comments, **window)
 
 
-def median_pr_first_response(spark: SparkSession, root: str) -> DataFrame:
+def median_pr_first_response(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return responses.median_pr_first_response(t.pull_requests, t.comments, t.reviews)
+    return responses.median_pr_first_response(t.pull_requests, t.comments, t.reviews, **window)
 
 
-def median_issue_first_response(spark: SparkSession, root: str) -> DataFrame:
+def median_issue_first_response(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return responses.median_issue_first_response(t.issues, t.comments)
+    return responses.median_issue_first_response(t.issues, t.comments, **window)
 
 
-def release_intervals(spark: SparkSession, root: str) -> DataFrame:
-    return releases.release_intervals(_tables(spark, root).releases)
+def release_intervals(spark: SparkSession, root: str, **window) -> DataFrame:
+    return releases.release_intervals(_tables(spark, root).releases, **window)
 
 
-def release_timeline(spark: SparkSession, root: str) -> DataFrame:
+def release_timeline(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return releases.release_timeline(t.releases, t.pull_requests)
+    return releases.release_timeline(t.releases, t.pull_requests, **window)
 
 
 # Series -----------------------------------------------------------------------
 
-def lifecycle_events(spark: SparkSession, root: str) -> DataFrame:
+def lifecycle_events(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return trends.lifecycle_events(t.pull_requests, t.issues)
+    return trends.lifecycle_events(t.pull_requests, t.issues, **window)
 
 
-def daily_flow(spark: SparkSession, root: str) -> DataFrame:
+def daily_flow(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return trends.daily_flow(t.pull_requests, t.issues)
+    return trends.daily_flow(t.pull_requests, t.issues, **window)
 
 
-def backlog_trend(spark: SparkSession, root: str) -> DataFrame:
+def backlog_trend(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return trends.backlog_trend(t.pull_requests, t.issues)
+    return trends.backlog_trend(t.pull_requests, t.issues, **window)
 
 
-def activity_timeline(spark: SparkSession, root: str) -> DataFrame:
+def activity_timeline(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return trends.activity_timeline(t.pull_requests, t.issues)
+    return trends.activity_timeline(t.pull_requests, t.issues, **window)
 
 
-def code_churn(spark: SparkSession, root: str) -> DataFrame:
-    return trends.code_churn(_tables(spark, root).pull_requests)
+def code_churn(spark: SparkSession, root: str, **window) -> DataFrame:
+    return trends.code_churn(_tables(spark, root).pull_requests, **window)
 
 
-def backlog_resampled(spark: SparkSession, root: str) -> DataFrame:
+def backlog_resampled(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return trends.backlog_resampled(t.pull_requests, t.issues)
+    return trends.backlog_resampled(t.pull_requests, t.issues, **window)
 
 
-def churn_resampled(spark: SparkSession, root: str) -> DataFrame:
-    return trends.churn_resampled(_tables(spark, root).pull_requests)
+def churn_resampled(spark: SparkSession, root: str, **window) -> DataFrame:
+    return trends.churn_resampled(_tables(spark, root).pull_requests, **window)
 
 
 # Distributions ----------------------------------------------------------------
 
-def merge_time_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return distributions.merge_time_histogram(_tables(spark, root).pull_requests)
+def merge_time_histogram(spark: SparkSession, root: str, **window) -> DataFrame:
+    return distributions.merge_time_histogram(_tables(spark, root).pull_requests, **window)
 
 
-def pr_size_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return distributions.pr_size_histogram(_tables(spark, root).pull_requests)
+def pr_size_histogram(spark: SparkSession, root: str, **window) -> DataFrame:
+    return distributions.pr_size_histogram(_tables(spark, root).pull_requests, **window)
 
 
-def issue_age_histogram(spark: SparkSession, root: str) -> DataFrame:
-    return distributions.issue_age_histogram(_tables(spark, root).issues)
+def issue_age_histogram(spark: SparkSession, root: str, **window) -> DataFrame:
+    return distributions.issue_age_histogram(_tables(spark, root).issues, **window)
 
 
 # Scorecards -------------------------------------------------------------------
 
-def overview_scorecard(spark: SparkSession, root: str) -> DataFrame:
+def overview_scorecard(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return scorecards.overview_scorecard(t.pull_requests, t.issues, t.comments, t.reviews, t.releases)
+    return scorecards.overview_scorecard(t.pull_requests, t.issues, t.comments, t.reviews, t.releases, **window)
 
 
-def pr_scorecard(spark: SparkSession, root: str) -> DataFrame:
+def pr_scorecard(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return scorecards.pr_scorecard(t.pull_requests, t.comments, t.reviews)
+    return scorecards.pr_scorecard(t.pull_requests, t.comments, t.reviews, **window)
 
 
-def issue_scorecard(spark: SparkSession, root: str) -> DataFrame:
+def issue_scorecard(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return scorecards.issue_scorecard(t.issues, t.comments)
+    return scorecards.issue_scorecard(t.issues, t.comments, **window)
 
 
-def health_report(spark: SparkSession, root: str) -> DataFrame:
+def health_report(spark: SparkSession, root: str, **window) -> DataFrame:
     t = _tables(spark, root)
-    return scorecards.health_report(t.pull_requests, t.issues, t.comments, t.reviews, t.releases)
+    return scorecards.health_report(t.pull_requests, t.issues, t.comments, t.reviews, t.releases, **window)
 
 
 # Lookups ----------------------------------------------------------------------

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import re
 
 import duckdb
 
@@ -46,3 +47,18 @@ def assert_same(spark_df, root: str, sql: str) -> None:
         only_sql = [r for r in b if r not in a][:5]
         raise AssertionError(
             f"{len(a)} Spark rows vs {len(b)} SQL rows\nonly in Spark: {only_spark}\nonly in SQL: {only_sql}")
+
+
+_WINDOW_LITERAL = re.compile(r"TIMESTAMPTZ '(2026-\d{2}-\d{2}) 00:00:00\+00'")
+
+
+def shift_window_sql(sql: str, back_days: int) -> str:
+    """Move every default-window time literal of a statement ``back_days`` earlier.
+
+    The statements are written for ``as_of`` 2026-07-01; this gives the same
+    statement for ``as_of`` = 2026-07-01 minus ``back_days``.
+    """
+    def move(m: re.Match) -> str:
+        day = dt.date.fromisoformat(m.group(1)) - dt.timedelta(days=back_days)
+        return f"TIMESTAMPTZ '{day.isoformat()} 00:00:00+00'"
+    return _WINDOW_LITERAL.sub(move, sql)

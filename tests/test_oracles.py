@@ -2,16 +2,37 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import pytest
 
 from repopulse import jobs
 from repopulse.oracles import ORACLE_SQL
-from tests.compare import assert_same
+from tests.compare import assert_same, shift_window_sql
 from tests.conftest import data_dir
 
+# Queries whose statement depends on the look-back window (as_of, days).
+WINDOWED = sorted(
+    n for n in ORACLE_SQL if n not in {
+        "classify_pull_requests", "classify_issues", "prioritize_issues", "flag_breaking_releases",
+        "hours_to_merge", "hours_to_close", "table_stats", "latest_pull_requests", "latest_issues",
+        "reviews_for_prs", "reroute_early_comments", "sync_ledger_state", "data_freshness",
+        "pr_state_summary", "issue_state_summary",
+    })
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLE_SQL))
 def test_query_matches_reference_sql(spark, name, scale):
     root = data_dir(scale)
     assert_same(getattr(jobs, name)(spark, root), root, ORACLE_SQL[name])
+
+
+@pytest.mark.parametrize("back_days", [125, 700])
+@pytest.mark.parametrize("name", WINDOWED)
+def test_windowed_query_matches_reference_sql_at_earlier_as_of(spark, name, back_days):
+    """The default window lies after the data; moving as_of back makes every window populated."""
+    root = data_dir("odd")
+    as_of = DEFAULT_AS_OF - dt.timedelta(days=back_days)
+    assert_same(getattr(jobs, name)(spark, root, as_of=as_of), root, shift_window_sql(ORACLE_SQL[name], back_days))
