@@ -5,12 +5,18 @@ from __future__ import annotations
 import os
 import sys
 import tempfile
+import time
 from pathlib import Path
 
 import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
+# Collected timestamps come back in the Python process's zone; the expected
+# values are UTC.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 from pyspark.sql import SparkSession  # noqa: E402
 
 
