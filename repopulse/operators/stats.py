@@ -9,7 +9,8 @@ mergeable quantile sketch, counts the values below the band in a partial
 aggregation, and ranks only the band (collapsed to distinct values with their
 multiplicities). The band is verified exactly; a group whose band misses the
 middle ranks falls back to ranking all of its distinct values, so the result is
-always exact.
+always exact. The values are written once (see :func:`materialized`), so the
+passes never re-run the scans and joins that produced them.
 """
 
 from __future__ import annotations
@@ -18,14 +19,34 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+def materialized(df: DataFrame) -> DataFrame:
+    """``df`` written once under ``spark.checkpoint.dir`` when the session names one.
+
+    Values that several passes read (the medians below) are derived from scans
+    and joins of the largest tables; writing them once keeps those scans to one
+    and cuts the lineage. Without a checkpoint folder the plan stays lazy.
+    """
+    spark = df.sparkSession
+    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 def exact_median(values: DataFrame, keys: list[str], value: str, out: str,
                  accuracy: int = 10_000) -> DataFrame:
     """``keys + [out]``: the exact median of ``value`` per group of ``keys``.
 
     Null values are ignored; groups with no value give no row. For an even
     count the median is the mean of the two middle values.
+
+    Passes over the values: one aggregation for the count and a quantile sketch
+    per group; one aggregation that collapses everything below the sketch's band
+    into a single count and the band into distinct values with multiplicities;
+    a running sum over those few rows per group. A group whose band misses the
+    middle ranks is redone over all of its distinct values.
     """
-    v = values.where(F.col(value).isNotNull()).select(*keys, F.col(value).cast("double").alias("_v"))
+    v = materialized(values.where(F.col(value).isNotNull())
+                     .select(*keys, F.col(value).cast("double").alias("_v")))
     margin = 2.0 / accuracy
     stats = v.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
@@ -37,37 +58,33 @@ def exact_median(values: DataFrame, keys: list[str], value: str, out: str,
         F.floor((F.col("_n") - 1) / 2).alias("_k1"),
         F.ceil((F.col("_n") - 1) / 2).alias("_k2"),
     )
-    tagged = v.join(stats, keys)
-    in_band = F.col("_v").between(F.col("_lo"), F.col("_hi"))
-    bounds = tagged.groupBy(*keys).agg(
-        F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
-        F.count_if(in_band).alias("_band"),
-        F.first("_k1").alias("_k1"),
-        F.first("_k2").alias("_k2"),
-    )
-    ok = (F.col("_below") <= F.col("_k1")) & (F.col("_below") + F.col("_band") > F.col("_k2"))
-    checked = bounds.select(*keys, "_k1", "_k2", F.when(ok, F.col("_below")).alias("_offset"))
-
-    band_freq = tagged.where(in_band).groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_m"))
-    narrowed = band_freq.join(checked.where(F.col("_offset").isNotNull()), keys)
-    missed = checked.where(F.col("_offset").isNull()).select(*keys, "_k1", "_k2", F.lit(0).cast("long").alias("_offset"))
-    widened = (
-        tagged.join(missed.select(*keys), keys, "left_semi")
-        .groupBy(*keys, "_v").agg(F.count(F.lit(1)).alias("_m"))
-        .join(missed, keys)
-    )
-    freq = narrowed.unionByName(widened)
+    # Below the band: one row with a null value; in the band: one row per distinct value.
+    cells = (v.join(stats, keys).where(F.col("_v") <= F.col("_hi"))
+             .groupBy(*keys, "_k1", "_k2", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_bv"))
+             .agg(F.count(F.lit(1)).alias("_m")))
+    found = _pick_middle(cells, keys, "_bv", out)
+    missed = stats.select(*keys, "_k1", "_k2").join(found.select(*keys), keys, "left_anti")
+    redo = (v.join(missed, keys).groupBy(*keys, "_k1", "_k2", "_v").agg(F.count(F.lit(1)).alias("_m")))
+    return found.unionByName(_pick_middle(redo, keys, "_v", out))
+
 
-    w = Window.partitionBy(*keys).orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = freq.withColumn("_last", F.col("_offset") + F.sum("_m").over(w) - 1)
-    ranked = ranked.withColumn("_first", F.col("_last") - F.col("_m") + 1)
+def _pick_middle(cells: DataFrame, keys: list[str], value: str, out: str) -> DataFrame:
+    """Median from rows ``keys, _k1, _k2, value, _m`` that hold a group's values in order.
+
+    A null ``value`` stands for values below all others. Ranks are 0-based; a
+    group gives a row only when both middle ranks fall on non-null values.
+    """
+    w = Window.partitionBy(*keys).orderBy(F.col(value).asc_nulls_first()).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    ranked = cells.withColumn("_last", F.sum("_m").over(w) - 1).withColumn("_first", F.col("_last") - F.col("_m") + 1)
 
     def covers(k: str) -> Column:
-        return (F.col("_first") <= F.col(k)) & (F.col(k) <= F.col("_last"))
+        return (F.col("_first") <= F.col(k)) & (F.col(k) <= F.col("_last")) & F.col(value).isNotNull()
 
-    return ranked.where(covers("_k1") | covers("_k2")).groupBy(*keys).agg(
-        ((F.max(F.when(covers("_k1"), F.col("_v"))) + F.max(F.when(covers("_k2"), F.col("_v")))) / 2.0).alias(out)
-    )
+    picked = ranked.where(covers("_k1") | covers("_k2")).groupBy(*keys).agg(
+        F.max(F.when(covers("_k1"), F.col(value))).alias("_a"), F.max(F.when(covers("_k2"), F.col(value))).alias("_b"))
+    return picked.where(F.col("_a").isNotNull() & F.col("_b").isNotNull()).select(
+        *keys, ((F.col("_a") + F.col("_b")) / 2.0).alias(out))
 
 
 def bucket_index(value: str | Column, edges: list[float]) -> Column:
