@@ -1,22 +1,25 @@
 """Keep the stored tables current from landed API files with Structured Streaming.
 
 Landed files (rows of ``path, landed_at, content``, as in the landing table)
-arrive in a folder as Parquet files, in any order. Each micro-batch is merged
-into the compacted version logs of :mod:`repopulse.operators.merge`; because
-compaction is associative and versions are ordered by their content (updated
-time, batch, page, position), never by arrival, the final tables equal those of
-a full sync over the same files whatever the arrival order, batch split,
-replays or restarts.
+arrive in a folder as Parquet files, in any order. The stored tables are kept
+as a *version log* (see :mod:`repopulse.operators.merge`): the initial stored
+tables form a base, and each micro-batch appends the compacted versions of its
+own records only, so a micro-batch costs in proportion to what it brings, not to
+the size of the tables. Compaction is associative and versions are ordered by
+their content (updated time, batch, page, position), never by arrival, so the
+tables read from the log equal those of a full sync over the same files
+whatever the arrival order, batch split, replays or restarts.
+:meth:`LandingStream.compact` folds the committed batches into a new base.
 
 Exactly-once effect on top of at-least-once batch delivery:
 
 * progress is checkpointed by Spark in ``checkpoint``;
-* every micro-batch writes its new state to a fresh folder and then appends a
+* every micro-batch writes its versions to a fresh folder and then appends a
   commit row ``(batch_id, folder)``; a batch id that already has a commit row
   is skipped when Spark replays it after a failure;
-* the current state is always the folder of the newest commit, so a batch that
-  died half-way leaves nothing visible;
-* sync-ledger cursors are appended only after the batch's commit.
+* readers only see the base and committed folders, so a batch that died
+  half-way leaves nothing visible;
+* sync-ledger cursor entries are appended only after the batch's commit.
 """
 
 from __future__ import annotations
@@ -31,7 +34,7 @@ from repopulse import schemas
 from repopulse.functions.time import iso_text
 from repopulse.operators import merge as M
 from repopulse.operators.ingest import checked_records
-from repopulse.plans.sync import TABLES, MergeState, advance, initial_state, materialize, quarantine
+from repopulse.plans.sync import TABLES, MergeState, initial_state, materialize, quarantine, record_versions
 
 # Time column reported as a table's freshness.
 FRESHNESS_COLUMN = {
@@ -48,7 +51,7 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 
 class LandingStream:
-    """A restartable stream from a landing folder into versioned stored tables."""
+    """A restartable stream from a landing folder into a versioned stored-table log."""
 
     def __init__(self, spark: SparkSession, landing: str, state_dir: str, stored: dict[str, DataFrame]):
         self.spark = spark
@@ -58,93 +61,114 @@ class LandingStream:
 
     # State folders --------------------------------------------------------------
 
-    def _commits(self) -> DataFrame | None:
-        path = f"{self.state_dir}/commits"
+    def _read_json(self, path: str, schema: str) -> DataFrame | None:
         if not _exists(self.spark, path):
             return None
-        return self.spark.read.schema("batch_id long, folder string").json(path)
-
-    def _base_folder(self) -> str | None:
-        pointer = f"{self.state_dir}/base_pointer"
-        if not _exists(self.spark, pointer):
-            return None
-        return self.spark.read.schema("folder string").json(pointer).first()[0]
-
-    def latest_folder(self) -> str:
-        commits = self._commits()
-        if commits is not None:
-            row = commits.orderBy(F.desc("batch_id")).select("folder").first()
-            if row is not None:
-                return row[0]
-        return self._base_folder()
-
-    def _write_state(self, state: MergeState, folder: str) -> None:
+        return self.spark.read.schema(schema).json(path)
+
+    def _base(self) -> tuple[str, int] | None:
+        """The newest base folder and the last batch id it includes."""
+        bases = self._read_json(f"{self.state_dir}/bases", "folder string, upto long")
+        row = None if bases is None else bases.orderBy(F.desc("upto")).first()
+        return None if row is None else (row["folder"], row["upto"])
+
+    def committed(self) -> list[tuple[int, str]]:
+        """``(batch_id, folder)`` of the committed micro-batches not yet in the base."""
+        commits = self._read_json(f"{self.state_dir}/commits", "batch_id long, folder string")
+        base = self._base()
+        if commits is None or base is None:
+            return []
+        rows = commits.where(F.col("batch_id") > F.lit(base[1])).dropDuplicates(["batch_id"]).collect()
+        return sorted((r["batch_id"], r["folder"]) for r in rows)
+
+    def _write_versions(self, logs: dict[str, DataFrame], details: DataFrame, folder: str) -> None:
         for name in TABLES:
-            state.logs[name].write.parquet(f"{folder}/log_{name}")
-        state.details.write.parquet(f"{folder}/details")
-
-    def _read_state(self, folder: str) -> MergeState:
-        logs = {name: self.spark.read.parquet(f"{folder}/log_{name}") for name in TABLES}
-        details = self.spark.read.parquet(f"{folder}/details")
-        bases = self.spark.read.parquet(f"{self._base_folder()}/bases")
-        return MergeState(logs, details, bases)
+            logs[name].write.parquet(f"{folder}/log_{name}")
+        details.write.parquet(f"{folder}/details")
 
     def _ensure_base(self) -> None:
-        """Write the stored tables as the initial state once; a pointer file commits it."""
-        if self._base_folder() is not None:
+        """Write the stored tables as the first base once; a pointer row commits it."""
+        if self._base() is not None:
             return
-        folder = f"{self.state_dir}/base-{uuid.uuid4().hex[:8]}"
         state = initial_state(self.stored)
-        logs = {n: M.compact(M.SPECS[n], state.logs[n]) for n in TABLES}
-        self._write_state(MergeState(logs, state.details, state.bases), folder)
+        folder = f"{self.state_dir}/base-{uuid.uuid4().hex[:8]}"
+        self._write_versions({n: M.compact(M.SPECS[n], state.logs[n]) for n in TABLES}, state.details, folder)
         state.bases.write.parquet(f"{folder}/bases")
-        for name, df in materialize(self._read_state_at(folder)).items():
-            df.write.parquet(f"{folder}/tables/{name}")
-        self.spark.createDataFrame([(folder,)], "folder string").write.json(f"{self.state_dir}/base_pointer")
-
-    def _read_state_at(self, folder: str) -> MergeState:
-        logs = {name: self.spark.read.parquet(f"{folder}/log_{name}") for name in TABLES}
-        return MergeState(logs, self.spark.read.parquet(f"{folder}/details"),
-                          self.spark.read.parquet(f"{folder}/bases"))
+        self._cursor_entries(folder, -1).write.parquet(f"{self.state_dir}/ledger/batch=base")
+        self.spark.createDataFrame([(folder, -1)], "folder string, upto long").write.mode("append").json(
+            f"{self.state_dir}/bases")
+
+    def state(self) -> MergeState:
+        """The base plus every committed micro-batch, as one uncompacted version log."""
+        base, _ = self._base()
+        folders = [base] + [f for _, f in self.committed()]
+        logs = {name: self.spark.read.parquet(*[f"{f}/log_{name}" for f in folders]) for name in TABLES}
+        details = self.spark.read.parquet(*[f"{f}/details" for f in folders])
+        return MergeState(logs, details, self.spark.read.parquet(f"{base}/bases"))
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The stored tables as of the newest committed micro-batch."""
+        return materialize(self.state())
+
+    def compact(self) -> str:
+        """Fold the committed micro-batches into a new base; returns its folder.
+
+        Readers switch to the new base when its pointer row is written; until
+        then they keep reading the old base and the batch folders, which stay.
+        """
+        batches = self.committed()
+        if not batches:
+            return self._base()[0]
+        state = self.state()
+        folder = f"{self.state_dir}/base-{uuid.uuid4().hex[:8]}"
+        self._write_versions({n: M.compact(M.SPECS[n], state.logs[n]) for n in TABLES},
+                             M.compact_details(state.details), folder)
+        state.bases.write.parquet(f"{folder}/bases")
+        self.spark.createDataFrame([(folder, batches[-1][0])], "folder string, upto long").write.mode(
+            "append").json(f"{self.state_dir}/bases")
+        return folder
 
     # Micro-batches --------------------------------------------------------------
 
-    def tables(self, folder: str | None = None) -> dict[str, DataFrame]:
-        """The stored tables of the newest committed state (or of ``folder``)."""
-        folder = folder or self.latest_folder()
-        return {name: self.spark.read.parquet(f"{folder}/tables/{name}") for name in TABLES}
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        commits = self._commits()
+        commits = self._read_json(f"{self.state_dir}/commits", "batch_id long, folder string")
         if commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
             return
-        previous = self._read_state(self.latest_folder())
         checked = checked_records(batch)
         tag = f"{batch_id}-{uuid.uuid4().hex[:8]}"
         quarantine(checked, batch).write.parquet(f"{self.state_dir}/quarantine/batch={tag}")
         valid = checked.where(F.size("reasons") == 0)
-        folder = f"{self.state_dir}/v-{tag}"
-        self._write_state(advance(previous, valid, compacted=True), folder)
-        written = self._read_state(folder)
-        for name, df in materialize(written).items():
-            df.write.parquet(f"{folder}/tables/{name}")
+        versions, details = record_versions(valid)
+        folder = f"{self.state_dir}/batch-{tag}"
+        self._write_versions({n: M.compact(M.SPECS[n], versions[n]) for n in TABLES},
+                             M.compact_details(details), folder)
         self.spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string").write.mode(
             "append").json(f"{self.state_dir}/commits")
         self._cursor_entries(folder, batch_id).write.parquet(f"{self.state_dir}/ledger/batch={tag}")
 
     def _cursor_entries(self, folder: str, batch_id: int) -> DataFrame:
-        """``<feed>_cursor`` entries: the greatest committed ``updated_at`` per repo and feed."""
+        """``<feed>_cursor`` entries: the greatest ``updated_at`` per repo among the folder's versions.
+
+        A version left out by compaction is older than one that stays, so the
+        greatest time over the log equals that over the stored tables; the
+        ledger's latest entry per key is therefore the committed cursor.
+        """
         parts = []
         for feed, table in CURSOR_TABLE.items():
-            t = self.spark.read.parquet(f"{folder}/tables/{table}")
-            parts.append(t.groupBy("repo").agg(F.max("updated_at").alias("_at")).select(
+            log = self.spark.read.parquet(f"{folder}/log_{table}")
+            parts.append(log.where(F.col("updated_at").isNotNull()).groupBy("repo").agg(
+                F.max("updated_at").alias("_at")).select(
                 "repo", F.lit(f"{feed}_cursor").alias("key"), iso_text("_at").alias("value"),
-                F.col("_at").alias("updated_at"), F.lit(batch_id).alias("batch_id")))
+                F.col("_at").alias("updated_at"), F.lit(batch_id).cast("long").alias("batch_id")))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
         return out
 
+    def ledger_entries(self) -> DataFrame:
+        """Cursor entries appended so far: ``repo, key, value, updated_at, batch_id``."""
+        return self.spark.read.parquet(f"{self.state_dir}/ledger")
+
     def start(self, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
         """Consume every file available now, then stop; call again to resume."""
         self._ensure_base()
