@@ -49,34 +49,39 @@ def release_intervals(releases: DataFrame, as_of=None, days: float | None = DEFA
         F.coalesce(F.col("next_at"), F.lit(as_utc(as_of))).alias("end_at"))
 
 
-def latest_mark_at_or_before(events: DataFrame, marks: DataFrame) -> DataFrame:
-    """As-of join: for each event ``(repo, t)``, the ``mark`` id of the latest mark.
-
-    ``marks`` has ``repo, mark, mark_t``; the latest mark is the greatest
-    ``(mark_t, mark)`` with ``mark_t <= t``. Returns ``repo, t, mark`` with a null
-    mark when none precedes the event. Rows of ``events`` are kept one for one.
+def count_by_latest_mark(events: DataFrame, marks: DataFrame) -> DataFrame:
+    """Counts events per latest mark: ``repo, mark, n`` for each mark with events.
+
+    ``events`` has ``repo, t``; ``marks`` has ``repo, mark, mark_t``. An event
+    belongs to the greatest ``(mark_t, mark)`` with ``mark_t <= t`` in its repo;
+    events with no such mark are not counted. Events are counted per
+    ``(repo, day, mark)`` within their day first; a count with no mark earlier
+    that day takes the last mark of an earlier day along a per-repository
+    calendar of such counts, so no step orders a whole repository's events.
     """
     ev = events.select("repo", "t", utc_day("t").alias("_day"), F.lit(1).alias("_kind"),
                        F.lit(None).cast("long").alias("_mark"))
     mk = marks.select("repo", F.col("mark_t").alias("t"), utc_day("mark_t").alias("_day"),
                       F.lit(0).alias("_kind"), F.col("mark").alias("_mark"))
     same_day = Window.partitionBy("repo", "_day").orderBy("t", "_kind", "_mark").rowsBetween(*_ALL_BEFORE)
-    tagged = (ev.unionByName(mk)
-              .withColumn("_cand", F.last("_mark", ignorenulls=True).over(same_day))
-              .where(F.col("_kind") == 1))
-    found = tagged.where(F.col("_cand").isNotNull()).select("repo", "t", F.col("_cand").alias("mark"))
-    open_ = tagged.where(F.col("_cand").isNull())
-
+    per_day = (ev.unionByName(mk)
+               .withColumn("_cand", F.last("_mark", ignorenulls=True).over(same_day))
+               .where(F.col("_kind") == 1)
+               .groupBy("repo", "_day", "_cand").agg(F.count(F.lit(1)).alias("n")))
+    # Calendar rows: every (day, same-day mark) count, plus each day's last mark.
+    counted = per_day.select("repo", "_day", "_cand", "n", F.lit(None).cast("long").alias("_mark"),
+                             F.lit(0).alias("_k"))
     day_last = marks.groupBy("repo", utc_day("mark_t").alias("_day")).agg(
-        F.max_by("mark", F.struct("mark_t", "mark")).alias("_mark"))
-    need = open_.select("repo", "_day").distinct()
-    calendar = (need.select("repo", "_day", F.lit(None).cast("long").alias("_mark"), F.lit(0).alias("_k"))
-                .unionByName(day_last.select("repo", "_day", "_mark", F.lit(1).alias("_k"))))
+        F.max_by("mark", F.struct("mark_t", "mark")).alias("_mark")).select(
+        "repo", "_day", F.lit(None).cast("long").alias("_cand"), F.lit(None).cast("long").alias("n"), "_mark",
+        F.lit(1).alias("_k"))
     across = Window.partitionBy("repo").orderBy("_day", "_k").rowsBetween(*_ALL_BEFORE)
-    calendar = (calendar.withColumn("_prev", F.last("_mark", ignorenulls=True).over(across))
-                .where(F.col("_k") == 0).select("repo", "_day", "_prev"))
-    carried = open_.join(calendar, ["repo", "_day"], "left").select("repo", "t", F.col("_prev").alias("mark"))
-    return found.unionByName(carried)
+    return (counted.unionByName(day_last)
+            .withColumn("_prev", F.last("_mark", ignorenulls=True).over(across))
+            .where(F.col("_k") == 0)
+            .select("repo", F.coalesce("_cand", "_prev").alias("mark"), "n")
+            .where(F.col("mark").isNotNull())
+            .groupBy("repo", "mark").agg(F.sum("n").alias("n")))
 
 
 def release_timeline(releases: DataFrame, pull_requests: DataFrame, as_of=None,
@@ -93,10 +98,9 @@ def release_timeline(releases: DataFrame, pull_requests: DataFrame, as_of=None,
     windowed = keep_since(releases, "created_at", start).select("id", "repo", "name", "created_at")
     merges = keep_since(pull_requests.where(F.col("merged_at").isNotNull()), "merged_at", start).where(
         F.col("merged_at") < F.lit(end)).select("repo", F.col("merged_at").alias("t"))
-    credited = latest_mark_at_or_before(
-        merges, windowed.select("repo", F.col("id").alias("mark"), F.col("created_at").alias("mark_t")))
-    counts = credited.where(F.col("mark").isNotNull()).groupBy("repo", "mark").agg(
-        F.count(F.lit(1)).alias("merged_pr_count"))
+    counts = count_by_latest_mark(
+        merges, windowed.select("repo", F.col("id").alias("mark"), F.col("created_at").alias("mark_t"))
+    ).withColumnRenamed("n", "merged_pr_count")
     return windowed.join(counts, (windowed.repo == counts.repo) & (windowed.id == counts.mark), "left").select(
         windowed.id, windowed.repo, windowed.name.alias("release"), windowed.created_at.alias("release_date"),
         F.coalesce(counts.merged_pr_count, F.lit(0)).alias("merged_pr_count"))
