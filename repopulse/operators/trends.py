@@ -155,3 +155,40 @@ SELECT repo, CAST(timezone('UTC', created_at) AS DATE) AS date,
 FROM pull_requests WHERE created_at >= {_START} GROUP BY ALL"""
 
 CHURN_RESAMPLED_SQL = f"SELECT repo, date AS period_date, additions, deletions FROM ({CODE_CHURN_SQL})"
+
+# Reference SQL (DuckDB) for the weekly branches, over all time (days null). A day
+# belongs to the week ending on the first Monday on or after it.
+_ALL_TIME_FLOW = """
+SELECT repo, date, count(*) FILTER (WHERE event = 'opened')::BIGINT AS opened,
+       count(*) FILTER (WHERE event = 'closed')::BIGINT AS closed FROM (
+  SELECT repo, 'opened' AS event, CAST(timezone('UTC', created_at) AS DATE) AS date FROM pull_requests
+  UNION ALL SELECT repo, 'closed', CAST(timezone('UTC', updated_at) AS DATE) FROM pull_requests
+    WHERE state IN ('closed', 'merged') AND updated_at IS NOT NULL
+  UNION ALL SELECT repo, 'opened', CAST(timezone('UTC', created_at) AS DATE) FROM issues
+  UNION ALL SELECT repo, 'closed', CAST(timezone('UTC', closed_at) AS DATE) FROM issues
+    WHERE state = 'closed' AND closed_at IS NOT NULL)
+GROUP BY repo, date"""
+
+_WEEK_END = "CAST(date + ((8 - isodow(date)) % 7) * INTERVAL 1 DAY AS DATE)"
+
+BACKLOG_RESAMPLED_WEEKLY_SQL = f"""
+WITH t AS (SELECT repo, date, opened, closed,
+                  sum(opened - closed) OVER (PARTITION BY repo ORDER BY date) AS backlog
+           FROM ({_ALL_TIME_FLOW})),
+w AS (SELECT *, {_WEEK_END} AS period_date FROM t)
+SELECT repo, period_date, sum(opened)::BIGINT AS opened, sum(closed)::BIGINT AS closed,
+       arg_max(backlog, date)::BIGINT AS backlog
+FROM w GROUP BY repo, period_date"""
+
+CHURN_RESAMPLED_WEEKLY_SQL = f"""
+WITH c AS (SELECT repo, CAST(timezone('UTC', created_at) AS DATE) AS date,
+                  coalesce(sum(additions), 0) AS additions, coalesce(sum(deletions), 0) AS deletions
+           FROM pull_requests GROUP BY ALL),
+w AS (SELECT repo, {_WEEK_END} AS period_date,
+             additions, deletions FROM c),
+weeks AS (SELECT repo, period_date, sum(additions) AS additions, sum(deletions) AS deletions FROM w GROUP BY ALL),
+span AS (SELECT repo, min(period_date) AS a, max(period_date) AS b FROM weeks GROUP BY repo),
+cal AS (SELECT repo, CAST(unnest(generate_series(a, b, INTERVAL 7 DAY)) AS DATE) AS period_date FROM span)
+SELECT cal.repo, cal.period_date, coalesce(weeks.additions, 0)::BIGINT AS additions,
+       coalesce(weeks.deletions, 0)::BIGINT AS deletions
+FROM cal LEFT JOIN weeks USING (repo, period_date)"""

@@ -36,3 +36,17 @@ def test_windowed_query_matches_reference_sql_at_earlier_as_of(spark, name, back
     root = data_dir("odd")
     as_of = DEFAULT_AS_OF - dt.timedelta(days=back_days)
     assert_same(getattr(jobs, name)(spark, root, as_of=as_of), root, shift_window_sql(ORACLE_SQL[name], back_days))
+
+
+WEEKLY = {
+    "backlog_resampled": "BACKLOG_RESAMPLED_WEEKLY_SQL",
+    "churn_resampled": "CHURN_RESAMPLED_WEEKLY_SQL",
+}
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+@pytest.mark.parametrize("name", sorted(WEEKLY))
+def test_weekly_resampling_over_all_time(spark, name, scale):
+    from repopulse.operators import trends
+    root = data_dir(scale)
+    assert_same(getattr(jobs, name)(spark, root, days=None), root, getattr(trends, WEEKLY[name]))
