@@ -344,17 +344,23 @@ def changed_since(spark: SparkSession, root: str) -> DataFrame:
 
 # Merges and syncs ---------------------------------------------------------------
 
-def _stored(t: Tables) -> dict[str, DataFrame]:
-    return {name: getattr(t, name) for name in sync.TABLES}
+def _stored(t: Tables, names: list[str] | None = None) -> dict[str, DataFrame]:
+    return {name: getattr(t, name) for name in (names or sync.TABLES)}
 
 
 def _merged_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """Merge the landed pages into one stored table and write it to a new folder."""
+    """Merge the landed pages into one stored table and write it to a new folder.
+
+    The pages are parsed and checked once into a staging table in the same
+    folder; the merge then starts from that table instead of the raw text.
+    """
     t = _tables(spark, root)
-    valid = ingest.valid_records(t.api_pages)
     out = new_run_dir(spark, name)
-    sync.merge_pages(_stored(t), valid)[name].write.parquet(out)
-    return spark.read.parquet(out)
+    checked = sync.stage_records(t.api_pages, f"{out}/_staging/records")
+    valid = checked.where(F.size("reasons") == 0)
+    needed = [name, "pull_requests"] if name == "comments" else [name]
+    sync.merge_pages(_stored(t, needed), valid, [name])[name].write.parquet(f"{out}/{name}.parquet")
+    return spark.read.parquet(f"{out}/{name}.parquet")
 
 
 def upsert_pull_requests(spark: SparkSession, root: str) -> DataFrame:
