@@ -266,7 +266,10 @@ def latest_issues(spark: SparkSession, root: str) -> DataFrame:
 # Landed pages -----------------------------------------------------------------
 
 def read_api_pages(spark: SparkSession, root: str) -> DataFrame:
-    return api_pages.read_api_pages(_tables(spark, root).api_pages)
+    """Records of the landed files; files that are not valid JSON go to a quarantine table."""
+    pages = _tables(spark, root).api_pages
+    api_pages.invalid_files(pages).write.parquet(new_run_dir(spark, "invalid-pages"))
+    return api_pages.read_api_pages(pages)
 
 
 def validate_records(spark: SparkSession, root: str) -> DataFrame:

@@ -27,9 +27,13 @@ def materialized(df: DataFrame) -> DataFrame:
     and cuts the lineage. Without a checkpoint folder the plan stays lazy.
     """
     spark = df.sparkSession
-    if spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if not configured:
+            return df
+        context.setCheckpointDir(configured)
+    return df.checkpoint(eager=True)
 
 
 def exact_median(values: DataFrame, keys: list[str], value: str, out: str,
