@@ -1,7 +1,9 @@
 """Ready-to-run jobs: each takes a Spark session and the folder of stored tables.
 
 Every job reads ``<root>/<table>.parquet`` for the tables it needs, applies the
-library operators with their default parameters and returns a lazy DataFrame.
+library operators and returns a lazy DataFrame. Windowed jobs pass keyword
+arguments on to their operator: ``as_of`` (default 2026-07-01 UTC) and ``days``
+(default 30, ``None`` for all time; scorecards take ``as_of`` only).
 Jobs that write (merges, syncs, flat exports) put their output in a fresh
 folder under the session's ``spark.checkpoint.dir`` and return a DataFrame over
 what they wrote.
