@@ -169,6 +169,18 @@ class LandingStream:
         """Cursor entries appended so far: ``repo, key, value, updated_at, batch_id``."""
         return self.spark.read.parquet(f"{self.state_dir}/ledger")
 
+    def sync_ledger(self, ledger: DataFrame) -> DataFrame:
+        """The stored sync ledger with the stream's cursor entries appended.
+
+        New entry ids follow the largest stored id; they are unique, not consecutive.
+        The latest entry of each ``<feed>_cursor`` key is the stream's committed cursor.
+        """
+        top = ledger.agg(F.max("entry_id")).first()[0] or 0
+        entries = self.ledger_entries().select(
+            (F.lit(top + 1) + F.monotonically_increasing_id()).alias("entry_id"), "repo", "key", "value",
+            "updated_at")
+        return ledger.select("entry_id", "repo", "key", "value", "updated_at").unionByName(entries)
+
     def start(self, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
         """Consume every file available now, then stop; call again to resume."""
         self._ensure_base()
