@@ -53,3 +53,16 @@ def test_bucket_counts_zero_fill_and_edges(spark):
     assert got == [("r", 0, "<1d", 2), ("r", 1, "1-3d", 1), ("r", 2, "3-7d", 0), ("r", 3, "7-14d", 0),
                    ("r", 4, "14-30d", 0), ("r", 5, ">30d", 1)] + [
                       ("s", i, lab, 0) for i, lab in enumerate(["<1d", "1-3d", "3-7d", "7-14d", "14-30d", ">30d"])]
+
+
+def test_a_wrong_sketch_band_still_gives_the_exact_median(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    from repopulse.operators import stats
+
+    def band_at_the_top(col, percentages, accuracy):
+        return F.array(F.max(col), F.max(col))
+
+    monkeypatch.setattr(stats.F, "percentile_approx", band_at_the_top)
+    rows = [("a", float(v)) for v in (5, 1, 4, 2, 3)] + [("b", float(v)) for v in (10, 2, 2, 7)] + [("c", 9.0)]
+    got = {r.g: r.m for r in exact_median(spark.createDataFrame(rows, "g string, v double"), ["g"], "v", "m").collect()}
+    assert got == {"a": 3.0, "b": 4.5, "c": 9.0}
