@@ -132,3 +132,13 @@ def test_flat_layout_round_trip(spark):
     cols = ["id", "repo", "number", "state", "labels", "assignees", "created_at", "updated_at", "closed_at",
             "merged_at", "additions", "draft", "mergeable"]
     assert normalized(back.select(*cols).collect()) == normalized(prs.select(*cols).collect())
+
+
+def test_pull_request_by_number(spark):
+    prs = Tables(spark, data_dir(ROOT)).pull_requests
+    first = prs.select("repo", "number", "id").orderBy("id").first()
+    got = lookups.pull_request_by_number(prs, first.repo, first.number).collect()
+    assert first.id in {r.id for r in got}
+    assert all((r.repo, r.number) == (first.repo, first.number) for r in got)
+    assert lookups.pull_request_by_number(prs, first.repo, -1).count() == 0
+    assert lookups.pull_request_by_number(prs, "no/such", first.number).count() == 0
