@@ -57,13 +57,14 @@ def is_pr_in_issue_feed(rec: Column, feed: Column) -> Column:
     return (feed == F.lit("issues")) & J.has_key(rec, "$.pull_request")
 
 
-def checked_records(pages: DataFrame) -> DataFrame:
+def checked_records(pages: DataFrame, unique: bool = True) -> DataFrame:
     """Landed records of the known feeds with ``reasons`` (empty when valid).
 
     Issue-feed records that are pull requests are left out here: they are
-    neither issues nor rejects.
+    neither issues nor rejects. ``unique`` False keeps one record per copy of a
+    file that landed several times (see :func:`landed_records`).
     """
-    recs = landed_records(pages).where(F.col("feed").isin(list(REQUIRED_FIELDS)))
+    recs = landed_records(pages, unique).where(F.col("feed").isin(list(REQUIRED_FIELDS)))
     recs = recs.where(~is_pr_in_issue_feed(F.col("rec"), F.col("feed")))
     return recs.withColumn("reasons", _reasons(F.col("rec"), F.col("feed")))
 
@@ -81,8 +82,8 @@ def validate_records(pages: DataFrame) -> DataFrame:
     A file that is not valid JSON gives one row with a null position and the
     reason ``page``.
     """
-    bad = checked_records(pages).where(F.size("reasons") > 0).select(
-        "path", "position", "feed", "reasons", "repo")
+    bad = checked_records(pages, unique=False).where(F.size("reasons") > 0).select(
+        "path", "position", "feed", "reasons", "repo").dropDuplicates(["path", "position"])
     pages_bad = invalid_files(pages).select(
         "path", F.lit(None).cast("int").alias("position"), "feed",
         F.array(F.lit("page")).alias("reasons"), "repo")

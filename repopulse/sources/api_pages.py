@@ -29,9 +29,14 @@ def unique_files(pages: DataFrame) -> DataFrame:
     return pages.dropDuplicates(["path"])
 
 
-def parsed_files(pages: DataFrame) -> DataFrame:
-    """One row per distinct file with its path fields and its parsed content."""
-    return unique_files(pages).select(
+def parsed_files(pages: DataFrame, unique: bool = True) -> DataFrame:
+    """One row per file with its path fields and its parsed content.
+
+    ``unique`` first reduces a file that landed several times to one copy; that
+    moves every file's content through a shuffle, so steps that can combine
+    copies later (after parsing, on much smaller rows) pass False.
+    """
+    return (unique_files(pages) if unique else pages).select(
         "path",
         _nullable_int(_path_part(1), "string").alias("feed"),
         F.try_url_decode(_path_part(2)).alias("repo"),
@@ -43,9 +48,13 @@ def parsed_files(pages: DataFrame) -> DataFrame:
     )
 
 
-def landed_records(pages: DataFrame) -> DataFrame:
-    """One row per record occurrence, the record kept as a VARIANT in ``rec``."""
-    files = parsed_files(pages).where(F.col("doc").isNotNull())
+def landed_records(pages: DataFrame, unique: bool = True) -> DataFrame:
+    """One row per record occurrence, the record kept as a VARIANT in ``rec``.
+
+    With ``unique`` False, the records of a file that landed several times
+    appear once per copy.
+    """
+    files = parsed_files(pages, unique).where(F.col("doc").isNotNull())
     as_array = F.try_variant_get("doc", "$", "array<variant>")
     records = F.coalesce(as_array, F.array(F.col("doc")))
     return files.select(
@@ -55,8 +64,12 @@ def landed_records(pages: DataFrame) -> DataFrame:
 
 
 def invalid_files(pages: DataFrame) -> DataFrame:
-    """Files whose content is not valid JSON: path, feed, repo."""
-    return parsed_files(pages).where(F.col("doc").isNull()).select("path", "feed", "repo", "landed_at")
+    """Files whose content is not valid JSON: path, feed, repo; copies counted once.
+
+    Copies are combined after the filter, so only invalid files are shuffled.
+    """
+    return (parsed_files(pages, unique=False).where(F.col("doc").isNull())
+            .select("path", "feed", "repo", "landed_at").dropDuplicates(["path"]))
 
 
 def read_api_pages(pages: DataFrame) -> DataFrame:
