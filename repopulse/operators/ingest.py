@@ -69,13 +69,24 @@ def checked_records(pages: DataFrame, unique: bool = True) -> DataFrame:
     return recs.withColumn("reasons", _reasons(F.col("rec"), F.col("feed")))
 
 
-def valid_records(pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
-    recs = checked_records(pages)
+def valid_records(pages: DataFrame, feeds: list[str] | None = None, unique: bool = True) -> DataFrame:
+    recs = checked_records(pages, unique)
     if feeds is not None:
         recs = recs.where(F.col("feed").isin(feeds))
     return recs.where(F.size("reasons") == 0)
 
 
+def _one_per_occurrence(pages: DataFrame, feeds: list[str], versions, columns: list[str]) -> DataFrame:
+    """Normalized rows of the given feeds, one per record occurrence.
+
+    Records are normalized from every copy of a file that landed several times
+    and the (identical) rows are combined afterwards, so only the flat rows are
+    shuffled, never the raw file content.
+    """
+    recs = valid_records(pages, feeds, unique=False)
+    return versions(recs, records=True).select(*columns).dropDuplicates(["path", "position"])
+
+
 def validate_records(pages: DataFrame) -> DataFrame:
     """``path, position, feed, reasons`` of every rejected record occurrence.
 
@@ -134,7 +145,7 @@ NORMALIZED_PR_COLUMNS = [
 
 def normalize_pull_requests(pages: DataFrame) -> DataFrame:
     """Typed, flat PR rows from landed list and detail records."""
-    return pull_request_versions(pages).select(*NORMALIZED_PR_COLUMNS)
+    return _one_per_occurrence(pages, ["pulls", "pull_detail"], pull_request_versions, NORMALIZED_PR_COLUMNS)
 
 
 def issue_versions(pages_or_records: DataFrame, records: bool = False) -> DataFrame:
@@ -169,7 +180,7 @@ NORMALIZED_ISSUE_COLUMNS = [
 
 def normalize_issues(pages: DataFrame) -> DataFrame:
     """Typed, flat issue rows; records that are pull requests are left out."""
-    return issue_versions(pages).select(*NORMALIZED_ISSUE_COLUMNS)
+    return _one_per_occurrence(pages, ["issues"], issue_versions, NORMALIZED_ISSUE_COLUMNS)
 
 
 def review_versions(pages_or_records: DataFrame, records: bool = False) -> DataFrame:
@@ -190,9 +201,9 @@ def review_versions(pages_or_records: DataFrame, records: bool = False) -> DataF
 
 def normalize_reviews(pages: DataFrame) -> DataFrame:
     """Typed review rows; ``pr_number`` comes from the file's path."""
-    return review_versions(pages).select(
+    return _one_per_occurrence(pages, ["reviews"], review_versions, [
         "path", "position", "repo", "id", "pr_number", "reviewer_login", "state", "submitted_at",
-        "body", "commit_sha")
+        "body", "commit_sha"])
 
 
 def comment_versions(pages_or_records: DataFrame, records: bool = False) -> DataFrame:
@@ -213,8 +224,9 @@ def comment_versions(pages_or_records: DataFrame, records: bool = False) -> Data
 
 def normalize_comments(pages: DataFrame) -> DataFrame:
     """Typed comment rows with the parent number taken from ``issue_url``."""
-    return comment_versions(pages).select(
-        "path", "position", "repo", "id", "parent_number", "user_login", "body", "created_at", "updated_at")
+    return _one_per_occurrence(pages, ["comments"], comment_versions, [
+        "path", "position", "repo", "id", "parent_number", "user_login", "body", "created_at",
+        "updated_at"])
 
 
 def release_versions(pages_or_records: DataFrame, records: bool = False) -> DataFrame:
@@ -241,9 +253,9 @@ def release_versions(pages_or_records: DataFrame, records: bool = False) -> Data
 
 def normalize_releases(pages: DataFrame) -> DataFrame:
     """Typed release rows with the breaking flag."""
-    return release_versions(pages).select(
+    return _one_per_occurrence(pages, ["releases"], release_versions, [
         "path", "position", "repo", "id", "tag_name", "name", "body", "created_at", "published_at",
-        "draft", "prerelease", "author_login", "tarball_url", "zipball_url", "is_breaking")
+        "draft", "prerelease", "author_login", "tarball_url", "zipball_url", "is_breaking"])
 
 
 def drop_prs_from_issue_feed(pages: DataFrame) -> DataFrame:
