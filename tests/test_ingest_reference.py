@@ -123,3 +123,15 @@ MERGES = [
 def test_upsert_matches_sequential_insert_or_replace(spark, scale, name, reference):
     root = data_dir(scale)
     same(getattr(jobs, name)(spark, root), reference(root))
+
+
+@pytest.mark.parametrize("scale", SCALES + ["sf0.1"])
+def test_invalid_files(spark, scale):
+    from repopulse.sources.api_pages import invalid_files
+    from repopulse.sources.tables import Tables
+    root = data_dir(scale)
+    _, invalid = R.landed(root)
+    expected = [{"path": f["path"], "feed": f["feed"], "repo": f["repo"]} for f in invalid]
+    if scale == "sf0.1":
+        assert expected, "the largest table set holds a file that is not valid JSON"
+    same(invalid_files(Tables(spark, root).api_pages).select("path", "feed", "repo"), expected)
