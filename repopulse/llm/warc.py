@@ -56,7 +56,7 @@ ARROW_SCHEMA = pa.schema(
     + [("payload", pa.binary())]
 )
 IN_BRACKETS = ("record_id", "refers_to")
-PARTITION_BYTES = 128 << 20
+PARTITION_BYTES = 32 << 20  # compressed
 BATCH_BYTES = 4 << 20
 SKIP_BYTES = 1 << 20
 
