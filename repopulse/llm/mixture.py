@@ -195,7 +195,8 @@ def mix_sources(
     pieces = pieces.select(
         "doc_id", "source_no", "block", (begin - F.col("first")).alias("first"), (end - begin).alias("words")
     )
-    used = pieces.join(_slots(spark, plan, seed), ["source_no", "block"])
+    # The plan is short but the slots made from it are many: they must not be broadcast.
+    used = pieces.join(_slots(spark, plan, seed).hint("merge"), ["source_no", "block"])
     sized = sized.join(sources, sized["source"].eqNullSafe(sources["name"]))
     return (
         sized.select("doc_id", "size", "source_size", "target"),
