@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.llm import text_arrays
+from repopulse.llm.key_filter import may_contain
 from repopulse.llm.similar import components, verified_links
 from repopulse.llm.staging import stage
 
@@ -73,12 +74,19 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"), keys], ["doc_id", "digest", "keys"])
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_arrays.slices(batch, "text"):
-            elements, _, bounds = _text_shingles(part)
-            items = text_arrays.lists((elements >> np.uint64(32)).astype(np.uint32).view(np.int32), bounds)
-            yield pa.RecordBatch.from_arrays([part.column("doc_id"), items], ["id", "items"])
+def _shingle_sets(texts: DataFrame, bits: np.ndarray) -> DataFrame:
+    """The shingles, as 32-bit hashes, of the texts whose ``id`` the filter lets pass."""
+    bits = texts.sparkSession.sparkContext.broadcast(bits)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("id").to_numpy().view(np.uint64)
+            for part in text_arrays.slices(batch.filter(pa.array(may_contain(bits.value, ids))), "text"):
+                values, _, bounds = _text_shingles(part)
+                items = text_arrays.lists((values >> np.uint64(32)).astype(np.uint32).view(np.int32), bounds)
+                yield pa.RecordBatch.from_arrays([part.column("id"), items], ["id", "items"])
+
+    return texts.select("id", "text").mapInArrow(cut, "id bigint, items array<int>")
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
@@ -103,9 +111,10 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     distinct = signed.join(firsts.select(F.col("id").alias("doc_id")), "doc_id", "left_semi")
     distinct = stage(distinct.select(F.col("doc_id").alias("id"), "keys"), "distinct")
 
-    def sets_of(ids: DataFrame) -> DataFrame:
-        chosen = docs.join(ids.withColumnRenamed("id", "doc_id"), "doc_id", "left_semi")
-        return chosen.withColumn("text", F.lower("text")).mapInArrow(_shingle_sets, "id bigint, items array<int>")
+    texts = docs.where(F.col("text").isNotNull()).select(F.col("doc_id").alias("id"), F.lower("text").alias("text"))
+
+    def sets_of(bits: np.ndarray) -> DataFrame:
+        return _shingle_sets(texts, bits)
 
     roots = components(verified_links(distinct, sets_of, THRESHOLD))
     classes = stage(

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.llm import text_arrays
+from repopulse.llm.key_filter import may_contain
 from repopulse.llm.similar import components, verified_links
 from repopulse.llm.staging import stage
 
@@ -66,12 +67,19 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("id"), keys], ["id", "keys"])
 
 
-def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in text_arrays.slices(batch, "text"):
-            values, _, bounds = text_arrays.distinct(*_line_shingles(part))
-            items = text_arrays.lists((values >> np.uint64(32)).astype(np.uint32).view(np.int32), bounds)
-            yield pa.RecordBatch.from_arrays([part.column("id"), items], ["id", "items"])
+def _shingle_sets(texts: DataFrame, bits: np.ndarray) -> DataFrame:
+    """The shingles, as 32-bit hashes, of the texts whose ``id`` the filter lets pass."""
+    bits = texts.sparkSession.sparkContext.broadcast(bits)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column("id").to_numpy().view(np.uint64)
+            for part in text_arrays.slices(batch.filter(pa.array(may_contain(bits.value, ids))), "text"):
+                values, _, bounds = text_arrays.distinct(*_line_shingles(part))
+                items = text_arrays.lists((values >> np.uint64(32)).astype(np.uint32).view(np.int32), bounds)
+                yield pa.RecordBatch.from_arrays([part.column("id"), items], ["id", "items"])
+
+    return texts.select("id", "text").mapInArrow(cut, "id bigint, items array<int>")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -93,9 +101,8 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     places = stage(lines.select("doc_id", "line", "id"), "lines")
     signatures = stage(lines.select("id", "text").mapInArrow(_band_keys, "id bigint, keys array<bigint>"), "signatures")
 
-    def sets_of(ids: DataFrame) -> DataFrame:
-        chosen = lines.join(ids, "id", "left_semi").select("id", "text")
-        return chosen.mapInArrow(_shingle_sets, "id bigint, items array<int>").dropDuplicates(["id"])
+    def sets_of(bits: np.ndarray) -> DataFrame:
+        return _shingle_sets(lines, bits).dropDuplicates(["id"])
 
     roots = components(verified_links(signatures, sets_of, THRESHOLD))
     first = F.min(F.struct("doc_id", "line")).alias("first")

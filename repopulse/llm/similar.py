@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,28 +12,17 @@ from pyspark.sql import functions as F
 from repopulse.llm.key_filter import key_filter, may_contain
 from repopulse.llm.staging import stage
 
-LEADERS = 16
-
-
-def _leaders(members: DataFrame, parts: int) -> DataFrame:
-    """Up to ``parts`` members of each bucket that has at least two: the smallest id of each part."""
-    shared = members.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    if parts == 1:
-        return stage(shared.select("bucket", F.col("low").alias("leader")), "leaders")
-    part = F.pmod(F.xxhash64("id"), F.lit(parts))
-    chosen = members.groupBy("bucket", part.alias("part")).agg(F.min("id").alias("leader"))
-    return stage(chosen.join(shared, "bucket", "left_semi").select("bucket", "leader"), "leaders")
-
-
 def similarity(a: Column, b: Column) -> Column:
     """Jaccard similarity of two arrays without repeated items."""
     both = F.size(F.array_intersect(a, b))
     return both / (F.size(a) + F.size(b) - both)
 
 
-def _shared_members(signatures: DataFrame, leaders: DataFrame) -> DataFrame:
-    """Bucket and id of every item in a bucket that several items share."""
-    bits = signatures.sparkSession.sparkContext.broadcast(key_filter(leaders, "bucket"))
+def _shared_members(signatures: DataFrame) -> DataFrame:
+    """Every item of a bucket that several share, with the bucket's smallest and largest id."""
+    buckets = signatures.select("id", F.explode("keys").alias("bucket")).groupBy("bucket")
+    shared = stage(buckets.agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"), "shared")
+    bits = signatures.sparkSession.sparkContext.broadcast(key_filter(shared, "bucket"))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -45,62 +33,37 @@ def _shared_members(signatures: DataFrame, leaders: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(buckets[kept]), pa.array(ids[kept])], ["bucket", "id"])
 
     members = signatures.select("id", "keys").mapInArrow(likely, "bucket bigint, id bigint")
-    return members.join(leaders.select("bucket"), "bucket", "left_semi").distinct()
+    return members.join(shared, "bucket").select("id", "low", "high")
 
 
 def verified_links(
-    signatures: DataFrame, sets_of: Callable[[DataFrame], DataFrame], threshold: float
+    signatures: DataFrame, sets_of: Callable[[np.ndarray], DataFrame], threshold: float
 ) -> DataFrame:
     """Links between items of similarity ``threshold`` or more that share a bucket.
 
     ``signatures`` is a written table with ``id`` and ``keys``, the buckets an item is
-    in; ``sets_of`` takes a table of ids and returns their ``id`` and ``items``, the
-    exact sets to compare. Returns ``id`` and ``leader`` of verified links. Any two
-    similar items that share a bucket end up connected, directly or through others.
-
-    Each round compares the members of a bucket with its leaders only. Jaccard
-    distance obeys the triangle inequality, so a member linked to a leader at
-    distance a cannot be similar to one at distance b from it when b - a exceeds the
-    permitted distance. Members for which this settles all open cases leave the
-    bucket, and so do the leaders; the others meet new leaders in the next round.
-    Usually the first round settles everything.
+    in. ``sets_of`` takes a key filter and returns ``id`` and ``items``, the exact sets
+    to compare, at least of the ids in it. Returns ``id`` and ``other``.
+
+    Similar items meet in many buckets, so a group need not be compared pair by pair.
+    Every item is first compared with the smallest id it shares a bucket with. An item
+    not similar to that one is compared with the smallest and the largest id of each
+    of its buckets, dozens of partners if the group is large. The number of
+    comparisons stays in proportion to the items.
     """
-    distance = 1 - threshold
-    leaders = _leaders(signatures.select("id", F.explode("keys").alias("bucket")), 1)
-    members = stage(_shared_members(signatures, leaders), "members")
-    sets = stage(sets_of(members.select("id").distinct()), "sets")
-    links = []
-    while True:
-        met = members.join(leaders, "bucket").where(F.col("id") != F.col("leader"))
-        scored = stage(
-            met.select("id", "leader")
-            .distinct()
-            .join(sets.withColumnRenamed("items", "own"), "id")
-            .join(sets.select(F.col("id").alias("leader"), F.col("items").alias("others")), "leader")
-            .select("id", "leader", (1 - similarity(F.col("own"), F.col("others"))).alias("apart")),
-            "scored",
-        )
-        near = F.col("apart") <= distance + 1e-9
-        links.append(scored.where(near).select("id", "leader"))
-        if scored.where(~near).isEmpty():
-            return reduce(DataFrame.union, links)
-        met = stage(met.join(scored, ["id", "leader"]), "met")
-        open_cases = stage(
-            met.where(~near).groupBy("bucket", "leader").agg(F.min("apart").alias("nearest_open")), "open_cases"
-        )
-        settled = near & (F.col("nearest_open").isNull() | (F.col("apart") + distance + 1e-9 < F.col("nearest_open")))
-        left = (
-            met.join(open_cases, ["bucket", "leader"], "left")
-            .groupBy("bucket", "id")
-            .agg(F.max(settled).alias("settled"))
-            .where(~F.col("settled"))
-            .select("bucket", "id")
-            .join(leaders.select("bucket", F.col("leader").alias("id")), ["bucket", "id"], "left_anti")
+    members = stage(_shared_members(signatures), "members")
+    sets = stage(sets_of(key_filter(members, "id")), "sets")
+
+    def similar(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(sets.withColumnRenamed("items", "own"), "id").join(
+            sets.select(F.col("id").alias("other"), F.col("items").alias("others")), "other"
         )
-        members = stage(left, "members")
-        leaders = _leaders(members, LEADERS)
-        if leaders.isEmpty():
-            return reduce(DataFrame.union, links)
+        return stage(both.where(similarity(F.col("own"), F.col("others")) >= threshold).select("id", "other"), "links")
+
+    first = similar(members.groupBy("id").agg(F.min("low").alias("other")).where("other < id"))
+    rest = members.join(first.select("id"), "id", "left_anti")
+    partners = rest.select("id", "low").union(rest.select("id", "high")).toDF("id", "other")
+    return first.union(similar(partners.where("id != other").distinct()))
 
 
 def components(links: DataFrame) -> DataFrame:
