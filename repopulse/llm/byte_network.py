@@ -45,27 +45,32 @@ class Network:
         return [self.table, self.traits, self.trait_bias, self.output, self.output_bias]
 
 
-def layout(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Texts padded with zero bytes to whole half chunks, each half's text, and each text's first half.
+def layout(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Texts padded with zero bytes to whole half chunks, and each text's first half.
 
-    Every text ends with room for the last filter, and has at least two halves.
+    Every text ends with room for a whole filter, and has at least two halves.
     """
     step = HALF * STRIDE
-    halves = np.maximum(2, -(-np.diff(offsets) // step))
+    halves = np.maximum(2, -(-(np.diff(offsets) + WIDTH) // step))
     first = np.concatenate([[0], np.cumsum(halves)])
     padded = np.zeros(first[-1] * step + WIDTH, np.uint8)
     at = np.arange(len(data)) + np.repeat(first[:-1] * step - offsets[:-1], np.diff(offsets))
     padded[at] = data
-    return padded, np.repeat(np.arange(len(halves)), halves), first
+    return padded, first
 
 
-def responses(net: Network, padded: np.ndarray) -> np.ndarray:
-    """Filter responses: halves x positions x filters."""
+def responses(net: Network, padded: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """Filter responses: halves x positions x filters.
+
+    The final positions of each text's ``last`` half reach into the next text and do not count.
+    """
     count = (len(padded) - WIDTH) // STRIDE
     out = net.table[0][padded[: count * STRIDE : STRIDE]]
     for j in range(1, WIDTH):
         out += net.table[j][padded[j : j + count * STRIDE : STRIDE]]
-    return out.reshape(-1, HALF, FILTERS)
+    out = out.reshape(-1, HALF, FILTERS)
+    out[last, 1 - WIDTH // STRIDE :] = -np.inf
+    return out
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -74,12 +79,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 
 def score(net: Network, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The probability of each whole text."""
-    padded, _, first = layout(data, offsets)
+    padded, first = layout(data, offsets)
     step, strongest = 512, []
     for begin in range(0, first[-1], step):  # few halves at a time stay in the processor's cache
         end = min(begin + step, first[-1])
         part = padded[begin * HALF * STRIDE : end * HALF * STRIDE + WIDTH]
-        strongest.append(responses(net, part).max(axis=1))
+        last = first[np.searchsorted(first, begin + 1) : np.searchsorted(first, end, side="right")] - 1 - begin
+        strongest.append(responses(net, part, last).max(axis=1))
     half = np.concatenate(strongest) if strongest else np.zeros((0, FILTERS), np.float32)
     chunks = np.maximum(half, np.roll(half, -1, axis=0))
     chunks[first[1:] - 1] = half[first[1:] - 1]  # a text's last half has no next one
@@ -91,8 +97,8 @@ def score(net: Network, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _gradients(net: Network, data: np.ndarray, offsets: np.ndarray, labels: np.ndarray) -> list[np.ndarray]:
     """Of the mean logistic loss; only the strongest response behind each trait value counts."""
-    padded, _, first = layout(data, offsets)
-    everything = responses(net, padded)
+    padded, first = layout(data, offsets)
+    everything = responses(net, padded, first[1:] - 1)
     place, half = everything.argmax(axis=1), everything.max(axis=1)
     following = np.roll(half, -1, axis=0)
     later = following > half
