@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.operators import (
-    diffstats, distributions, enrich, ingest, ledger, lookups, metrics, releases, responses, routing,
-    scorecards, trends,
+    diffstats, distributions, enrich, ingest, integrity, ledger, lookups, metrics, releases, responses,
+    routing, scorecards, trends,
 )
 from repopulse.plans import sync
 from repopulse.session import configure_session, new_run_dir
@@ -213,6 +213,16 @@ def churn_resampled(spark: SparkSession, root: str, **window) -> DataFrame:
     return trends.churn_resampled(_tables(spark, root).pull_requests, **window)
 
 
+def backlog_resampled_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """The backlog of all time at the end of each week with an event."""
+    return backlog_resampled(spark, root, days=None)
+
+
+def churn_resampled_weekly(spark: SparkSession, root: str) -> DataFrame:
+    """The code churn of all time per week."""
+    return churn_resampled(spark, root, days=None)
+
+
 # Distributions ----------------------------------------------------------------
 
 def merge_time_histogram(spark: SparkSession, root: str, **window) -> DataFrame:
@@ -265,6 +275,19 @@ def latest_issues(spark: SparkSession, root: str) -> DataFrame:
     return lookups.latest_issues(_tables(spark, root).issues)
 
 
+def latest_pull_requests_all(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.latest_pull_requests(_tables(spark, root).pull_requests, limit=0)
+
+
+def latest_issues_all(spark: SparkSession, root: str) -> DataFrame:
+    return lookups.latest_issues(_tables(spark, root).issues, limit=0)
+
+
+def check_stored_tables(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return integrity.broken_rules(t.pull_requests, t.issues, t.reviews, t.comments, t.releases)
+
+
 # Landed pages -----------------------------------------------------------------
 
 def read_api_pages(spark: SparkSession, root: str) -> DataFrame:

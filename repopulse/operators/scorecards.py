@@ -1,4 +1,4 @@
-"""Scorecards: the dashboard figures for all time and the last 90, 60 and 30 days.
+"""Scorecards: the report figures for all time and the last 90, 60 and 30 days.
 
 Instead of re-running every metric once per period, each table is scanned once:
 the look-back windows are nested, so a row carries one flag per period and a

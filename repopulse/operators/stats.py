@@ -19,6 +19,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
+PARTS = 16  # in which the values of a group are joined with its statistics
+
+
 def materialized(df: DataFrame) -> DataFrame:
     """``df`` written once under ``spark.checkpoint.dir`` when the session names one.
 
@@ -62,8 +65,11 @@ def exact_median(values: DataFrame, keys: list[str], value: str, out: str,
         F.floor((F.col("_n") - 1) / 2).alias("_k1"),
         F.ceil((F.col("_n") - 1) / 2).alias("_k2"),
     )
+    # A group with most of the values is joined in parts.
+    salted = stats.withColumn("_part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    spread = v.withColumn("_part", F.monotonically_increasing_id() % PARTS)
     # Below the band: one row with a null value; in the band: one row per distinct value.
-    cells = (v.join(stats, keys).where(F.col("_v") <= F.col("_hi"))
+    cells = (spread.join(salted, [*keys, "_part"]).where(F.col("_v") <= F.col("_hi"))
              .groupBy(*keys, "_k1", "_k2", F.when(F.col("_v") >= F.col("_lo"), F.col("_v")).alias("_bv"))
              .agg(F.count(F.lit(1)).alias("_m")))
     found = _pick_middle(cells, keys, "_bv", out)

@@ -9,7 +9,7 @@ as-of join, correlated subqueries instead of conditional aggregation, exact
 from __future__ import annotations
 
 from repopulse.operators import (
-    distributions, enrich, ledger, lookups, metrics, releases, responses, routing, scorecards, trends,
+    distributions, enrich, integrity, ledger, lookups, metrics, releases, responses, routing, scorecards, trends,
 )
 
 ORACLE_SQL = {
@@ -57,6 +57,9 @@ ORACLE_SQL = {
     "issue_age_histogram": distributions.ISSUE_AGE_HISTOGRAM_SQL,
     "latest_pull_requests": lookups.LATEST_PULL_REQUESTS_SQL,
     "latest_issues": lookups.LATEST_ISSUES_SQL,
+    "latest_pull_requests_all": lookups.LATEST_PULL_REQUESTS_ALL_SQL,
+    "latest_issues_all": lookups.LATEST_ISSUES_ALL_SQL,
+    "check_stored_tables": integrity.BROKEN_RULES_SQL,
     "reviews_for_prs": lookups.REVIEWS_FOR_PRS_SQL,
     "reroute_early_comments": routing.REROUTE_EARLY_COMMENTS_SQL,
     "sync_ledger_state": ledger.SYNC_LEDGER_STATE_SQL,

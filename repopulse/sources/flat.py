@@ -36,14 +36,13 @@ def export_flat_table(pull_requests: DataFrame) -> DataFrame:
 
 
 def write_flat_table(flat: DataFrame, folder: str) -> None:
-    """Write the flat table as CSV text with a header; quoted fields may span lines."""
-    flat.write.option("header", True).option("escape", '"').option("multiLine", True).csv(folder)
+    """Write the flat table as JSON lines, one row per line with nulls, so that files can be split."""
+    flat.write.option("ignoreNullFields", False).json(folder)
 
 
 def read_flat_table(spark: SparkSession, folder: str) -> DataFrame:
-    """Read flat CSV text back with every column as a string."""
-    return (spark.read.option("header", True).option("escape", '"').option("multiLine", True)
-            .csv(folder).select(*[F.col(c).cast("string") for c in schemas.PULL_REQUESTS.fieldNames()]))
+    """Read the flat text back with every column as a string."""
+    return spark.read.schema(", ".join(f"`{c}` string" for c in schemas.PULL_REQUESTS.fieldNames())).json(folder)
 
 
 def import_flat_table(flat: DataFrame) -> DataFrame:

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import os
-
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from repopulse import schemas
@@ -26,10 +25,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     The schema comes from the Parquet footer, so only the columns a query
     selects are decoded and filters on them are pushed to the scan.
     """
-    path = table_path(root, name)
-    if "://" not in path and not os.path.exists(path):
+    try:
+        return spark.read.parquet(table_path(root, name))
+    except AnalysisException as error:  # the path's own file system knows whether it exists
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], TABLE_SCHEMAS[name])
-    return spark.read.parquet(path)
 
 
 class Tables:

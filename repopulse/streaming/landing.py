@@ -94,7 +94,7 @@ class LandingStream:
         folder = f"{self.state_dir}/base-{uuid.uuid4().hex[:8]}"
         self._write_versions({n: M.compact(M.SPECS[n], state.logs[n]) for n in TABLES}, state.details, folder)
         state.bases.write.parquet(f"{folder}/bases")
-        self._cursor_entries(folder, -1).write.parquet(f"{self.state_dir}/ledger/batch=base")
+        self._write_cursors(folder, -1)
         self.spark.createDataFrame([(folder, -1)], "folder string, upto long").write.mode("append").json(
             f"{self.state_dir}/bases")
 
@@ -124,6 +124,7 @@ class LandingStream:
         self._write_versions({n: M.compact(M.SPECS[n], state.logs[n]) for n in TABLES},
                              M.compact_details(state.details), folder)
         state.bases.write.parquet(f"{folder}/bases")
+        self._write_cursors(folder, batches[-1][0])
         self.spark.createDataFrame([(folder, batches[-1][0])], "folder string, upto long").write.mode(
             "append").json(f"{self.state_dir}/bases")
         return folder
@@ -136,15 +137,28 @@ class LandingStream:
             return
         checked = checked_records(batch)
         tag = f"{batch_id}-{uuid.uuid4().hex[:8]}"
-        quarantine(checked, batch).write.parquet(f"{self.state_dir}/quarantine/batch={tag}")
         valid = checked.where(F.size("reasons") == 0)
         versions, details = record_versions(valid)
         folder = f"{self.state_dir}/batch-{tag}"
+        quarantine(checked, batch).write.parquet(f"{folder}/quarantine")
         self._write_versions({n: M.compact(M.SPECS[n], versions[n]) for n in TABLES},
                              M.compact_details(details), folder)
+        self._write_cursors(folder, batch_id)
+        # This row commits the tables, the quarantine and the cursors of the batch at once.
         self.spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string").write.mode(
             "append").json(f"{self.state_dir}/commits")
-        self._cursor_entries(folder, batch_id).write.parquet(f"{self.state_dir}/ledger/batch={tag}")
+
+    def _write_cursors(self, folder: str, batch_id: int) -> None:
+        self._cursor_entries(folder, batch_id).write.parquet(f"{folder}/ledger")
+
+    def quarantined(self) -> DataFrame | None:
+        """The rejected records of all committed micro-batches; None before the first."""
+        folders = self._committed_folders()
+        return self.spark.read.parquet(*[f"{f}/quarantine" for f in folders]) if folders else None
+
+    def _committed_folders(self) -> list[str]:
+        commits = self._read_json(f"{self.state_dir}/commits", "batch_id long, folder string")
+        return [] if commits is None else [r["folder"] for r in commits.dropDuplicates(["batch_id"]).collect()]
 
     def _cursor_entries(self, folder: str, batch_id: int) -> DataFrame:
         """``<feed>_cursor`` entries: the greatest ``updated_at`` per repo among the folder's versions.
@@ -159,7 +173,7 @@ class LandingStream:
             parts.append(log.where(F.col("updated_at").isNotNull()).groupBy("repo").agg(
                 F.max("updated_at").alias("_at")).select(
                 "repo", F.lit(f"{feed}_cursor").alias("key"), iso_text("_at").alias("value"),
-                F.col("_at").alias("updated_at"), F.lit(batch_id).cast("long").alias("batch_id")))
+                F.current_timestamp().alias("updated_at"), F.lit(batch_id).cast("long").alias("batch_id")))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -167,7 +181,8 @@ class LandingStream:
 
     def ledger_entries(self) -> DataFrame:
         """Cursor entries appended so far: ``repo, key, value, updated_at, batch_id``."""
-        return self.spark.read.parquet(f"{self.state_dir}/ledger")
+        folders = [self._base()[0], *self._committed_folders()]
+        return self.spark.read.parquet(*[f"{f}/ledger" for f in folders])
 
     def sync_ledger(self, ledger: DataFrame) -> DataFrame:
         """The stored sync ledger with the stream's cursor entries appended.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from repopulse.operators import diffstats, ingest, lookups
@@ -108,6 +109,28 @@ def test_latest_issues_without_limit_numbers_every_issue(spark):
     assert all(lo == 1 and hi == per_repo[repo] and d == hi for repo, (lo, hi, d) in ranks.items())
 
 
+def test_unlimited_listing_is_exact_over_many_partitions(spark):
+    t = Tables(spark, data_dir("sf0.01"))
+    order = Window.partitionBy("repo").orderBy(F.desc("created_at"), F.desc("number"), F.desc("id"))
+    expected = t.pull_requests.select("repo", "id", F.row_number().over(order).alias("rank"))
+    settings = {"spark.sql.shuffle.partitions": "16", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {k: spark.conf.get(k) for k in settings}
+    try:
+        for k, v in settings.items():
+            spark.conf.set(k, v)
+        got = lookups.latest_pull_requests(t.pull_requests, limit=0).select("repo", "id", "rank")
+        assert got.exceptAll(expected).isEmpty() and expected.exceptAll(got).isEmpty()
+    finally:
+        for k, v in before.items():
+            spark.conf.set(k, v)
+
+
+def test_a_table_reads_alike_by_plain_path_and_uri(spark):
+    root = data_dir(ROOT)
+    assert Tables(spark, f"file:{root}").releases.count() == Tables(spark, root).releases.count() > 0
+    assert Tables(spark, f"file:{root}/none").releases.isEmpty()
+
+
 def test_reviews_for_listed_prs(spark):
     root = data_dir(ROOT)
     t = Tables(spark, root)
@@ -129,8 +152,7 @@ def test_flat_layout_round_trip(spark):
     text = flat.read_flat_table(spark, folder)
     assert dict(text.dtypes)["labels"] == "string"
     back = flat.import_flat_table(text)
-    cols = ["id", "repo", "number", "state", "labels", "assignees", "created_at", "updated_at", "closed_at",
-            "merged_at", "additions", "draft", "mergeable"]
+    cols = prs.columns
     assert normalized(back.select(*cols).collect()) == normalized(prs.select(*cols).collect())
 
 
