@@ -149,7 +149,13 @@ class LandingStream:
             "append").json(f"{self.state_dir}/commits")
 
     def _write_cursors(self, folder: str, batch_id: int) -> None:
-        self._cursor_entries(folder, batch_id).write.parquet(f"{folder}/ledger")
+        """Cursors never go back: a batch of older records keeps the greatest time committed before."""
+        entries = self._cursor_entries(folder, batch_id)
+        if self._base() is not None:
+            earlier = self.ledger_entries().groupBy("repo", "key").agg(F.max("value").alias("_before"))
+            entries = entries.join(earlier, ["repo", "key"], "left").withColumn(
+                "value", F.greatest("value", "_before")).drop("_before")
+        entries.write.parquet(f"{folder}/ledger")
 
     def quarantined(self) -> DataFrame | None:
         """The rejected records of all committed micro-batches; None before the first."""
