@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from repopulse.llm import text_arrays
 from repopulse.llm.key_filter import may_contain
-from repopulse.llm.similar import components, verified_links
+from repopulse.llm.similar import similar_groups
 from repopulse.llm.staging import stage
 
 WIDTH = 5  # words in a shingle
@@ -116,7 +116,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     def sets_of(bits: np.ndarray) -> DataFrame:
         return _shingle_sets(texts, bits)
 
-    roots = components(verified_links(distinct, sets_of, THRESHOLD))
+    roots = similar_groups(distinct, sets_of, THRESHOLD)
     classes = stage(
         firsts.join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("class_id")), "classes"
     )

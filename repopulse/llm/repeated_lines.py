@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from repopulse.llm import text_arrays
 from repopulse.llm.key_filter import may_contain
-from repopulse.llm.similar import components, verified_links
+from repopulse.llm.similar import similar_groups
 from repopulse.llm.staging import stage
 
 WIDTH = 10  # characters in a shingle
@@ -104,7 +104,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     def sets_of(bits: np.ndarray) -> DataFrame:
         return _shingle_sets(lines, bits).dropDuplicates(["id"])
 
-    roots = components(verified_links(signatures, sets_of, THRESHOLD))
+    roots = similar_groups(signatures, sets_of, THRESHOLD)
     first = F.min(F.struct("doc_id", "line")).alias("first")
     lowest = places.groupBy("id").agg(first, F.count("*").alias("places"))
     classes = stage(lowest.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), "classes")

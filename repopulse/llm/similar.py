@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from repopulse.llm.key_filter import key_filter, may_contain
 from repopulse.llm.staging import stage
 
+
 def similarity(a: Column, b: Column) -> Column:
     """Jaccard similarity of two arrays without repeated items."""
     both = F.size(F.array_intersect(a, b))
@@ -19,9 +20,10 @@ def similarity(a: Column, b: Column) -> Column:
 
 
 def _shared_members(signatures: DataFrame) -> DataFrame:
-    """Every item of a bucket that several share, with the bucket's smallest and largest id."""
+    """``bucket`` and ``id`` of every item that shares a bucket, and ``met``, the members of all its buckets."""
     buckets = signatures.select("id", F.explode("keys").alias("bucket")).groupBy("bucket")
-    shared = stage(buckets.agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high"), "shared")
+    shared = buckets.agg(F.count("*").alias("members"), F.min("id").alias("low"), F.max("id").alias("high"))
+    shared = stage(shared.where("low < high").select("bucket", "members"), "shared")
     bits = signatures.sparkSession.sparkContext.broadcast(key_filter(shared, "bucket"))
 
     def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -32,38 +34,74 @@ def _shared_members(signatures: DataFrame) -> DataFrame:
             kept = may_contain(bits.value, buckets.view(np.uint64))
             yield pa.RecordBatch.from_arrays([pa.array(buckets[kept]), pa.array(ids[kept])], ["bucket", "id"])
 
-    members = signatures.select("id", "keys").mapInArrow(likely, "bucket bigint, id bigint")
-    return members.join(shared, "bucket").select("id", "low", "high")
+    members = signatures.select("id", "keys").mapInArrow(likely, "bucket bigint, id bigint").distinct()
+    members = stage(members.join(shared, "bucket"), "members")
+    met = stage(members.groupBy("id").agg(F.sum("members").alias("met")), "met")
+    return members.join(met, "id").select("bucket", "id", "met")
+
+
+def _closest_centres(members: DataFrame) -> DataFrame:
+    """For every item the one that is the centre of most of its buckets, itself aside."""
+    centres = members.groupBy("bucket").agg(F.max(F.struct("met", "id")).alias("centre"))
+    met = members.join(centres, "bucket").where("id != centre.id").groupBy("id", "centre").agg(F.count("*").alias("times"))
+    return met.groupBy("id").agg(F.max(F.struct("times", "centre")).alias("best")).select("id", F.col("best.centre.id").alias("other"))
+
+
+def _partners_in_other_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs to compare in the buckets that still hold several groups.
+
+    Every member outside the group of a bucket's centre meets the centre and the most
+    central members of the lowest and of the highest group, unless they are its own.
+    """
+    grouped = stage(members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), "grouped")
+    several = grouped.groupBy("bucket").agg(
+        F.max(F.struct("met", "id", "root")).alias("centre"),
+        F.min(F.struct("root", (-F.col("met")).alias("unmet"), "id")).alias("low"),
+        F.max(F.struct("root", "met", "id")).alias("high"),
+    )
+    outside = grouped.join(several.where("low.root < high.root"), "bucket").where("root != centre.root")
+    partners = F.array(*[F.struct(f"{c}.id", f"{c}.root") for c in ("centre", "low", "high")])
+    return outside.select("id", "root", F.explode(partners).alias("other")).where("root != other.root").select("id", "other.id")
 
 
-def verified_links(
-    signatures: DataFrame, sets_of: Callable[[np.ndarray], DataFrame], threshold: float
-) -> DataFrame:
-    """Links between items of similarity ``threshold`` or more that share a bucket.
+def similar_groups(signatures: DataFrame, sets_of: Callable[[np.ndarray], DataFrame], threshold: float) -> DataFrame:
+    """Items connected by similarities of ``threshold`` or more: ``id`` and ``root``, the smallest id of its group.
 
     ``signatures`` is a written table with ``id`` and ``keys``, the buckets an item is
     in. ``sets_of`` takes a key filter and returns ``id`` and ``items``, the exact sets
-    to compare, at least of the ids in it. Returns ``id`` and ``other``.
-
-    Similar items meet in many buckets, so a group need not be compared pair by pair.
-    Every item is first compared with the smallest id it shares a bucket with. An item
-    not similar to that one is compared with the smallest and the largest id of each
-    of its buckets, dozens of partners if the group is large. The number of
-    comparisons stays in proportion to the items.
+    to compare, at least of the ids in it. Smallest ids themselves have no row.
+
+    A bucket whose members are all in one group needs no further comparison, so a
+    large group is not compared pair by pair. Every item is first compared with the
+    one that is the centre of most of its buckets, a centre being the member that
+    meets most others: the original among its copies. Buckets that still hold several
+    groups are then compared across these, until that joins no more of them. The
+    number of comparisons stays in proportion to the items.
     """
     members = stage(_shared_members(signatures), "members")
     sets = stage(sets_of(key_filter(members, "id")), "sets")
 
-    def similar(pairs: DataFrame) -> DataFrame:
+    def compare(pairs: DataFrame) -> DataFrame:
         both = pairs.join(sets.withColumnRenamed("items", "own"), "id").join(
             sets.select(F.col("id").alias("other"), F.col("items").alias("others")), "other"
         )
-        return stage(both.where(similarity(F.col("own"), F.col("others")) >= threshold).select("id", "other"), "links")
-
-    first = similar(members.groupBy("id").agg(F.min("low").alias("other")).where("other < id"))
-    rest = members.join(first.select("id"), "id", "left_anti")
-    partners = rest.select("id", "low").union(rest.select("id", "high")).toDF("id", "other")
-    return first.union(similar(partners.where("id != other").distinct()))
+        linked = similarity(F.col("own"), F.col("others")) >= threshold
+        return stage(both.select("id", "other", linked.alias("linked")), "compared")
+
+    def ordered(pairs: DataFrame) -> DataFrame:
+        pairs = pairs.toDF("a", "b")
+        return pairs.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("other")).distinct()
+
+    compared = compare(ordered(_closest_centres(members)))
+    roots = components(compared.where("linked").select("id", "other"))
+    while True:
+        pairs = ordered(_partners_in_other_groups(members, roots))
+        found = compare(pairs.join(compared, ["id", "other"], "left_anti"))
+        links = found.where("linked").select("id", "other")
+        if links.isEmpty():
+            return roots
+        compared = compared.union(found)
+        roots = components(roots.select("id", "root").union(links))
 
 
 def components(links: DataFrame) -> DataFrame:

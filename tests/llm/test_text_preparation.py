@@ -221,3 +221,17 @@ def test_scores_do_not_depend_on_the_batch():
     together = byte_network.score(net, *text_arrays.text_bytes(pa.array(texts)))
     alone = [byte_network.score(net, *text_arrays.text_bytes(pa.array([t])))[0] for t in texts]
     assert np.allclose(together, alone)
+
+
+def test_copies_of_one_original_are_a_class_wherever_its_id_lies(spark):
+    """Every copy is similar to the original only, as each has other words replaced."""
+    original = prose(40, 500).split()
+    texts = {50: " ".join(original)}
+    for i in [*range(10, 50), *range(51, 91)]:
+        copy = list(original)
+        for place in np.random.default_rng(i).choice(100, 10, replace=False) * 5:
+            copy[place] = f"other{i}"
+        texts[i] = " ".join(copy)
+    texts |= {i: prose(i, 500) for i in range(100, 110)}
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
+    assert classes == {i: 10 if i < 100 else i for i in texts}
