@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.llm import text_arrays
-from repopulse.llm.key_filter import may_contain
 from repopulse.llm.similar import similar_groups
 from repopulse.llm.staging import stage
 
@@ -52,17 +51,16 @@ def weighted_minhash(
     return kept.reshape(texts, registers)
 
 
-def _text_shingles(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    data, offsets = text_arrays.text_bytes(part.column("text"))
+def _text_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = text_arrays.text_bytes(texts)
     starts, stops, bounds = text_arrays.word_spans(data, offsets)
-    runs, bounds = text_arrays.shingles(text_arrays.hash_stretches(data, starts, stops), bounds, WIDTH)
-    return text_arrays.distinct(runs, bounds)
+    return text_arrays.shingles(text_arrays.hash_stretches(data, starts, stops), bounds, WIDTH)
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_arrays.slices(batch, "text"):
-            elements, counts, bounds = _text_shingles(part)
+            elements, counts, bounds = text_arrays.distinct(*_text_shingles(part.column("text")))
             owners = np.repeat(np.arange(part.num_rows), np.diff(bounds))
             # A shingle repeated many times, as in a run of one word, must not outweigh all others.
             signature = weighted_minhash(elements, 1 + np.log(counts), owners, part.num_rows, BANDS * ROWS)
@@ -74,21 +72,6 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("doc_id"), part.column("digest"), keys], ["doc_id", "digest", "keys"])
 
 
-def _shingle_sets(texts: DataFrame, bits: np.ndarray) -> DataFrame:
-    """The shingles, as 32-bit hashes, of the texts whose ``id`` the filter lets pass."""
-    bits = texts.sparkSession.sparkContext.broadcast(bits)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("id").to_numpy().view(np.uint64)
-            for part in text_arrays.slices(batch.filter(pa.array(may_contain(bits.value, ids))), "text"):
-                values, _, bounds = _text_shingles(part)
-                items = text_arrays.lists((values >> np.uint64(32)).astype(np.uint32).view(np.int32), bounds)
-                yield pa.RecordBatch.from_arrays([part.column("id"), items], ["id", "items"])
-
-    return texts.select("id", "text").mapInArrow(cut, "id bigint, items array<int>")
-
-
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """The class of every document: ``doc_id`` and ``class_id``, the smallest doc_id of its class.
 
@@ -112,11 +95,7 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     distinct = stage(distinct.select(F.col("doc_id").alias("id"), "keys"), "distinct")
 
     texts = docs.where(F.col("text").isNotNull()).select(F.col("doc_id").alias("id"), F.lower("text").alias("text"))
-
-    def sets_of(bits: np.ndarray) -> DataFrame:
-        return _shingle_sets(texts, bits)
-
-    roots = similar_groups(distinct, sets_of, THRESHOLD)
+    roots = similar_groups(distinct, texts, _text_shingles, THRESHOLD)
     classes = stage(
         firsts.join(roots, "id", "left").select("digest", F.coalesce("root", "id").alias("class_id")), "classes"
     )

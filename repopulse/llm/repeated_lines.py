@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from repopulse.llm import text_arrays
-from repopulse.llm.key_filter import may_contain
 from repopulse.llm.similar import similar_groups
 from repopulse.llm.staging import stage
 
@@ -20,9 +19,9 @@ MIN_CHARS = 60  # shorter lines, such as headings, recur naturally and stay
 BANDS, ROWS = 10, 4  # a pair at the threshold shares a band with probability 0.995
 
 
-def _line_shingles(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+def _line_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all character shingles of each line, and each line's bounds in them."""
-    data, offsets = text_arrays.text_bytes(part.column("text"))
+    data, offsets = text_arrays.text_bytes(texts)
     characters = np.flatnonzero((data & 0xC0) != 0x80)
     bounds = np.searchsorted(characters, offsets)
     stops = np.append(characters, len(data))
@@ -57,7 +56,7 @@ def one_permutation_minhash(values: np.ndarray, owners: np.ndarray, lines: int,
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_arrays.slices(batch, "text"):
-            values, bounds = _line_shingles(part)
+            values, bounds = _line_shingles(part.column("text"))
             owners = np.repeat(np.arange(part.num_rows), np.diff(bounds))
             signature = one_permutation_minhash(values, owners, part.num_rows, BANDS * ROWS)
             keys = np.zeros((part.num_rows, BANDS), np.uint64)
@@ -67,21 +66,6 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([part.column("id"), keys], ["id", "keys"])
 
 
-def _shingle_sets(texts: DataFrame, bits: np.ndarray) -> DataFrame:
-    """The shingles, as 32-bit hashes, of the texts whose ``id`` the filter lets pass."""
-    bits = texts.sparkSession.sparkContext.broadcast(bits)
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column("id").to_numpy().view(np.uint64)
-            for part in text_arrays.slices(batch.filter(pa.array(may_contain(bits.value, ids))), "text"):
-                values, _, bounds = text_arrays.distinct(*_line_shingles(part))
-                items = text_arrays.lists((values >> np.uint64(32)).astype(np.uint32).view(np.int32), bounds)
-                yield pa.RecordBatch.from_arrays([part.column("id"), items], ["id", "items"])
-
-    return texts.select("id", "text").mapInArrow(cut, "id bigint, items array<int>")
-
-
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines to remove: ``doc_id`` and ``line``, its position in the text from 0.
 
@@ -100,11 +84,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
     places = stage(lines.select("doc_id", "line", "id"), "lines")
     signatures = stage(lines.select("id", "text").mapInArrow(_band_keys, "id bigint, keys array<bigint>"), "signatures")
-
-    def sets_of(bits: np.ndarray) -> DataFrame:
-        return _shingle_sets(lines, bits).dropDuplicates(["id"])
-
-    roots = similar_groups(signatures, sets_of, THRESHOLD)
+    roots = similar_groups(signatures, lines, _line_shingles, THRESHOLD)
     first = F.min(F.struct("doc_id", "line")).alias("first")
     lowest = places.groupBy("id").agg(first, F.count("*").alias("places"))
     classes = stage(lowest.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), "classes")

@@ -6,17 +6,41 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from repopulse.llm import text_arrays
 from repopulse.llm.key_filter import key_filter, may_contain
 from repopulse.llm.staging import stage
 
 
-def similarity(a: Column, b: Column) -> Column:
-    """Jaccard similarity of two arrays without repeated items."""
-    both = F.size(F.array_intersect(a, b))
-    return both / (F.size(a) + F.size(b) - both)
+Shingles = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
+
+
+def similarities(ones: pa.Array, others: pa.Array, shingles: Shingles) -> np.ndarray:
+    """The Jaccard similarity between the shingle sets of each two texts; 0 if both are empty."""
+    keys, owners, sizes = [], [], []
+    for texts in (ones, others):
+        values, _, bounds = text_arrays.distinct(*shingles(texts))
+        sizes.append(np.diff(bounds))
+        owners.append(np.repeat(np.arange(len(texts)), sizes[-1]))
+        keys.append(text_arrays.mix(values + owners[-1].astype(np.uint64) * np.uint64(text_arrays.BASE)))
+    keys, owners = np.concatenate(keys), np.concatenate(owners)
+    order = np.argsort(keys)
+    again = order[1:][keys[order[1:]] == keys[order[:-1]]]
+    common = np.bincount(owners[again], minlength=len(ones))
+    return common / np.maximum(sizes[0] + sizes[1] - common, 1)
+
+
+def _likely_texts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
+    """One row for each ``id`` that the filter lets pass."""
+    bits = texts.sparkSession.sparkContext.broadcast(bits)
+
+    def likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(pa.array(may_contain(bits.value, batch.column("id").to_numpy().view(np.uint64))))
+
+    return texts.select("id", "text").mapInArrow(likely, "id bigint, text string").dropDuplicates(["id"])
 
 
 def _shared_members(signatures: DataFrame) -> DataFrame:
@@ -64,12 +88,13 @@ def _partners_in_other_groups(members: DataFrame, roots: DataFrame) -> DataFrame
     return outside.select("id", "root", F.explode(partners).alias("other")).where("root != other.root").select("id", "other.id")
 
 
-def similar_groups(signatures: DataFrame, sets_of: Callable[[np.ndarray], DataFrame], threshold: float) -> DataFrame:
-    """Items connected by similarities of ``threshold`` or more: ``id`` and ``root``, the smallest id of its group.
+def similar_groups(signatures: DataFrame, texts: DataFrame, shingles: Shingles, threshold: float) -> DataFrame:
+    """Texts connected by similarities of ``threshold`` or more: ``id`` and ``root``, the smallest id of its group.
 
     ``signatures`` is a written table with ``id`` and ``keys``, the buckets an item is
-    in. ``sets_of`` takes a key filter and returns ``id`` and ``items``, the exact sets
-    to compare, at least of the ids in it. Smallest ids themselves have no row.
+    in; ``texts`` has ``id`` and ``text``, where an id may repeat with the same text.
+    ``shingles`` returns the hashed shingles of texts end to end, and each text's
+    bounds in them. Smallest ids themselves have no row.
 
     A bucket whose members are all in one group needs no further comparison, so a
     large group is not compared pair by pair. Every item is first compared with the
@@ -79,14 +104,18 @@ def similar_groups(signatures: DataFrame, sets_of: Callable[[np.ndarray], DataFr
     number of comparisons stays in proportion to the items.
     """
     members = stage(_shared_members(signatures), "members")
-    sets = stage(sets_of(key_filter(members, "id")), "sets")
+    texts = stage(_likely_texts(texts, key_filter(members, "id")), "texts")
+
+    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_arrays.slices(batch, "one"):
+                linked = similarities(part.column("one"), part.column("two"), shingles) >= threshold
+                yield pa.RecordBatch.from_arrays([part.column("id"), part.column("other"), pa.array(linked)], ["id", "other", "linked"])
 
     def compare(pairs: DataFrame) -> DataFrame:
-        both = pairs.join(sets.withColumnRenamed("items", "own"), "id").join(
-            sets.select(F.col("id").alias("other"), F.col("items").alias("others")), "other"
-        )
-        linked = similarity(F.col("own"), F.col("others")) >= threshold
-        return stage(both.select("id", "other", linked.alias("linked")), "compared")
+        both = pairs.join(texts.select("id", F.col("text").alias("one")), "id")
+        both = both.join(texts.select(F.col("id").alias("other"), F.col("text").alias("two")), "other")
+        return stage(both.mapInArrow(judge, "id bigint, other bigint, linked boolean"), "compared")
 
     def ordered(pairs: DataFrame) -> DataFrame:
         pairs = pairs.toDF("a", "b")
