@@ -63,7 +63,8 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for row in range(ROWS):
                 keys = text_arrays.mix(keys + signature[:, row::ROWS] + np.arange(BANDS, dtype=np.uint64))
             keys = text_arrays.lists(keys.ravel().view(np.int64), np.arange(part.num_rows + 1) * BANDS)
-            yield pa.RecordBatch.from_arrays([part.column("id"), keys], ["id", "keys"])
+            places = [part.column(c) for c in ("doc_id", "line", "id")]
+            yield pa.RecordBatch.from_arrays([*places, keys], ["doc_id", "line", "id", "keys"])
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:
@@ -82,8 +83,10 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
         .where(F.char_length("text") >= MIN_CHARS)
         .withColumn("id", F.xxhash64("text"))
     )
-    places = stage(lines.select("doc_id", "line", "id"), "lines")
-    signatures = stage(lines.select("id", "text").mapInArrow(_band_keys, "id bigint, keys array<bigint>"), "signatures")
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    signed = lines.mapInArrow(_band_keys, f"doc_id {kind}, line int, id bigint, keys array<bigint>")
+    signatures = stage(signed, "signatures")
+    places = signatures.select("doc_id", "line", "id")
     roots = similar_groups(signatures, lines, _line_shingles, THRESHOLD)
     first = F.min(F.struct("doc_id", "line")).alias("first")
     lowest = places.groupBy("id").agg(first, F.count("*").alias("places"))
