@@ -78,8 +78,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = (
         docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.posexplode(F.split("text", "\n")).alias("line", "text"))
-        .select("doc_id", "line", F.lower(F.trim("text")).alias("text"))
+        .select("doc_id", F.posexplode(F.transform(F.split(F.lower("text"), "\n"), F.trim)).alias("line", "text"))
         .where(F.char_length("text") >= MIN_CHARS)
         .withColumn("id", F.xxhash64("text"))
     )

@@ -18,18 +18,26 @@ Shingles = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
 def similarities(ones: pa.Array, others: pa.Array, shingles: Shingles) -> np.ndarray:
-    """The Jaccard similarity between the shingle sets of each two texts; 0 if both are empty."""
-    keys, owners, sizes = [], [], []
-    for texts in (ones, others):
-        values, _, bounds = text_arrays.distinct(*shingles(texts))
-        sizes.append(np.diff(bounds))
-        owners.append(np.repeat(np.arange(len(texts)), sizes[-1]))
-        keys.append(text_arrays.mix(values + owners[-1].astype(np.uint64) * np.uint64(text_arrays.BASE)))
-    keys, owners = np.concatenate(keys), np.concatenate(owners)
-    order = np.argsort(keys)
-    again = order[1:][keys[order[1:]] == keys[order[:-1]]]
-    common = np.bincount(owners[again], minlength=len(ones))
-    return common / np.maximum(sizes[0] + sizes[1] - common, 1)
+    """The Jaccard similarity between the shingle sets of each two texts; 0 if both are empty.
+
+    One sort of all shingles brings equal ones of a pair together: a key holds the
+    pair's number, the shingle's upper bits and, in the last bit, which text it is from.
+    """
+    pairs = len(ones)
+    low = np.uint64(64 - pairs.bit_length())
+    keys = []
+    for side, texts in enumerate((ones, others)):
+        values, bounds = shingles(texts)
+        numbers = np.repeat(np.arange(pairs, dtype=np.uint64), np.diff(bounds))
+        keys.append((numbers << low) | ((values >> (np.uint64(65) - low)) << np.uint64(1)) | np.uint64(side))
+    keys = np.sort(np.concatenate(keys))
+    new = np.ones(len(keys), bool)
+    new[1:] = keys[1:] != keys[:-1]
+    keys = keys[new]
+    numbers = (keys >> low).astype(np.int64)
+    in_both = (keys[1:] >> np.uint64(1)) == (keys[:-1] >> np.uint64(1))
+    common = np.bincount(numbers[1:][in_both], minlength=pairs)
+    return common / np.maximum(np.bincount(numbers, minlength=pairs) - common, 1)
 
 
 def _likely_texts(texts: DataFrame, bits: np.ndarray) -> DataFrame:
