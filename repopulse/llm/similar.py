@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -14,6 +15,7 @@ from repopulse.llm.key_filter import key_filter, may_contain
 from repopulse.llm.staging import stage
 
 
+BLOCK = 16  # members of a bucket that all meet each other
 Shingles = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
@@ -79,21 +81,29 @@ def _closest_centres(members: DataFrame) -> DataFrame:
     return met.groupBy("id").agg(F.max(F.struct("times", "centre")).alias("best")).select("id", F.col("best.centre.id").alias("other"))
 
 
-def _partners_in_other_groups(members: DataFrame, roots: DataFrame) -> DataFrame:
+def _partners_in_other_groups(members: DataFrame, roots: DataFrame, attempt: int) -> DataFrame:
     """Pairs to compare in the buckets that still hold several groups.
 
     Every member outside the group of a bucket's centre meets the centre and the most
     central members of the lowest and of the highest group, unless they are its own.
+    Besides, members of different groups meet in blocks of about ``BLOCK``: all of them
+    in a bucket of that size, and others at every attempt in a larger one.
     """
     grouped = stage(members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), "grouped")
     several = grouped.groupBy("bucket").agg(
         F.max(F.struct("met", "id", "root")).alias("centre"),
         F.min(F.struct("root", (-F.col("met")).alias("unmet"), "id")).alias("low"),
         F.max(F.struct("root", "met", "id")).alias("high"),
+        F.ceil(F.count("*") / BLOCK).alias("blocks"),
     )
-    outside = grouped.join(several.where("low.root < high.root"), "bucket").where("root != centre.root")
+    mixed = stage(grouped.join(stage(several.where("low.root < high.root"), "several"), "bucket"), "mixed")
     partners = F.array(*[F.struct(f"{c}.id", f"{c}.root") for c in ("centre", "low", "high")])
-    return outside.select("id", "root", F.explode(partners).alias("other")).where("root != other.root").select("id", "other.id")
+    outside = mixed.where("root != centre.root").select("id", "root", F.explode(partners).alias("other"))
+    block = F.pmod(F.xxhash64("id", F.lit(attempt)), "blocks").alias("block")
+    ones = mixed.select("bucket", block, "id", "root")
+    others = ones.toDF("bucket", "block", "other", "other_root")
+    within = ones.join(others, ["bucket", "block"]).where("id > other AND root != other_root").select("id", "other")
+    return outside.where("root != other.root").select("id", "other.id").union(within)
 
 
 def similar_groups(signatures: DataFrame, texts: DataFrame, shingles: Shingles, threshold: float) -> DataFrame:
@@ -108,7 +118,8 @@ def similar_groups(signatures: DataFrame, texts: DataFrame, shingles: Shingles,
     large group is not compared pair by pair. Every item is first compared with the
     one that is the centre of most of its buckets, a centre being the member that
     meets most others: the original among its copies. Buckets that still hold several
-    groups are then compared across these, until that joins no more of them. The
+    groups are then compared across these, until that joins no more of them: completely
+    up to ``BLOCK`` members, and beyond that in blocks which change at every attempt. The
     number of comparisons stays in proportion to the items.
     """
     members = stage(_shared_members(signatures), "members")
@@ -131,8 +142,8 @@ def similar_groups(signatures: DataFrame, texts: DataFrame, shingles: Shingles,
 
     compared = compare(ordered(_closest_centres(members)))
     roots = components(compared.where("linked").select("id", "other"))
-    while True:
-        pairs = ordered(_partners_in_other_groups(members, roots))
+    for attempt in count():
+        pairs = ordered(_partners_in_other_groups(members, roots, attempt))
         found = compare(pairs.join(compared, ["id", "other"], "left_anti"))
         links = found.where("linked").select("id", "other")
         if links.isEmpty():

@@ -137,6 +137,26 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert got == {1: (texts[1], 0), 2: (f"Heading\n{other}", 1), 3: ("", 2), 4: (texts[4], 0)}
 
 
+def test_repeated_lines_equal_a_comparison_of_all_pairs(spark):
+    """Made-up lines drift away from an original, so that many are linked only through others."""
+    random, lines = np.random.default_rng(4), []
+    for family in range(12):
+        words = prose(100 + family, 40).split()
+        for _ in range(10):
+            lines.append(" ".join(words))
+            words = [*(lines[-1] if random.random() < 0.6 else lines[family * 10]).split()]
+            words[random.integers(40)] = f"new{random.integers(1000)}"
+    sets = [{x[i : i + 10] for i in range(len(x) - 9)} for x in lines]
+    group = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    got = {r.doc_id for r in repeated_lines.repeated_lines(table(spark, dict(enumerate(lines)))).collect()}
+    assert got == {i for i, g in enumerate(group) if g != i}
+
+
 def test_benchmark_questions_are_found_with_other_values(spark):
     # Made-up questions.
     question = "A farmer named Alice has 12 baskets and each basket of Alice weighs 5 kg when it is full of ripe apples"
