@@ -81,13 +81,13 @@ def _closest_centres(members: DataFrame) -> DataFrame:
     return met.groupBy("id").agg(F.max(F.struct("times", "centre")).alias("best")).select("id", F.col("best.centre.id").alias("other"))
 
 
-def _partners_in_other_groups(members: DataFrame, roots: DataFrame, attempt: int) -> DataFrame:
+def _partners_in_other_groups(members: DataFrame, roots: DataFrame, blocks: bool) -> DataFrame:
     """Pairs to compare in the buckets that still hold several groups.
 
     Every member outside the group of a bucket's centre meets the centre and the most
     central members of the lowest and of the highest group, unless they are its own.
-    Besides, members of different groups meet in blocks of about ``BLOCK``: all of them
-    in a bucket of that size, and others at every attempt in a larger one.
+    With ``blocks``, members of different groups also meet in blocks of about ``BLOCK``:
+    all of them in a bucket of up to that size.
     """
     grouped = stage(members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), "grouped")
     several = grouped.groupBy("bucket").agg(
@@ -99,11 +99,14 @@ def _partners_in_other_groups(members: DataFrame, roots: DataFrame, attempt: int
     mixed = stage(grouped.join(stage(several.where("low.root < high.root"), "several"), "bucket"), "mixed")
     partners = F.array(*[F.struct(f"{c}.id", f"{c}.root") for c in ("centre", "low", "high")])
     outside = mixed.where("root != centre.root").select("id", "root", F.explode(partners).alias("other"))
-    block = F.pmod(F.xxhash64("id", F.lit(attempt)), "blocks").alias("block")
+    outside = outside.where("root != other.root").select("id", "other.id")
+    if not blocks:
+        return outside
+    block = F.pmod(F.xxhash64("id"), "blocks").alias("block")
     ones = mixed.select("bucket", block, "id", "root")
     others = ones.toDF("bucket", "block", "other", "other_root")
     within = ones.join(others, ["bucket", "block"]).where("id > other AND root != other_root").select("id", "other")
-    return outside.where("root != other.root").select("id", "other.id").union(within)
+    return outside.union(within)
 
 
 def similar_groups(signatures: DataFrame, texts: DataFrame, shingles: Shingles, threshold: float) -> DataFrame:
@@ -118,9 +121,10 @@ def similar_groups(signatures: DataFrame, texts: DataFrame, shingles: Shingles,
     large group is not compared pair by pair. Every item is first compared with the
     one that is the centre of most of its buckets, a centre being the member that
     meets most others: the original among its copies. Buckets that still hold several
-    groups are then compared across these, until that joins no more of them: completely
-    up to ``BLOCK`` members, and beyond that in blocks which change at every attempt. The
-    number of comparisons stays in proportion to the items.
+    groups are then compared across these: completely up to ``BLOCK`` members, and beyond
+    that within blocks and with central members, until that joins no more groups. The
+    number of comparisons stays in proportion to the items. In a bucket of more members,
+    a link between two that are central in none of their buckets can be missed.
     """
     members = stage(_shared_members(signatures), "members")
     texts = stage(_likely_texts(texts, key_filter(members, "id")), "texts")
@@ -143,7 +147,7 @@ def similar_groups(signatures: DataFrame, texts: DataFrame, shingles: Shingles,
     compared = compare(ordered(_closest_centres(members)))
     roots = components(compared.where("linked").select("id", "other"))
     for attempt in count():
-        pairs = ordered(_partners_in_other_groups(members, roots, attempt))
+        pairs = ordered(_partners_in_other_groups(members, roots, blocks=attempt == 0))
         found = compare(pairs.join(compared, ["id", "other"], "left_anti"))
         links = found.where("linked").select("id", "other")
         if links.isEmpty():
