@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -15,7 +14,8 @@ from repopulse.llm.key_filter import key_filter, may_contain
 from repopulse.llm.staging import stage
 
 
-BLOCK = 16  # members of a bucket that all meet each other
+SMALL = 16  # members of a bucket up to which all of them meet each other
+SLOTS = 21  # 2**21 counters of how common shingles are, however many there are
 Shingles = Callable[[pa.Array], tuple[np.ndarray, np.ndarray]]
 
 
@@ -81,32 +81,103 @@ def _closest_centres(members: DataFrame) -> DataFrame:
     return met.groupBy("id").agg(F.max(F.struct("times", "centre")).alias("best")).select("id", F.col("best.centre.id").alias("other"))
 
 
-def _partners_in_other_groups(members: DataFrame, roots: DataFrame, blocks: bool) -> DataFrame:
-    """Pairs to compare in the buckets that still hold several groups.
+def _across_groups(members: DataFrame, roots: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs to compare in the buckets that still hold several groups, and the items left to the exact search.
 
-    Every member outside the group of a bucket's centre meets the centre and the most
-    central members of the lowest and of the highest group, unless they are its own.
-    With ``blocks``, members of different groups also meet in blocks of about ``BLOCK``:
-    all of them in a bucket of up to that size.
+    In buckets of up to ``SMALL`` members, all of different groups meet. In larger ones
+    every member outside the group of the bucket's centre meets the centre and the most
+    central members of the lowest and of the highest group, unless they are its own;
+    the members of these are left to ``_remaining_pairs``.
     """
     grouped = stage(members.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")), "grouped")
     several = grouped.groupBy("bucket").agg(
         F.max(F.struct("met", "id", "root")).alias("centre"),
         F.min(F.struct("root", (-F.col("met")).alias("unmet"), "id")).alias("low"),
         F.max(F.struct("root", "met", "id")).alias("high"),
-        F.ceil(F.count("*") / BLOCK).alias("blocks"),
+        (F.count("*") <= SMALL).alias("small"),
     )
     mixed = stage(grouped.join(stage(several.where("low.root < high.root"), "several"), "bucket"), "mixed")
     partners = F.array(*[F.struct(f"{c}.id", f"{c}.root") for c in ("centre", "low", "high")])
-    outside = mixed.where("root != centre.root").select("id", "root", F.explode(partners).alias("other"))
+    large = mixed.where("NOT small")
+    outside = large.where("root != centre.root").select("id", "root", F.explode(partners).alias("other"))
     outside = outside.where("root != other.root").select("id", "other.id")
-    if not blocks:
-        return outside
-    block = F.pmod(F.xxhash64("id"), "blocks").alias("block")
-    ones = mixed.select("bucket", block, "id", "root")
-    others = ones.toDF("bucket", "block", "other", "other_root")
-    within = ones.join(others, ["bucket", "block"]).where("id > other AND root != other_root").select("id", "other")
-    return outside.union(within)
+    ones = mixed.where("small").select("bucket", "id", "root")
+    others = ones.toDF("bucket", "other", "other_root")
+    within = ones.join(others, "bucket").where("id > other AND root != other_root").select("id", "other")
+    return outside.union(within), large.select("id").distinct()
+
+
+def _slots(values: np.ndarray) -> np.ndarray:
+    return (values >> np.uint64(64 - SLOTS)).astype(np.int64)
+
+
+def _shingle_counts(texts: DataFrame, shingles: Shingles) -> np.ndarray:
+    """In how many texts the shingles of each slot occur, combined on the executors."""
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(1 << SLOTS, np.int64)
+        for batch in batches:
+            for part in text_arrays.slices(batch, "text"):
+                values, _, _ = text_arrays.distinct(*shingles(part.column("text")))
+                counts += np.bincount(_slots(values), minlength=1 << SLOTS)
+        slots = np.flatnonzero(counts)
+        for start in range(0, len(slots), 1 << 16):
+            at = slots[start : start + (1 << 16)]
+            yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(counts[at])], ["slot", "texts"])
+
+    found = texts.select("text").mapInArrow(tally, "slot bigint, texts bigint")
+    found = found.groupBy("slot").agg(F.least(F.sum("texts"), F.lit(2**31 - 1)).cast("int").alias("texts")).toArrow()
+    out = np.zeros(1 << SLOTS, np.int32)
+    out[found.column("slot").to_numpy()] = found.column("texts").to_numpy()
+    return out
+
+
+def _remaining_pairs(texts: DataFrame, shingles: Shingles, threshold: float) -> DataFrame:
+    """All pairs of texts of different groups that may reach the threshold: ``id`` and ``other``.
+
+    ``texts`` has ``id``, ``root`` and ``text``. All shingles are put in one order, rare ones
+    first, and only the beginning of each set is searched. What follows it is too little
+    for two sets to reach the threshold, so they must also have enough in common
+    there. No pair that reaches it is left out.
+    """
+    counts = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts, shingles))
+
+    def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_arrays.slices(batch, "text"):
+                values, _, bounds = text_arrays.distinct(*shingles(part.column("text")))
+                sizes = np.diff(bounds)
+                owners = np.repeat(np.arange(part.num_rows), sizes)
+                common = counts.value[_slots(values)]
+                order = np.lexsort((values, common, owners))
+                places = np.arange(len(values)) - bounds[owners]
+                rest = np.ceil(threshold * sizes - 1e-6).astype(np.int64) - 1  # shingles after the beginning
+                # A shingle that no other text has takes its place in the order but finds nothing.
+                kept = (places < (sizes - rest)[owners]) & (common[order] > 1)
+                rows = pa.array(owners[kept])
+                columns = [part.column("id").take(rows), part.column("root").take(rows)]
+                columns += [pa.array(x[kept]) for x in (values[order].view(np.int64), sizes[owners], rest[owners])]
+                yield pa.RecordBatch.from_arrays(columns, ["id", "root", "shingle", "size", "rest"])
+
+    begun = texts.select("id", "root", "text").mapInArrow(begin, "id bigint, root bigint, shingle bigint, size bigint, rest bigint")
+    begun = stage(begun, "begun")
+    # Of two members of different groups at least one is outside the largest group.
+    groups = begun.groupBy("shingle", "root").agg(F.count("*").alias("members")).groupBy("shingle")
+    groups = groups.agg(F.max(F.struct("members", "root")).alias("largest"), F.count("*").alias("groups"))
+    groups = stage(groups.where("groups > 1").select("shingle", F.col("largest.root").alias("largest")), "groups")
+    ones = stage(begun.join(groups, "shingle"), "ones")
+    others = ones.toDF(*[c if c == "shingle" else f"other_{c}" for c in ones.columns])
+    once = (F.col("other_root") == F.col("largest")) | (F.col("id") > F.col("other_id"))
+    needed = (F.col("size") + F.col("other_size")) * (threshold / (1 + threshold)) - 1e-6
+    return (
+        ones.where("root != largest")
+        .join(others, "shingle")
+        .where((F.col("root") != F.col("other_root")) & once)
+        .groupBy(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other"))
+        .agg(F.count("*").alias("common"), F.max(needed - F.greatest("rest", "other_rest")).alias("least"))
+        .where("common >= least")
+        .select("id", "other")
+    )
 
 
 def similar_groups(signatures: DataFrame, texts: DataFrame, shingles: Shingles, threshold: float) -> DataFrame:
@@ -121,10 +192,10 @@ def similar_groups(signatures: DataFrame, texts: DataFrame, shingles: Shingles,
     large group is not compared pair by pair. Every item is first compared with the
     one that is the centre of most of its buckets, a centre being the member that
     meets most others: the original among its copies. Buckets that still hold several
-    groups are then compared across these: completely up to ``BLOCK`` members, and beyond
-    that within blocks and with central members, until that joins no more groups. The
-    number of comparisons stays in proportion to the items. In a bucket of more members,
-    a link between two that are central in none of their buckets can be missed.
+    groups are then compared across these: completely up to ``SMALL`` members, and beyond
+    that with central members. What is still apart in a large bucket is searched by
+    rare shingles, which finds every link. So all links between items that share a
+    bucket count.
     """
     members = stage(_shared_members(signatures), "members")
     texts = stage(_likely_texts(texts, key_filter(members, "id")), "texts")
@@ -144,16 +215,20 @@ def similar_groups(signatures: DataFrame, texts: DataFrame, shingles: Shingles,
         pairs = pairs.toDF("a", "b")
         return pairs.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("other")).distinct()
 
+    def joined(roots: DataFrame, found: DataFrame) -> DataFrame:
+        return components(roots.select("id", "root").union(found.where("linked").select("id", "other")))
+
     compared = compare(ordered(_closest_centres(members)))
     roots = components(compared.where("linked").select("id", "other"))
-    for attempt in count():
-        pairs = ordered(_partners_in_other_groups(members, roots, blocks=attempt == 0))
-        found = compare(pairs.join(compared, ["id", "other"], "left_anti"))
-        links = found.where("linked").select("id", "other")
-        if links.isEmpty():
-            return roots
-        compared = compared.union(found)
-        roots = components(roots.select("id", "root").union(links))
+    pairs, large = _across_groups(members, roots)
+    found = compare(ordered(pairs).join(compared, ["id", "other"], "left_anti"))
+    roots, compared = joined(roots, found), compared.union(found)
+    apart = texts.join(large, "id").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    apart = stage(apart.select("id", "root", "text"), "apart")
+    if apart.isEmpty():
+        return roots
+    pairs = _remaining_pairs(apart, shingles, threshold)
+    return joined(roots, compare(pairs.join(compared, ["id", "other"], "left_anti")))
 
 
 def components(links: DataFrame) -> DataFrame:

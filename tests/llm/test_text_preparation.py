@@ -137,6 +137,17 @@ def test_repeated_lines_keep_their_first_place(spark):
     assert got == {1: (texts[1], 0), 2: (f"Heading\n{other}", 1), 3: ("", 2), 4: (texts[4], 0)}
 
 
+def repeated_by_all_pairs(lines: list[str]) -> set[int]:
+    sets = [{x[i : i + 10] for i in range(len(x) - 9)} for x in lines]
+    group = list(range(len(lines)))
+    for i in range(len(lines)):
+        for j in range(i):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    return {i for i, g in enumerate(group) if g != i}
+
+
 def test_repeated_lines_equal_a_comparison_of_all_pairs(spark):
     """Made-up lines drift away from an original, so that many are linked only through others."""
     random, lines = np.random.default_rng(4), []
@@ -146,15 +157,20 @@ def test_repeated_lines_equal_a_comparison_of_all_pairs(spark):
             lines.append(" ".join(words))
             words = [*(lines[-1] if random.random() < 0.6 else lines[family * 10]).split()]
             words[random.integers(40)] = f"new{random.integers(1000)}"
-    sets = [{x[i : i + 10] for i in range(len(x) - 9)} for x in lines]
-    group = list(range(len(lines)))
-    for i in range(len(lines)):
-        for j in range(i):
-            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]):
-                low, high = sorted((group[i], group[j]))
-                group = [low if g == high else g for g in group]
     got = {r.doc_id for r in repeated_lines.repeated_lines(table(spark, dict(enumerate(lines)))).collect()}
-    assert got == {i for i, g in enumerate(group) if g != i}
+    assert got == repeated_by_all_pairs(lines)
+
+
+def test_pairs_in_a_large_family_are_found(spark):
+    """Made-up lines share most of their words; most have one partner only that is similar enough."""
+    shared, lines = prose(70, 90), []
+    for pair in range(150):
+        own = prose(1000 + pair, 7)
+        lines += [f"{shared} {own} {prose(5000 + 2 * pair + side, 10)}" for side in (0, 1)]
+    repeated = repeated_by_all_pairs(lines)
+    assert 100 < len(repeated) < 200
+    got = {r.doc_id for r in repeated_lines.repeated_lines(table(spark, dict(enumerate(lines)))).collect()}
+    assert got == repeated
 
 
 def test_benchmark_questions_are_found_with_other_values(spark):
