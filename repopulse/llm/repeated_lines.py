@@ -15,19 +15,21 @@ from repopulse.llm.staging import stage
 
 WIDTH = 10  # characters in a shingle
 THRESHOLD = 0.8
-MIN_CHARS = 60  # shorter lines, such as headings, recur naturally and stay
 BANDS, ROWS = 10, 4  # a pair at the threshold shares a band with probability 0.995
 
 
 def _line_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all character shingles of each line, and each line's bounds in them."""
+    """Hashes of all character shingles of each line, and each line's bounds in them.
+
+    A line shorter than a shingle is one shingle.
+    """
     data, offsets = text_arrays.text_bytes(texts)
     characters = np.flatnonzero((data & 0xC0) != 0x80)
     bounds = np.searchsorted(characters, offsets)
     stops = np.append(characters, len(data))
-    inside = np.arange(len(characters)) + WIDTH <= np.repeat(bounds[1:], np.diff(bounds))
-    at = np.flatnonzero(inside)
-    return text_arrays.hash_stretches(data, characters[at], stops[at + WIDTH]), np.searchsorted(at, bounds)
+    places, ends = np.arange(len(characters)), np.repeat(bounds[1:], np.diff(bounds))
+    at = np.flatnonzero((places + WIDTH <= ends) | (places == np.repeat(bounds[:-1], np.diff(bounds))))
+    return text_arrays.hash_stretches(data, characters[at], stops[np.minimum(at + WIDTH, ends[at])]), np.searchsorted(at, bounds)
 
 
 def one_permutation_minhash(values: np.ndarray, owners: np.ndarray, lines: int, registers: int) -> np.ndarray:
@@ -70,16 +72,16 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """The lines to remove: ``doc_id`` and ``line``, its position in the text from 0.
 
-    Lines are compared trimmed and lower-cased, from 60 characters on. Lines are in
+    Lines are compared trimmed and lower-cased; blank ones are left out. Lines are in
     one group when a chain of equal lines or of lines with a Jaccard similarity of at
-    least 0.8 between their sets of ten-character shingles connects them. The
-    occurrence with the smallest doc_id, then position, stays; all others are
-    listed.
+    least 0.8 between their sets of ten-character shingles connects them; a shorter
+    line is one shingle. The occurrence with the smallest doc_id, then position,
+    stays; all others are listed.
     """
     lines = (
         docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.posexplode(F.transform(F.split(F.lower("text"), "\n"), F.trim)).alias("line", "text"))
-        .where(F.char_length("text") >= MIN_CHARS)
+        .select("doc_id", F.posexplode(F.transform(F.split(F.lower("text"), "\n"), lambda line: F.trim(line))).alias("line", "text"))
+        .where(F.col("text").rlike(r"\S"))
         .withColumn("id", F.xxhash64("text"))
     )
     kind = docs.schema["doc_id"].dataType.simpleString()

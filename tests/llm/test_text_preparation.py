@@ -134,7 +134,14 @@ def test_repeated_lines_keep_their_first_place(spark):
     changed = line.replace(line.split()[30], "changed", 1)
     texts = {1: f"Heading\n{line}\nend", 2: f"Heading\n{changed}\n{other}", 3: f"{other}\n  {line.upper()} ", 4: prose(3, 60)}
     got = {r.doc_id: (r.text, r.lines_removed) for r in repeated_lines.remove_repeated_lines(table(spark, texts)).collect()}
-    assert got == {1: (texts[1], 0), 2: (f"Heading\n{other}", 1), 3: ("", 2), 4: (texts[4], 0)}
+    assert got == {1: (texts[1], 0), 2: (other, 2), 3: ("", 2), 4: (texts[4], 0)}
+
+
+def test_short_lines_are_removed_too(spark):
+    near = "The gate closes at ten in the evening today"
+    texts = {1: f"é\n\n{near}\nab", 2: f"É\n\n{near}.\nabc", 3: " ab \n \nb"}
+    got = {r.doc_id: r.text for r in repeated_lines.remove_repeated_lines(table(spark, texts)).collect()}
+    assert got == {1: texts[1], 2: "\nabc", 3: " \nb"}
 
 
 def repeated_by_all_pairs(lines: list[str]) -> set[int]:
