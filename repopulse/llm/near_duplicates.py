@@ -1,4 +1,4 @@
-"""Groups of near-duplicate documents by ProbMinHash over weighted word shingles."""
+"""Groups of near-duplicate documents by ProbMinHash over word shingles."""
 
 from __future__ import annotations
 
@@ -60,10 +60,10 @@ def _text_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in text_arrays.slices(batch, "text"):
-            elements, counts, bounds = text_arrays.distinct(*_text_shingles(part.column("text")))
+            elements, _, bounds = text_arrays.distinct(*_text_shingles(part.column("text")))
             owners = np.repeat(np.arange(part.num_rows), np.diff(bounds))
-            # A shingle repeated many times, as in a run of one word, must not outweigh all others.
-            signature = weighted_minhash(elements, 1 + np.log(counts), owners, part.num_rows, BANDS * ROWS)
+            # Links compare sets, so a shingle weighs the same however often a text repeats it.
+            signature = weighted_minhash(elements, np.ones(len(elements)), owners, part.num_rows, BANDS * ROWS)
             keys = np.zeros((part.num_rows, BANDS), np.uint64)
             for row in range(ROWS):
                 keys = text_arrays.mix(keys + signature[:, row::ROWS] + np.arange(BANDS, dtype=np.uint64))

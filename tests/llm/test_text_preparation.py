@@ -122,6 +122,15 @@ def test_near_duplicates_are_linked_through_chains_and_copies(spark):
     assert near_duplicates.drop_near_duplicates(table(spark, texts)).count() == 22
 
 
+def test_near_duplicates_are_found_whatever_one_of_them_repeats(spark):
+    texts = {}
+    for i in range(0, 60, 2):
+        text = prose(200 + i, 200)
+        texts |= {i: text, i + 1: f"{text} {' '.join([prose(300 + i, 30)] * 50)}"}
+    classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(table(spark, texts)).collect()}
+    assert classes == {i: i - i % 2 for i in texts}
+
+
 def test_weighted_minhash_estimates_probability_jaccard():
     a, b = np.arange(1, 61, dtype=np.uint64), np.arange(21, 81, dtype=np.uint64)
     owners = np.repeat([0, 1], 60)
