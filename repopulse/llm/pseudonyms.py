@@ -22,6 +22,7 @@ ISO_DATE = r"(?<![\d-])\d{4}-\d{2}-\d{2}(?![\d-])"
 DAY_DATE = r"(?<![\d./])\d{1,2}([./])\d{1,2}\1\d{4}(?![\d/])"
 ADDRESS = r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)"
 PHONE = r"\+\d{1,3}[ -]?(?:\(\d{1,4}\)[ -]?)?\d{2,4}(?:[ -]?\d{2,4}){1,4}\b"
+NATIONAL = r"(?<![\d-])(?:1[ .-])?(?:\([2-9]\d{2}\) ?|[2-9]\d{2}[ .-])[2-9]\d{2}[ .-]\d{4}(?![\d-])"
 SOCIAL = r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])"
 CARD = r"(?<![\d-])\d{4}(?:[ -]?\d{4}){2}[ -]?\d{1,7}(?![\d-])"
 KINDS = {
@@ -31,6 +32,7 @@ KINDS = {
     "day_date": DAY_DATE.replace("([./])", "(?<mark>[./])").replace(r"\1", r"\k<mark>"),
     "address": ADDRESS,
     "phone": PHONE,
+    "national": NATIONAL,
     "social": SOCIAL,
     "card": CARD,
 }
@@ -123,6 +125,22 @@ def _date(key: str, value: Column, pattern: str) -> Column:
     return F.when(valid, F.date_format(F.date_add(F.lit(FIRST_DAY).cast("date"), number), pattern))
 
 
+def _national(key: str, digits: Column) -> Column:
+    """Other digits of a national phone number: area and exchange codes stay between 200 and 999."""
+    number = F.right(digits, F.lit(10))
+    area, exchange, line = (F.substring(number, *place).cast("bigint") for place in ((1, 3), (4, 3), (7, 4)))
+    moved = _permute(key, "national", (area - 200) * 800 + exchange - 200, line, F.lit(640_000), F.lit(10_000))
+    new = F.transform(
+        F.array(moved),
+        lambda p: F.concat(
+            (F.floor(p["l"] / 800) + 200).cast("string"),
+            (p["l"] % 800 + 200).cast("string"),
+            F.lpad(p["r"].cast("string"), 4, "0"),
+        ),
+    )[0]
+    return F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), new)
+
+
 def pseudonym(key: str, value: Column) -> Column:
     """The pseudonym of one match of ``ANY``; the value itself when it is not valid."""
 
@@ -157,6 +175,7 @@ def pseudonym(key: str, value: Column) -> Column:
         .when(kind("day_date"), _date(key, value, "d.M.yyyy"))
         .when(kind("address") & ~F.exists(octets, lambda o: o > 255), address)
         .when(kind("phone"), F.concat(country, _with_format(rest, permute_digits(key, "phone", _digits(rest)))))
+        .when(kind("national"), _with_format(value, _national(key, digits)))
         .when(kind("social") & ~value.rlike("^(?:000|666|9)|-00-|-0000$"), _with_format(value, permute_digits(key, "social", digits)))
         .when(kind("card") & (_luhn(digits, False) % 10 == 0), _with_format(value, card))
     )
@@ -166,8 +185,8 @@ def pseudonym(key: str, value: Column) -> Column:
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """All documents with personal data in ``text`` replaced, and ``replaced``, how many values were.
 
-    Replaced are e-mail addresses, phone numbers with a country code, payment card
-    numbers with a valid check digit, social security numbers, IPv4 addresses, dates
+    Replaced are e-mail addresses, phone numbers with a country code or in the
+    North American national form, payment card numbers with a valid check digit, social security numbers, IPv4 addresses, dates
     from 1900 to 2099 in year-month-day order or with the year last, and hexadecimal
     access tokens of 32 digits or more. Invalid look-alikes stay. Whoever has ``key``
     can link a known value to its pseudonym, so keep it secret. Null and empty texts

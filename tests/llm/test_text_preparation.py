@@ -233,6 +233,16 @@ def test_pseudonyms_keep_formats_and_links(spark):
     assert not any(value in got[0] for value in ("555-0187", "jo.doe", "2021-03-04", "10.20.30.40", "1111 1111"))
 
 
+def test_phone_numbers_in_national_form_are_replaced(spark):
+    # Made-up phone numbers.
+    text = "Call (212) 555-0187, 212-555-0187, 1-212-555-0187 or 212.555.0187 now."
+    invalid = "Parts 112-555-0187, 212-155-0187 and 212-555-01879 stay."
+    got = {r.doc_id: r.text for r in pseudonyms.pseudonymize(table(spark, {1: text, 2: invalid}), "k").collect()}
+    code = r"[2-9]\d\d"
+    assert re.fullmatch(rf"Call \({code}\) {code}-\d{{4}}, {code}-{code}-\d{{4}}, 1-{code}-{code}-\d{{4}} or {code}\.{code}\.\d{{4}} now\.", got[1])
+    assert "0187" not in got[1] and len(set(re.findall(r"\d{4}", got[1]))) == 1 and got[2] == invalid
+
+
 def test_pseudonyms_of_different_numbers_differ(spark):
     df = spark.range(1000).selectExpr("lpad(cast(id as string), 3, '0') v")
     out = [r[0] for r in df.select(pseudonyms.permute_digits("k", "test", df["v"])).collect()]
