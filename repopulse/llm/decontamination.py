@@ -1,9 +1,9 @@
 """Find benchmark questions in documents, also with other numbers, names and units.
 
 Texts become templates: numbers, names and units turn into typed placeholders
-(slots). Windows of eight template tokens are matched by hash, and along each
-alignment of a question with a document the slots must agree: the same value in the
-question always stands for the same value in the document.
+(slots). Windows of eight template tokens, or a shorter question as a whole, are
+matched by hash, and along each alignment of a question with a document the slots must
+agree: the same value in the question always stands for the same value in the document.
 """
 
 from __future__ import annotations
@@ -20,7 +20,8 @@ from repopulse.llm.key_filter import key_filter, may_contain
 from repopulse.llm.staging import stage
 
 WINDOW = 8  # tokens
-MIN_WORDS = 4  # ordinary words a window must have beside its slots
+MIN_WORDS = 4  # ordinary words a window must have for its slots to take other values
+KINDS = [(width, exact) for width in range(WINDOW, 0, -1) for exact in (False, True)]  # of windows
 COVERAGE = 0.25  # share of a question's windows that must match
 CONSISTENT = 0.5  # share of a question's slot values that must stand for one value each
 
@@ -56,8 +57,9 @@ def _hash_words(words: list[str]) -> np.ndarray:
 def template_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Template code and slot value (0 for ordinary words) of each token, and the texts' bounds.
 
-    A number starts with a digit, a unit is a unit word right after a number, and a
-    name is a word in title case that does not open a sentence.
+    A number starts with a digit and goes on over single points and commas between
+    digits, a unit is a unit word right after a number, and a name is a run of words in
+    title case that do not open a sentence.
     """
     starts, stops, bounds = text_arrays.word_spans(data, offsets)
     lower = _lower_case(data)
@@ -73,42 +75,71 @@ def template_tokens(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray,
     title = (first == 1) & (changed[stops] - changed[starts] == 1)
     opens = ~follows | _SENTENCE_END[data[np.roll(stops, 1) % max(len(data), 1)]] | _SENTENCE_END[data[starts - 1]]
     name = title & ~opens & ~number
+    if len(starts):
+        # Parts of one number or name become one token.
+        before = np.roll(stops, 1)
+        mark = data[before % len(data)]
+        near = follows & (starts == before + 1)
+        part = near & number & np.roll(number, 1) & ((mark == ord(".")) | (mark == ord(",")))
+        part |= near & name & np.roll(name, 1) & (mark == ord(" "))
+        first = np.flatnonzero(~part)
+        stops = stops[np.append(first[1:], len(starts)) - 1]
+        values = text_arrays.hash_stretches(lower, starts[first], stops)
+        codes, number, name, unit = values.copy(), number[first], name[first], unit[first]
+        bounds = np.searchsorted(first, bounds)
     codes[number], codes[name], codes[unit] = NUMBER, NAME, UNIT
     return codes, np.where(number | name | unit, values | np.uint64(1), np.uint64(0)), bounds
 
 
-def _windows(part: pa.RecordBatch, bits: np.ndarray | None) -> tuple[np.ndarray, ...]:
-    """Row, position, hash and slots of the windows of a batch that the filter lets pass."""
+def _windows(part: pa.RecordBatch, kinds: list[tuple[int, bool]], bits: np.ndarray | None) -> Iterator[tuple]:
+    """Width, exactness, and row, position, hash and slots of the windows of each kind in a batch.
+
+    Without a filter the texts are questions: each has windows of one width, and exact
+    ones only if it has no others.
+    """
     data, offsets = text_arrays.text_bytes(part.column("text"))
     codes, slots, bounds = template_tokens(data, offsets)
-    hashes = text_arrays.combine(codes, WINDOW)
     words = np.concatenate([[0], np.cumsum(slots == 0)])
-    owners = np.repeat(np.arange(part.num_rows), np.diff(bounds))
-    at = np.arange(len(hashes))
-    passing = (owners[at] == owners[at + WINDOW - 1]) & (words[at + WINDOW] - words[at] >= MIN_WORDS)
-    if bits is not None:
-        passing &= may_contain(bits, hashes)
-    at = at[passing]
-    return owners[at], at - bounds[owners[at]], hashes[at], slots[at[:, None] + np.arange(WINDOW)]
-
-
-def template_windows(texts: DataFrame, key: str, bits: np.ndarray | None = None) -> DataFrame:
-    """One row per window of every whole text: ``key``, ``position``, ``window`` and ``slots``."""
+    lengths = np.diff(bounds)
+    owners = np.repeat(np.arange(part.num_rows), lengths)
+    served = np.zeros(part.num_rows, bool)
+    for width, exact in kinds:
+        hashes = text_arrays.combine(np.where(slots > 0, slots, codes) if exact else codes, width)
+        hashes = text_arrays.mix(hashes + np.uint64(2 * width + exact))
+        at = np.arange(len(hashes))
+        few = words[at + width] - words[at] < MIN_WORDS
+        passing = (owners[at] == owners[at + width - 1]) & (few == exact)
+        if bits is None:
+            passing &= (np.minimum(lengths, WINDOW) == width)[owners[at]] & ~served[owners[at]]
+        else:
+            passing &= may_contain(bits, hashes)
+        at = at[passing]
+        served[owners[at]] = True
+        yield width, exact, owners[at], at - bounds[owners[at]], hashes[at], slots[at[:, None] + np.arange(width)]
+
+
+def template_windows(
+    texts: DataFrame, key: str, kinds: list[tuple[int, bool]] = KINDS, bits: np.ndarray | None = None
+) -> DataFrame:
+    """One row per window of every whole text: ``key``, ``position``, ``window``, ``slots`` and ``exact``.
+
+    Exact windows have few ordinary words and match only with the same values.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(bits)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_arrays.slices(batch, "text"):
-                rows, positions, hashes, slots = _windows(part, shared.value)
-                slots = text_arrays.lists(slots.ravel().view(np.int64), np.arange(len(rows) + 1) * WINDOW)
-                columns = [part.column(key).take(pa.array(rows)), pa.array(positions, pa.int64())]
-                columns += [pa.array(hashes.view(np.int64)), slots]
-                yield pa.RecordBatch.from_arrays(columns, [key, "position", "window", "slots"])
+                for width, exact, rows, positions, hashes, slots in _windows(part, kinds, shared.value):
+                    slots = text_arrays.lists(slots.ravel().view(np.int64), np.arange(len(rows) + 1) * width)
+                    columns = [part.column(key).take(pa.array(rows)), pa.array(positions, pa.int64())]
+                    columns += [pa.array(hashes.view(np.int64)), slots, pa.array(np.full(len(rows), exact))]
+                    yield pa.RecordBatch.from_arrays(columns, [key, "position", "window", "slots", "exact"])
 
     return (
         texts.where(F.col("text").isNotNull() & F.col(key).isNotNull())
         .select(F.col(key).cast("bigint"), "text")
-        .mapInArrow(cut, f"{key} bigint, position bigint, window bigint, slots array<bigint>")
+        .mapInArrow(cut, f"{key} bigint, position bigint, window bigint, slots array<bigint>, exact boolean")
     )
 
 
@@ -119,14 +150,16 @@ def contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``text``; other columns, null texts and null ids are ignored. Returns doc_id,
     item_id, ``coverage`` (the share of the question's windows found in one
     alignment) and ``verbatim`` (whether all slot values are the question's own).
-    Questions with fewer than eight words have no window and are never found.
+    A question of fewer than eight tokens is one window. Questions with hardly any
+    ordinary words are found only with their own values.
 
     Only the windows that may be in the benchmark leave the first pass over the
     documents; the join with the benchmark's windows decides.
     """
     questions = stage(template_windows(benchmark, "item_id").distinct(), "questions")
     lengths = questions.groupBy("item_id").agg(F.countDistinct("position").alias("windows"))
-    found = template_windows(docs, "doc_id", key_filter(questions, "window"))
+    kinds = [tuple(r) for r in questions.select(F.size("slots"), "exact").distinct().collect()]
+    found = template_windows(docs, "doc_id", kinds, key_filter(questions, "window"))
     found = stage(found, "found").join(
         questions.select("item_id", F.col("position").alias("start"), "window", F.col("slots").alias("asked")), "window"
     )

@@ -200,6 +200,16 @@ def test_benchmark_questions_are_found_with_other_values(spark):
     assert found[1] == (7, True) and found[2] == (7, False) and 3 not in found
 
 
+def test_short_questions_and_values_of_several_parts_are_found(spark):
+    # Made-up questions.
+    price = "A pen costs 2 dollars and a book costs 15 dollars. How much do both cost for Alice?"
+    items = spark.createDataFrame([(1, "What is the capital of France?"), (2, price), (3, "Who was Ada Lovelace?")], "item_id bigint, text string")
+    changed = price.replace("2", "2.50").replace("15", "1,200.75").replace("Alice", "Bruno Maria Stone")
+    texts = {1: f"{prose(1, 50)}. What is the capital of France? Paris.", 2: f"{prose(2, 50)}. {changed}", 3: "Who was Ada Lovelace?", 4: "Who was Alan Turing?"}
+    found = {(r.doc_id, r.item_id): r.coverage for r in decontamination.contaminated(table(spark, texts), items).collect()}
+    assert found == {(1, 1): 1, (2, 2): 1, (3, 3): 1}
+
+
 def test_mixture_meets_targets_and_repeats_exactly(spark):
     rows = [(i, prose(i, 300), ["a", "b", "c", None][i % 4 if i % 3 else 0]) for i in range(200)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
