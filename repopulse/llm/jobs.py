@@ -8,15 +8,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.llm import (
+    alignment,
     decontamination,
     mixture,
     near_duplicates,
+    packing,
     pseudonyms,
     quality,
     repeated_lines,
     token_counts,
     top_k,
     warc,
+    whitening,
 )
 from repopulse.llm.staging import stage
 from repopulse.session import new_run_dir
@@ -118,3 +121,64 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, root: str) -> DataFrame:
     """All documents with lines that repeat in the collection reduced to one occurrence."""
     return repeated_lines.remove_repeated_lines(_table(spark, root, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 32 leading components of every embedding, in steps of 1/64, scaled to variance 1.
+
+    ``deviation`` is exact; Spark reports an overflow if it leaves the range of a long.
+    """
+    steps = F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("bigint") + 1_000_000)
+    guarded = F.when(whitening.usable("embedding"), steps)  # a filter alone may run after the conversion
+    vectors = _table(spark, root, "embeddings").select("vec_id", guarded.alias("vector")).where("vector IS NOT NULL")
+    model = whitening.fit(vectors)
+    projected = whitening.project(vectors, model, "vec_id")
+    error = whitening.identity_error(projected)
+    n = F.lit(model.count).cast("bigint")
+    sums = F.array(*[F.lit(s).cast("bigint") for s in model.sums]).cast("array<bigint>")
+    gaps = F.zip_with("vector", sums, lambda x, s: n * x - s)
+    deviation = F.aggregate(gaps, F.lit(0).cast("bigint"), lambda total, gap: total + gap * gap)
+    shares = F.array(*[F.lit(float(e / model.trace)) for e in model.eigenvalues]).cast("array<double>")
+    rows = projected.select("vec_id", deviation.alias("deviation"), "whitened")
+    numbered = rows.select("vec_id", "deviation", F.posexplode("whitened").alias("position", "whitened"))
+    return numbered.select(
+        "vec_id",
+        (F.col("position") + 1).alias("component"),
+        n.alias("n"),
+        "deviation",
+        "whitened",
+        F.get(shares, F.col("position")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def _tokenizer(name: str) -> str:
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def pack_documents(spark: SparkSession, root: str, tokenizer_path: str | None = None) -> DataFrame:
+    """All documents in sequences of 2048 tokens; the tokenizer defaults to the one in ``$TOKENIZER_DIR``."""
+    tokenizer_path = tokenizer_path or _tokenizer("word_bpe_49k.json")
+    pieces = packing.pack_documents(_table(spark, root, "documents"), tokenizer_path, end_id=1)
+    length = F.octet_length("tokens") / 4
+    return pieces.select(
+        "doc_id", "start", length.cast("bigint").alias("length"), F.crc32("tokens").alias("ids_crc32"),
+        "doc_tokens", "sequence_id", "offset",
+    )
+
+
+def align_document_tokens(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """How two tokenizers' tokens line up in every document, and how usual their links are.
+
+    The tokenizers lie in ``folder``, which defaults to ``$TOKENIZER_DIR``.
+    """
+    folder = folder or os.environ["TOKENIZER_DIR"]
+    aligned = alignment.align_tokens(
+        _table(spark, root, "documents"), f"{folder}/byte_bpe_50k.json", f"{folder}/piece_bpe_32k.model"
+    )
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    rows = aligned.withColumn("groups_sha256", digest).drop("groups").withColumn("row", F.monotonically_increasing_id())
+    rows = stage(rows, "aligned")
+    scores = ["n_links", "n_best", "count_sum"]
+    scored = rows.drop("links").join(alignment.link_counts(rows), "row", "left").fillna(0, scores)
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", *scores, "groups_sha256")
