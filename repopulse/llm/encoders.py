@@ -20,6 +20,8 @@ import tokenizers
 REMEMBERED = 1_000_000  # stretches a worker keeps; only speed depends on it
 LONGEST_REMEMBERED = 100  # characters
 LONE_SPACE = re.compile(r" (?<=\S )(?=\S)")
+SEPARATORS = re.compile("[\x1c-\x1f]")  # white space to str.split, but not to tokenizers
+WORD_AND_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-^`{-~]+)")
 PROBE = "A lone space: it's 12  34, <b>\n no\t more é ü. \n\n End "
 
 
@@ -56,11 +58,15 @@ def _is_word(stretch: str) -> bool:
 class _Stretches(dict):
     """The ids of each stretch as they are behind a lone space."""
 
-    def __init__(self, encode: Callable[[str], list[int]], encode_word: Callable[[str], list[int]] | None):
-        self.encode, self.encode_word, self.lead = encode, encode_word, len(encode("a"))
+    def __init__(self, encode: Callable, encode_word: Callable | None, drops_spaces: bool):
+        self.encode, self.encode_word, self.drops_spaces = encode, encode_word, drops_spaces
+        self.lead = len(encode("a"))
 
     def __missing__(self, stretch: str) -> bytes:
-        if self.encode_word and _is_word(stretch):
+        marked = WORD_AND_MARKS.fullmatch(stretch) if self.drops_spaces else None
+        if marked:
+            ids = self[marked[1]] + self[marked[2]]
+        elif self.encode_word and _is_word(stretch):
             ids = pack(self.encode_word(stretch))
         else:
             ids = pack(self.encode("a " + stretch)[self.lead :])
@@ -75,19 +81,31 @@ class TextEncoder:
     """Gives each text the ids that ``encode``, a function of one string, gives it.
 
     ``encode_word`` may be a faster way for words of Latin-1 letters behind a space.
+    ``drops_spaces``: no token holds white space, so texts may be cut at any, and
+    punctuation behind a word is as it is behind a space.
     """
 
-    def __init__(self, encode: Callable[[str], list[int]], encode_word: Callable[[str], list[int]] | None = None):
-        self.encode, self.stretches = encode, _Stretches(encode, encode_word)
+    def __init__(
+        self,
+        encode: Callable[[str], list[int]],
+        encode_word: Callable[[str], list[int]] | None = None,
+        drops_spaces: bool = False,
+    ):
+        self.encode, self.drops_spaces = encode, drops_spaces
+        self.stretches = _Stretches(encode, encode_word, drops_spaces)
         if self(PROBE) != pack(encode(PROBE)):
             raise ValueError("this tokenizer does not treat the words of a text one by one")
 
     def __call__(self, text: str) -> bytes:
+        if self.drops_spaces and not SEPARATORS.search(text):
+            return b"".join(map(self.stretches.__getitem__, text.split()))
         first, *others = LONE_SPACE.split(text)
         return pack(self.encode(first)) + b"".join(map(self.stretches.__getitem__, others))
 
 
-def json_encoder(content: str, word_form: Callable[[str], str], special_as_text: bool = False) -> TextEncoder:
+def json_encoder(
+    content: str, word_form: Callable[[str], str], special_as_text: bool = False, drops_spaces: bool = False
+) -> TextEncoder:
     """An encoder from a tokenizer's JSON, without added special tokens.
 
     ``word_form`` writes a word of Latin-1 letters as the vocabulary holds it behind a space.
@@ -100,6 +118,7 @@ def json_encoder(content: str, word_form: Callable[[str], str], special_as_text:
     return TextEncoder(
         lambda text: tokenizer.encode(text, add_special_tokens=False).ids,
         lambda word: [token.id for token in model.tokenize(word_form(word))],
+        drops_spaces,
     )
 
 

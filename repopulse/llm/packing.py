@@ -71,7 +71,7 @@ def places(tokens: np.ndarray, bounds: np.ndarray) -> np.ndarray:
 
 @lru_cache(maxsize=1)
 def _encoder(content: str) -> Callable[[str], bytes]:
-    return json_encoder(content, lambda word: byte_level(word.lower()))
+    return json_encoder(content, lambda word: byte_level(word.lower()), drops_spaces=True)
 
 
 def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:

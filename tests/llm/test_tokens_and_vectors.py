@@ -47,9 +47,9 @@ def test_encoders_give_the_ids_of_the_libraries():
     byte_level.encode_special_tokens = True
     pieces = sentencepiece.SentencePieceProcessor(model_file=f"{FOLDER}/piece_bpe_32k.model")
     a = encoders.json_encoder(byte_level.to_str(), lambda w: encoders.byte_level(" " + w), special_as_text=True)
-    b = encoders.json_encoder(word.to_str(), lambda w: encoders.byte_level(w.lower()))
+    b = encoders.json_encoder(word.to_str(), lambda w: encoders.byte_level(w.lower()), drops_spaces=True)
     c = encoders.piece_encoder(pieces.serialized_model_proto())
-    parts = [" ", " ", " ", "  ", "\n", "\t", "\x85", "\xa0", "a", "É", "é", "Σς", "<|endoftext|>", "</s>", "'s", "12", "...", "日本", "😀", "ß"]
+    parts = [" ", " ", " ", "  ", "\n", "\t", "\x85", "\xa0", "\x1c", "\u0301", "a", "É", "é", "Σς", "<|endoftext|>", "</s>", "'s", "12", "...", "日本", "😀", "ß"]
     choose = random.Random(1)
     texts = ["".join(choose.choices(parts, k=choose.randrange(25))) for _ in range(3000)]
     for text in texts:
