@@ -21,6 +21,7 @@ from repopulse.operators import (
 from repopulse.plans import sync
 from repopulse.session import configure_session, new_run_dir
 from repopulse.sources import api_pages, flat
+from repopulse.sources.store import Store
 from repopulse.sources.tables import Tables
 
 
@@ -379,16 +380,17 @@ def _stored(t: Tables, names: list[str] | None = None) -> dict[str, DataFrame]:
 def _merged_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Merge the landed pages into one stored table and write it to a new folder.
 
-    The pages are parsed and checked once into a staging table in the same
-    folder; the merge then starts from that table instead of the raw text.
+    Only the feeds that the table needs are parsed, once, into a staging table in the
+    same folder; the merge then starts from that table instead of the raw text.
     """
     t = _tables(spark, root)
-    out = new_run_dir(spark, name)
-    checked = sync.stage_records(t.api_pages, f"{out}/_staging/records")
-    valid = checked.where(F.size("reasons") == 0)
+    store = Store(spark, new_run_dir(spark, name))
     needed = [name, "pull_requests"] if name == "comments" else [name]
-    sync.merge_pages(_stored(t, needed), valid, [name])[name].write.parquet(f"{out}/{name}.parquet")
-    return spark.read.parquet(f"{out}/{name}.parquet")
+    feeds = [feed for table in needed for feed in sync.TABLE_FEEDS[table]]
+    checked = sync.stage_records(t.api_pages, f"{store.folder}/_staging/records", feeds)
+    valid = checked.where(F.size("reasons") == 0)
+    store.write(name, sync.merge_pages(_stored(t, needed), valid, [name])[name])
+    return store.read(name)
 
 
 def upsert_pull_requests(spark: SparkSession, root: str) -> DataFrame:

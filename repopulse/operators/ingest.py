@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from repopulse.functions import classify
 from repopulse.functions import json as J
 from repopulse.functions.time import parse_api_time
-from repopulse.sources.api_pages import invalid_files, landed_records
+from repopulse.sources.api_pages import landed_records
 
 # Required fields per feed, in the order reasons are reported.
 REQUIRED_FIELDS = {
@@ -35,10 +35,16 @@ def _time(rec: Column, path: str) -> Column:
     return parse_api_time(J.text(rec, path))
 
 
+def _parent_number(rec: Column) -> Column:
+    return F.substring_index(J.text(rec, "$.issue_url"), "/", -1).try_cast("bigint")
+
+
 def _field_ok(rec: Column, field: str) -> Column:
     path = "$." + field
     if field in _INTEGER_FIELDS:
         return J.is_integer(rec, path)
+    if field == "issue_url":  # its last part is the number of the comment's parent
+        return F.coalesce(J.is_string(rec, path) & _parent_number(rec).isNotNull(), F.lit(False))
     if field in _TIME_FIELDS:
         return F.coalesce(_time(rec, path).isNotNull(), F.lit(False))
     return J.is_string(rec, path)
@@ -57,23 +63,21 @@ def is_pr_in_issue_feed(rec: Column, feed: Column) -> Column:
     return (feed == F.lit("issues")) & J.has_key(rec, "$.pull_request")
 
 
-def checked_records(pages: DataFrame, unique: bool = True) -> DataFrame:
-    """Landed records of the known feeds with ``reasons`` (empty when valid).
+def checked_records(pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
+    """Landed records of the known feeds with ``reasons`` (empty when valid), once per copy of their file.
 
-    Issue-feed records that are pull requests are left out here: they are
-    neither issues nor rejects. ``unique`` False keeps one record per copy of a
-    file that landed several times (see :func:`landed_records`).
+    Issue-feed records that are pull requests are left out here: they are neither
+    issues nor rejects. A file that is not valid JSON is one record without a
+    position, rejected for the reason ``page``.
     """
-    recs = landed_records(pages, unique).where(F.col("feed").isin(list(REQUIRED_FIELDS)))
-    recs = recs.where(~is_pr_in_issue_feed(F.col("rec"), F.col("feed")))
-    return recs.withColumn("reasons", _reasons(F.col("rec"), F.col("feed")))
+    recs = landed_records(pages, feeds)
+    known = F.col("feed").isin(list(REQUIRED_FIELDS)) & ~is_pr_in_issue_feed(F.col("rec"), F.col("feed"))
+    reasons = F.when(F.col("invalid"), F.array(F.lit("page"))).otherwise(_reasons(F.col("rec"), F.col("feed")))
+    return recs.where(F.col("invalid") | known).withColumn("reasons", reasons).drop("invalid")
 
 
-def valid_records(pages: DataFrame, feeds: list[str] | None = None, unique: bool = True) -> DataFrame:
-    recs = checked_records(pages, unique)
-    if feeds is not None:
-        recs = recs.where(F.col("feed").isin(feeds))
-    return recs.where(F.size("reasons") == 0)
+def valid_records(pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
+    return checked_records(pages, feeds).where(F.size("reasons") == 0)
 
 
 def _one_per_occurrence(pages: DataFrame, feeds: list[str], versions, columns: list[str]) -> DataFrame:
@@ -83,31 +87,31 @@ def _one_per_occurrence(pages: DataFrame, feeds: list[str], versions, columns: l
     and the (identical) rows are combined afterwards, so only the flat rows are
     shuffled, never the raw file content.
     """
-    recs = valid_records(pages, feeds, unique=False)
-    return versions(recs, records=True).select(*columns).dropDuplicates(["path", "position"])
+    return versions(valid_records(pages, feeds)).select(*columns).dropDuplicates(["path", "position"])
+
+
+def rejected_records(checked: DataFrame) -> DataFrame:
+    """The rejects among checked records, each occurrence once, the record as JSON text."""
+    return checked.where(F.size("reasons") > 0).select(
+        "path", "position", "repo", "feed", "landed_at", "reasons", F.to_json("rec").alias("record"),
+    ).dropDuplicates(["path", "position"])
 
 
 def validate_records(pages: DataFrame) -> DataFrame:
-    """``path, position, feed, reasons`` of every rejected record occurrence.
+    """``path, position, feed, reasons, repo`` of every rejected record occurrence.
 
     A file that is not valid JSON gives one row with a null position and the
     reason ``page``.
     """
-    bad = checked_records(pages, unique=False).where(F.size("reasons") > 0).select(
-        "path", "position", "feed", "reasons", "repo").dropDuplicates(["path", "position"])
-    pages_bad = invalid_files(pages).select(
-        "path", F.lit(None).cast("int").alias("position"), "feed",
-        F.array(F.lit("page")).alias("reasons"), "repo")
-    return bad.unionByName(pages_bad)
+    return rejected_records(checked_records(pages)).select("path", "position", "feed", "reasons", "repo")
 
 
 _ORIGIN = ["path", "position", "repo", "feed", "batch", "page", "landed_at"]
 
 
-def pull_request_versions(pages_or_records: DataFrame, records: bool = False) -> DataFrame:
+def pull_request_versions(records: DataFrame) -> DataFrame:
     """Typed PR rows from valid ``pulls`` and ``pull_detail`` records, with origin columns."""
-    recs = pages_or_records if records else valid_records(pages_or_records, ["pulls", "pull_detail"])
-    recs = recs.where(F.col("feed").isin("pulls", "pull_detail"))
+    recs = records.where(F.col("feed").isin("pulls", "pull_detail"))
     r = F.col("rec")
     merged_at = _time(r, "$.merged_at")
     return recs.select(
@@ -148,9 +152,8 @@ def normalize_pull_requests(pages: DataFrame) -> DataFrame:
     return _one_per_occurrence(pages, ["pulls", "pull_detail"], pull_request_versions, NORMALIZED_PR_COLUMNS)
 
 
-def issue_versions(pages_or_records: DataFrame, records: bool = False) -> DataFrame:
-    recs = pages_or_records if records else valid_records(pages_or_records, ["issues"])
-    recs = recs.where(F.col("feed") == "issues")
+def issue_versions(records: DataFrame) -> DataFrame:
+    recs = records.where(F.col("feed") == "issues")
     r = F.col("rec")
     return recs.select(
         *_ORIGIN,
@@ -183,9 +186,8 @@ def normalize_issues(pages: DataFrame) -> DataFrame:
     return _one_per_occurrence(pages, ["issues"], issue_versions, NORMALIZED_ISSUE_COLUMNS)
 
 
-def review_versions(pages_or_records: DataFrame, records: bool = False) -> DataFrame:
-    recs = pages_or_records if records else valid_records(pages_or_records, ["reviews"])
-    recs = recs.where(F.col("feed") == "reviews")
+def review_versions(records: DataFrame) -> DataFrame:
+    recs = records.where(F.col("feed") == "reviews")
     r = F.col("rec")
     return recs.select(
         *_ORIGIN,
@@ -206,15 +208,13 @@ def normalize_reviews(pages: DataFrame) -> DataFrame:
         "body", "commit_sha"])
 
 
-def comment_versions(pages_or_records: DataFrame, records: bool = False) -> DataFrame:
-    recs = pages_or_records if records else valid_records(pages_or_records, ["comments"])
-    recs = recs.where(F.col("feed") == "comments")
+def comment_versions(records: DataFrame) -> DataFrame:
+    recs = records.where(F.col("feed") == "comments")
     r = F.col("rec")
-    url = J.text(r, "$.issue_url")
     return recs.select(
         *_ORIGIN,
         J.integer(r, "$.id").alias("id"),
-        F.substring_index(url, "/", -1).try_cast("bigint").alias("parent_number"),
+        _parent_number(r).alias("parent_number"),
         J.text(r, "$.user.login").alias("user_login"),
         J.text(r, "$.body").alias("body"),
         _time(r, "$.created_at").alias("created_at"),
@@ -229,9 +229,8 @@ def normalize_comments(pages: DataFrame) -> DataFrame:
         "updated_at"])
 
 
-def release_versions(pages_or_records: DataFrame, records: bool = False) -> DataFrame:
-    recs = pages_or_records if records else valid_records(pages_or_records, ["releases"])
-    recs = recs.where(F.col("feed") == "releases")
+def release_versions(records: DataFrame) -> DataFrame:
+    recs = records.where(F.col("feed") == "releases")
     r = F.col("rec")
     name, body = J.text(r, "$.name"), J.text(r, "$.body")
     return recs.select(
@@ -264,10 +263,10 @@ def drop_prs_from_issue_feed(pages: DataFrame) -> DataFrame:
     A record with a ``pull_request`` key is dropped whatever the value,
     explicit null included; records that are not JSON objects are dropped.
     """
-    recs = landed_records(pages).where(F.col("feed") == "issues")
     r = F.col("rec")
     keep = J.is_object(r) & ~J.has_key(r, "$.pull_request")
-    return recs.where(keep).select("path", "position", "repo", J.integer(r, "$.id").alias("id"))
+    issues = landed_records(pages, ["issues"]).where(keep)
+    return issues.select("path", "position", "repo", J.integer(r, "$.id").alias("id")).dropDuplicates(["path", "position"])
 
 
 def filter_feed_by_state(pages: DataFrame, feed: str | None = None, state: str = "all") -> DataFrame:
@@ -277,11 +276,11 @@ def filter_feed_by_state(pages: DataFrame, feed: str | None = None, state: str =
     keeps merged PRs. ``feed`` is 'pulls' or 'issues' (None: both).
     """
     feeds = [feed] if feed else ["pulls", "issues"]
-    recs = landed_records(pages).where(F.col("feed").isin(feeds))
+    recs = landed_records(pages, feeds).where(F.col("position").isNotNull())
     r, f = F.col("rec"), F.col("feed")
     real = (f != F.lit("issues")) | (J.is_object(r) & ~J.has_key(r, "$.pull_request"))
     out = recs.where(real).select("path", "position", "repo", J.integer(r, "$.id").alias("id"),
-                                  J.text(r, "$.state").alias("raw_state"))
+                                  J.text(r, "$.state").alias("raw_state")).dropDuplicates(["path", "position"])
     if state != "all":
         out = out.where(F.col("raw_state") == F.lit(state))
     return out

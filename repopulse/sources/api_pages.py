@@ -3,11 +3,18 @@
 A landed file sits at ``<feed>/repo=<owner%2Fname>/batch=<n>/[pr_number=<n>/]<page>.json``
 and holds a JSON array of records or a single object. Each file is parsed once
 into a VARIANT; array elements become rows with their position, so a bad record
-never spoils the rest of its page. Files that are not valid JSON are kept apart.
+never spoils the rest of its page. A file that is not valid JSON becomes one row
+without a position.
+
+A file may have landed several times. Its copies are identical; they are combined
+after parsing, by path and position, so raw files are never shuffled.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,19 +31,19 @@ def _nullable_int(text: Column, kind: str) -> Column:
     return F.when(text != F.lit(""), text.try_cast(kind))
 
 
-def unique_files(pages: DataFrame) -> DataFrame:
-    """A file landed several times counts once (copies are identical)."""
-    return pages.dropDuplicates(["path"])
+def of_feeds(pages: DataFrame, feeds: list[str] | None) -> DataFrame:
+    """The files of some feeds; the condition on the path is pushed down to the scan."""
+    if feeds is None:
+        return pages
+    return pages.where(reduce(or_, [F.col("path").startswith(f"{feed}/") for feed in feeds]))
 
 
-def parsed_files(pages: DataFrame, unique: bool = True) -> DataFrame:
-    """One row per file with its path fields and its parsed content.
+def landed_records(pages: DataFrame, feeds: list[str] | None = None) -> DataFrame:
+    """One row per record occurrence and copy of its file, the record kept as a VARIANT in ``rec``.
 
-    ``unique`` first reduces a file that landed several times to one copy; that
-    moves every file's content through a shuffle, so steps that can combine
-    copies later (after parsing, on much smaller rows) pass False.
+    A file that is not valid JSON gives one row with ``invalid`` true and no position.
     """
-    return (unique_files(pages) if unique else pages).select(
+    files = of_feeds(pages, feeds).select(
         "path",
         _nullable_int(_path_part(1), "string").alias("feed"),
         F.try_url_decode(_path_part(2)).alias("repo"),
@@ -46,35 +53,24 @@ def parsed_files(pages: DataFrame, unique: bool = True) -> DataFrame:
         "landed_at",
         F.try_parse_json("content").alias("doc"),
     )
-
-
-def landed_records(pages: DataFrame, unique: bool = True) -> DataFrame:
-    """One row per record occurrence, the record kept as a VARIANT in ``rec``.
-
-    With ``unique`` False, the records of a file that landed several times
-    appear once per copy.
-    """
-    files = parsed_files(pages, unique).where(F.col("doc").isNotNull())
     as_array = F.try_variant_get("doc", "$", "array<variant>")
-    records = F.coalesce(as_array, F.array(F.col("doc")))
-    return files.select(
-        "path", "feed", "repo", "batch", "pr_number", "page", "landed_at",
-        F.posexplode(records).alias("position", "rec"),
+    records = F.when(F.col("doc").isNotNull(), F.coalesce(as_array, F.array(F.col("doc"))))
+    # The outer form keeps invalid files; the other one would also parse every file twice to leave out empty lists.
+    split = files.select(
+        "path", "feed", "repo", "batch", "pr_number", "page", "landed_at", F.col("doc").isNull().alias("invalid"),
+        F.posexplode_outer(records).alias("position", "rec"),
     )
+    return split.where(F.col("invalid") | F.col("position").isNotNull())
 
 
 def invalid_files(pages: DataFrame) -> DataFrame:
-    """Files whose content is not valid JSON: path, feed, repo; copies counted once.
-
-    Copies are combined after the filter, so only invalid files are shuffled.
-    """
-    return (parsed_files(pages, unique=False).where(F.col("doc").isNull())
-            .select("path", "feed", "repo", "landed_at").dropDuplicates(["path"]))
+    """Files whose content is not valid JSON: path, feed, repo, landed_at; copies counted once."""
+    return landed_records(pages).where("invalid").select("path", "feed", "repo", "landed_at").dropDuplicates(["path"])
 
 
 def read_api_pages(pages: DataFrame) -> DataFrame:
     """Landed files split into records, each record as JSON text with its origin."""
-    return landed_records(pages).select(
+    return landed_records(pages).where(F.col("position").isNotNull()).select(
         "path", "position", "repo", "feed", "batch", "pr_number", "page", "landed_at",
         F.to_json("rec").alias("record"),
-    )
+    ).dropDuplicates(["path", "position"])

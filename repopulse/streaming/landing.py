@@ -1,219 +1,108 @@
 """Keep the stored tables current from landed API files with Structured Streaming.
 
 Landed files (rows of ``path, landed_at, content``, as in the landing table)
-arrive in a folder as Parquet files, in any order. The stored tables are kept
-as a *version log* (see :mod:`repopulse.operators.merge`): the initial stored
-tables form a base, and each micro-batch appends the compacted versions of its
-own records only, so a micro-batch costs in proportion to what it brings, not to
-the size of the tables. Compaction is associative and versions are ordered by
-their content (updated time, batch, page, position), never by arrival, so the
-tables read from the log equal those of a full sync over the same files
-whatever the arrival order, batch split, replays or restarts.
-:meth:`LandingStream.compact` folds the committed batches into a new base.
-
-Exactly-once effect on top of at-least-once batch delivery:
-
-* progress is checkpointed by Spark in ``checkpoint``;
-* every micro-batch writes its versions to a fresh folder and then appends a
-  commit row ``(batch_id, folder)``; a batch id that already has a commit row
-  is skipped when Spark replays it after a failure;
-* readers only see the base and committed folders, so a batch that died
-  half-way leaves nothing visible;
-* sync-ledger cursor entries are appended only after the batch's commit.
+arrive in a folder as Parquet files, in any order. Every micro-batch writes its
+checked records, rejects included, to one Parquet table with a partition for each
+batch. A batch that Spark delivers again after a failure replaces its own partition,
+so nothing is lost or counted twice. The stored tables are the newest versions among
+the tables that the stream started from and all records so far. Versions are ordered
+by their content, never by arrival, so these tables equal those of a full sync over
+the same files, whatever the order, split, replays or restarts.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from repopulse import schemas
 from repopulse.functions.time import iso_text
-from repopulse.operators import merge as M
-from repopulse.operators.ingest import checked_records
-from repopulse.plans.sync import TABLES, MergeState, initial_state, materialize, quarantine, record_versions
+from repopulse.operators import ledger as L
+from repopulse.operators.ingest import checked_records, rejected_records
+from repopulse.plans.sync import TABLES, merge_pages, with_values
+from repopulse.sources.store import Store
 
 # Time column reported as a table's freshness.
 FRESHNESS_COLUMN = {
     "pull_requests": "updated_at", "issues": "updated_at", "comments": "updated_at",
     "reviews": "submitted_at", "releases": "created_at",
 }
-# Stored table whose newest updated_at becomes the cursor of each cursor feed.
-CURSOR_TABLE = {"pulls": "pull_requests", "issues": "issues", "comments": "comments"}
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return jpath.getFileSystem(spark._jsc.hadoopConfiguration()).exists(jpath)
 
 
 class LandingStream:
-    """A restartable stream from a landing folder into a versioned stored-table log."""
-
-    def __init__(self, spark: SparkSession, landing: str, state_dir: str, stored: dict[str, DataFrame]):
-        self.spark = spark
-        self.landing = landing
-        self.state_dir = state_dir.rstrip("/")
-        self.stored = stored
-
-    # State folders --------------------------------------------------------------
-
-    def _read_json(self, path: str, schema: str) -> DataFrame | None:
-        if not _exists(self.spark, path):
-            return None
-        return self.spark.read.schema(schema).json(path)
-
-    def _base(self) -> tuple[str, int] | None:
-        """The newest base folder and the last batch id it includes."""
-        bases = self._read_json(f"{self.state_dir}/bases", "folder string, upto long")
-        row = None if bases is None else bases.orderBy(F.desc("upto")).first()
-        return None if row is None else (row["folder"], row["upto"])
-
-    def committed(self) -> list[tuple[int, str]]:
-        """``(batch_id, folder)`` of the committed micro-batches not yet in the base."""
-        commits = self._read_json(f"{self.state_dir}/commits", "batch_id long, folder string")
-        base = self._base()
-        if commits is None or base is None:
-            return []
-        rows = commits.where(F.col("batch_id") > F.lit(base[1])).dropDuplicates(["batch_id"]).collect()
-        return sorted((r["batch_id"], r["folder"]) for r in rows)
-
-    def _write_versions(self, logs: dict[str, DataFrame], details: DataFrame, folder: str) -> None:
-        for name in TABLES:
-            logs[name].write.parquet(f"{folder}/log_{name}")
-        details.write.parquet(f"{folder}/details")
-
-    def _ensure_base(self) -> None:
-        """Write the stored tables as the first base once; a pointer row commits it."""
-        if self._base() is not None:
-            return
-        state = initial_state(self.stored)
-        folder = f"{self.state_dir}/base-{uuid.uuid4().hex[:8]}"
-        self._write_versions({n: M.compact(M.SPECS[n], state.logs[n]) for n in TABLES}, state.details, folder)
-        state.bases.write.parquet(f"{folder}/bases")
-        self._write_cursors(folder, -1)
-        self.spark.createDataFrame([(folder, -1)], "folder string, upto long").write.mode("append").json(
-            f"{self.state_dir}/bases")
-
-    def state(self) -> MergeState:
-        """The base plus every committed micro-batch, as one uncompacted version log."""
-        base, _ = self._base()
-        folders = [base] + [f for _, f in self.committed()]
-        logs = {name: self.spark.read.parquet(*[f"{f}/log_{name}" for f in folders]) for name in TABLES}
-        details = self.spark.read.parquet(*[f"{f}/details" for f in folders])
-        return MergeState(logs, details, self.spark.read.parquet(f"{base}/bases"))
+    """A restartable stream from a landing folder into the tables of ``folder``.
 
-    def tables(self) -> dict[str, DataFrame]:
-        """The stored tables as of the newest committed micro-batch."""
-        return materialize(self.state())
+    ``stored`` are the activity tables to start from and ``ledger`` the sync ledger,
+    which is copied when the stream first starts.
+    """
 
-    def compact(self) -> str:
-        """Fold the committed micro-batches into a new base; returns its folder.
+    def __init__(self, spark: SparkSession, landing: str, folder: str, stored: dict[str, DataFrame], ledger: DataFrame):
+        self.spark, self.landing, self.stored, self.start_entries = spark, landing, stored, ledger
+        self.store = Store(spark, folder)
+        self.records_path = f"{self.store.folder}/records"
+        none = spark.createDataFrame([], schemas.API_PAGES)
+        self.no_records = with_values(checked_records(none)).withColumn("batch_id", F.lit(0).cast("bigint"))
 
-        Readers switch to the new base when its pointer row is written; until
-        then they keep reading the old base and the batch folders, which stay.
-        """
-        batches = self.committed()
-        if not batches:
-            return self._base()[0]
-        state = self.state()
-        folder = f"{self.state_dir}/base-{uuid.uuid4().hex[:8]}"
-        self._write_versions({n: M.compact(M.SPECS[n], state.logs[n]) for n in TABLES},
-                             M.compact_details(state.details), folder)
-        state.bases.write.parquet(f"{folder}/bases")
-        self._write_cursors(folder, batches[-1][0])
-        self.spark.createDataFrame([(folder, batches[-1][0])], "folder string, upto long").write.mode(
-            "append").json(f"{self.state_dir}/bases")
-        return folder
-
-    # Micro-batches --------------------------------------------------------------
+    def records(self) -> DataFrame:
+        """The checked records of all micro-batches, once per copy of their file."""
+        return self.spark.read.schema(self.no_records.schema).parquet(self.records_path)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        commits = self._read_json(f"{self.state_dir}/commits", "batch_id long, folder string")
-        if commits is not None and commits.where(F.col("batch_id") == batch_id).limit(1).count() > 0:
-            return
-        checked = checked_records(batch)
-        tag = f"{batch_id}-{uuid.uuid4().hex[:8]}"
-        valid = checked.where(F.size("reasons") == 0)
-        versions, details = record_versions(valid)
-        folder = f"{self.state_dir}/batch-{tag}"
-        quarantine(checked, batch).write.parquet(f"{folder}/quarantine")
-        self._write_versions({n: M.compact(M.SPECS[n], versions[n]) for n in TABLES},
-                             M.compact_details(details), folder)
-        self._write_cursors(folder, batch_id)
-        # This row commits the tables, the quarantine and the cursors of the batch at once.
-        self.spark.createDataFrame([(batch_id, folder)], "batch_id long, folder string").write.mode(
-            "append").json(f"{self.state_dir}/commits")
-
-    def _write_cursors(self, folder: str, batch_id: int) -> None:
-        """Cursors never go back: a batch of older records keeps the greatest time committed before."""
-        entries = self._cursor_entries(folder, batch_id)
-        if self._base() is not None:
-            earlier = self.ledger_entries().groupBy("repo", "key").agg(F.max("value").alias("_before"))
-            entries = entries.join(earlier, ["repo", "key"], "left").withColumn(
-                "value", F.greatest("value", "_before")).drop("_before")
-        entries.write.parquet(f"{folder}/ledger")
-
-    def quarantined(self) -> DataFrame | None:
-        """The rejected records of all committed micro-batches; None before the first."""
-        folders = self._committed_folders()
-        return self.spark.read.parquet(*[f"{f}/quarantine" for f in folders]) if folders else None
-
-    def _committed_folders(self) -> list[str]:
-        commits = self._read_json(f"{self.state_dir}/commits", "batch_id long, folder string")
-        return [] if commits is None else [r["folder"] for r in commits.dropDuplicates(["batch_id"]).collect()]
-
-    def _cursor_entries(self, folder: str, batch_id: int) -> DataFrame:
-        """``<feed>_cursor`` entries: the greatest ``updated_at`` per repo among the folder's versions.
-
-        A version left out by compaction is older than one that stays, so the
-        greatest time over the log equals that over the stored tables; the
-        ledger's latest entry per key is therefore the committed cursor.
+        """Write one micro-batch, then its cursors; a replay replaces both."""
+        checked = with_values(checked_records(batch)).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        checked.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_id").parquet(
+            self.records_path)
+        self.store.append_ledger(self._cursors(batch_id), f"stream-batch-{batch_id}")
+
+    def _cursors(self, batch_id: int) -> DataFrame:
+        """``<feed>_cursor`` entries of a batch: the greatest ``updated_at`` of its valid records.
+
+        A cursor never goes back: a batch of older records repeats the one before.
         """
-        parts = []
-        for feed, table in CURSOR_TABLE.items():
-            log = self.spark.read.parquet(f"{folder}/log_{table}")
-            parts.append(log.where(F.col("updated_at").isNotNull()).groupBy("repo").agg(
-                F.max("updated_at").alias("_at")).select(
-                "repo", F.lit(f"{feed}_cursor").alias("key"), iso_text("_at").alias("value"),
-                F.current_timestamp().alias("updated_at"), F.lit(batch_id).cast("long").alias("batch_id")))
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
-
-    def ledger_entries(self) -> DataFrame:
-        """Cursor entries appended so far: ``repo, key, value, updated_at, batch_id``."""
-        folders = [self._base()[0], *self._committed_folders()]
-        return self.spark.read.parquet(*[f"{f}/ledger" for f in folders])
-
-    def sync_ledger(self, ledger: DataFrame) -> DataFrame:
-        """The stored sync ledger with the stream's cursor entries appended.
-
-        New entry ids follow the largest stored id; they are unique, not consecutive.
-        The latest entry of each ``<feed>_cursor`` key is the stream's committed cursor.
+        valid = self.records().where((F.col("batch_id") == batch_id) & (F.size("reasons") == 0))
+        newest = valid.where(F.col("feed").isin(list(L.CURSOR_FEEDS))).groupBy("repo", "feed").agg(
+            F.max("updated_value").alias("newest"), F.max("landed_at").alias("updated_at"))
+        before = L.own_cursors(self.store.ledger(), list(L.CURSOR_FEEDS))
+        latest = self.store.ledger().groupBy("repo").agg(F.max("updated_at").alias("latest"))
+        return newest.join(before, ["repo", "feed"], "left").join(latest, "repo", "left").select(
+            "repo", F.concat("feed", F.lit("_cursor")).alias("key"),
+            iso_text(F.greatest("newest", "cursor")).alias("value"),
+            F.greatest("updated_at", "latest").alias("updated_at"))
+
+    def tables(self) -> dict[str, DataFrame]:
+        """The stored tables as of the newest micro-batch."""
+        return merge_pages(self.stored, self.records().where(F.size("reasons") == 0))
+
+    def write_tables(self) -> None:
+        """Write the current tables to the stream's folder."""
+        for name, rows in self.tables().items():
+            self.store.write(name, rows)
+
+    def quarantined(self) -> DataFrame:
+        """The rejected records so far with their reasons, each occurrence once however often its file landed."""
+        return rejected_records(self.records())
+
+    def start(self, checkpoint: str, max_bytes_per_trigger: int | None = None) -> StreamingQuery:
+        """Consume every file available now, then stop; call again to resume.
+
+        ``max_bytes_per_trigger`` bounds a micro-batch by the size of its files.
         """
-        top = ledger.agg(F.max("entry_id")).first()[0] or 0
-        entries = self.ledger_entries().select(
-            (F.lit(top + 1) + F.monotonically_increasing_id()).alias("entry_id"), "repo", "key", "value",
-            "updated_at")
-        return ledger.select("entry_id", "repo", "key", "value", "updated_at").unionByName(entries)
-
-    def start(self, checkpoint: str, max_files_per_trigger: int | None = None) -> StreamingQuery:
-        """Consume every file available now, then stop; call again to resume."""
-        self._ensure_base()
+        self.no_records.write.mode("append").partitionBy("batch_id").parquet(self.records_path)
+        if not self._has_ledger():
+            self.store.start_ledger(self.start_entries)
         reader = self.spark.readStream.schema(schemas.API_PAGES)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(self.landing)
-        return (stream.writeStream.foreachBatch(self.process)
+        if max_bytes_per_trigger:
+            reader = reader.option("maxBytesPerTrigger", max_bytes_per_trigger)
+        return (reader.parquet(self.landing).writeStream.foreachBatch(self.process)
                 .option("checkpointLocation", checkpoint)
                 .trigger(availableNow=True)
                 .start())
 
+    def _has_ledger(self) -> bool:
+        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.store.path("sync_ledger"))
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()).exists(path)
+
 
 def table_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """``repo, table_name, row_count, max_updated_at`` over the stored tables."""

@@ -130,6 +130,8 @@ def reasons(r: dict) -> list[str]:
             ok = integer(r["rec"], field) is not None
         elif field in ("created_at", "updated_at", "submitted_at"):
             ok = api_time(get(r["rec"], field)) is not None
+        elif field == "issue_url":
+            ok = parent_number(text(r["rec"], field)) is not None
         else:
             ok = text(r["rec"], field) is not None
         if not ok:

@@ -53,6 +53,7 @@ PAGES = {
     ],
     f"comments/repo={ENC}/batch=1/1.json": [
         comment(301, 99), comment(302, 10, user=None), comment(303, 10, body=None), comment(304, 2),
+        comment(306, "latest"),
     ],
     f"comments/repo={ENC}/batch=1/2.json": "[{\"id\": 305, \"issue_url\": ",
     f"reviews/repo={ENC}/batch=1/pr_number=2/1.json": [
@@ -90,7 +91,7 @@ def stored(spark):
 
 def test_rejects_are_listed_and_the_rest_of_the_page_loads(pages):
     got = {(r.feed, r.position): list(r.reasons) for r in ingest.validate_records(pages).collect()}
-    assert got == {("comments", 1): ["user.login"], ("comments", 2): ["body"], ("comments", None): ["page"],
+    assert got == {("comments", 1): ["user.login"], ("comments", 2): ["body"], ("comments", 4): ["issue_url"], ("comments", None): ["page"],
                    ("reviews", 0): ["submitted_at"]}
     loaded = {r.id for r in ingest.normalize_comments(pages).collect()}
     assert loaded == {301, 304}
