@@ -15,8 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from repopulse.operators import (
-    diffstats, distributions, enrich, ingest, integrity, ledger, lookups, metrics, releases, responses,
-    routing, scorecards, trends,
+    charts, diffstats, distributions, enrich, history, ingest, integrity, ledger, lookups, metrics, releases,
+    responses, routing, scorecards, trends, triage,
 )
 from repopulse.plans import sync
 from repopulse.session import configure_session, new_run_dir
@@ -260,6 +260,50 @@ def health_report(spark: SparkSession, root: str, **window) -> DataFrame:
     return scorecards.health_report(t.pull_requests, t.issues, t.comments, t.reviews, t.releases, **window)
 
 
+def report_charts(spark: SparkSession, root: str, as_of="2026-03-03") -> DataFrame:
+    t = _tables(spark, root)
+    return charts.report_charts(t.pull_requests, t.issues, t.releases, as_of)
+
+
+# History and worklists --------------------------------------------------------
+
+def monthly_history(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return history.monthly_history(t.pull_requests, t.issues, t.comments, t.reviews)
+
+
+def contributor_retention(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return history.contributor_retention(t.pull_requests, t.issues, t.comments, t.reviews)
+
+
+def release_changelog(spark: SparkSession, root: str) -> DataFrame:
+    t = _tables(spark, root)
+    return releases.release_changelog(t.pull_requests, t.releases)
+
+
+def issue_triage(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    t = _tables(spark, root)
+    return triage.issue_triage(t.issues, t.comments, t.pull_requests, as_of)
+
+
+def mark_first_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Write pull requests, issues and comments with their first responses marked; returns the marks."""
+    t = _tables(spark, root)
+    store = Store(spark, new_run_dir(spark, "first-responses"))
+    marks = []
+    for name, rows in responses.mark_first_responses(t.pull_requests, t.issues, t.comments, t.reviews).items():
+        store.write(name, rows)
+        at, is_first = F.lit(None).cast("timestamp"), F.lit(None).cast("boolean")
+        if name == "comments":
+            is_first = F.col("is_first_response")
+        else:
+            at = F.col("first_response_at")
+        marks.append(store.read(name).select(F.lit(name).alias("table_name"), "id", "repo", at.alias("first_response_at"),
+                                             is_first.alias("is_first_response")))
+    return marks[0].unionByName(marks[1]).unionByName(marks[2])
+
+
 # Lookups ----------------------------------------------------------------------
 
 def reviews_for_prs(spark: SparkSession, root: str) -> DataFrame:
@@ -425,6 +469,16 @@ def full_sync(spark: SparkSession, root: str) -> DataFrame:
     return sync.full_sync(spark, t.api_pages, _stored(t), t.sync_ledger, new_run_dir(spark, "full-sync"))
 
 
+def refresh_report(spark: SparkSession, root: str, as_of=None) -> DataFrame:
+    """From new files to figures: a full load into a new folder, then the report of its tables."""
+    t = _tables(spark, root)
+    folder = new_run_dir(spark, "refresh")
+    sync.full_sync(spark, t.api_pages, _stored(t), t.sync_ledger, folder)
+    store = Store(spark, folder)
+    tables = [store.read(name) for name in ("pull_requests", "issues", "comments", "reviews", "releases")]
+    return scorecards.health_report(*tables, as_of=as_of)
+
+
 def incremental_sync(spark: SparkSession, root: str) -> DataFrame:
     """Incremental load from the stored cursors; output goes to a new folder."""
     t = _tables(spark, root)

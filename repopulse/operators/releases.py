@@ -14,7 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from repopulse.functions.time import as_utc, keep_since, utc_day, window_start
+from repopulse.functions import classify
+from repopulse.functions.time import as_utc, days_between, keep_since, utc_day, window_start
 from repopulse.operators.metrics import DEFAULT_DAYS
 
 _ALL_BEFORE = (Window.unboundedPreceding, Window.currentRow)
@@ -84,6 +85,34 @@ def count_by_latest_mark(events: DataFrame, marks: DataFrame) -> DataFrame:
             .groupBy("repo", "mark").agg(F.sum("n").alias("n")))
 
 
+def release_changelog(pull_requests: DataFrame, releases: DataFrame) -> DataFrame:
+    """Each merged pull request with the release that shipped it first.
+
+    That is the earliest release of its repository created at or after the merge, of
+    equally early ones that with the smaller id. ``release_id``, ``tag_name`` and
+    ``days_to_release`` are null for work that is still unreleased. The release is
+    looked for among those of the merge's own day, then on the next day with any.
+    """
+    merged = pull_requests.where((F.col("state") == "merged") & F.col("merged_at").isNotNull())
+    work = merged.select(
+        "id", "repo", "number", F.col("merged_at").alias("t"), classify.pr_type().alias("pr_type"),
+        classify.breaking_pr().alias("is_breaking_change"), F.lit(None).cast("struct<at:timestamp,id:bigint,tag:string>").alias("release"))
+    shipped = F.struct(F.col("created_at").alias("at"), "id", F.col("tag_name").alias("tag"))
+    marks = releases.select("repo", F.col("created_at").alias("t"), shipped.alias("release"))
+    rows = work.unionByName(marks, allowMissingColumns=True).withColumn("day", utc_day("t"))
+    later_that_day = Window.partitionBy("repo", "day").orderBy("t", F.col("release.id").asc_nulls_first()).rowsBetween(
+        Window.currentRow, Window.unboundedFollowing)
+    placed = rows.withColumn("same_day", F.first("release", ignorenulls=True).over(later_that_day)).where("release IS NULL")
+
+    later_days = Window.partitionBy("repo").orderBy("day").rowsBetween(1, Window.unboundedFollowing)
+    calendar = rows.groupBy("repo", "day").agg(F.min("release").alias("earliest")).select(
+        "repo", "day", F.first("earliest", ignorenulls=True).over(later_days).alias("later"))
+    release = F.coalesce("same_day", "later")
+    return placed.join(calendar, ["repo", "day"]).select(
+        "id", "repo", "number", release["id"].alias("release_id"), release["tag"].alias("tag_name"),
+        days_between(F.col("t"), release["at"]).alias("days_to_release"), "pr_type", "is_breaking_change")
+
+
 def release_timeline(releases: DataFrame, pull_requests: DataFrame, as_of=None,
                      days: float | None = DEFAULT_DAYS) -> DataFrame:
     """``id, repo, release, release_date, merged_pr_count`` per windowed release.
@@ -124,3 +153,11 @@ FROM ({_INTERVALS}) iv LEFT JOIN pull_requests p
   ON p.repo = iv.repo AND p.merged_at >= iv.s AND p.merged_at < iv.e
  AND p.merged_at >= {_START} AND p.merged_at < {_AS_OF}
 GROUP BY iv.id, iv.repo, iv.name, iv.s"""
+
+# All but the type and the breaking flag, which have their own queries.
+RELEASE_CHANGELOG_SQL = """
+SELECT p.id, p.repo, p.number, r.id AS release_id, r.tag_name,
+  (epoch_us(r.created_at) - epoch_us(p.merged_at)) / 86400e6 AS days_to_release
+FROM pull_requests p LEFT JOIN releases r ON r.repo = p.repo AND r.created_at >= p.merged_at
+WHERE p.state = 'merged' AND p.merged_at IS NOT NULL
+QUALIFY row_number() OVER (PARTITION BY p.id ORDER BY r.created_at, r.id) = 1"""

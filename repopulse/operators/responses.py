@@ -77,6 +77,38 @@ def median_issue_first_response(issues: DataFrame, comments: DataFrame, as_of=No
     return median_per_repo(_repos(issues), values, "response_days", "median_issue_response_days")
 
 
+def mark_first_responses(pull_requests: DataFrame, issues: DataFrame, comments: DataFrame, reviews: DataFrame,
+                         ignored_logins=IGNORED_LOGINS) -> dict[str, DataFrame]:
+    """The tables with ``first_response_at`` of items and ``is_first_response`` of comments filled.
+
+    Replies are those of :func:`pr_responses` and :func:`issue_responses` to the item
+    itself, whenever they were written. A comment is the first response when no reply
+    to its item is earlier and no comment of the same time has a smaller id; a review
+    of the same time takes nothing from it. Each comment is looked up by its own id
+    among the first ones, so an item with many comments never gathers in one task.
+    """
+    on_pr = F.col("pr_number").isNotNull()
+    counted = ~on_pr | F.coalesce(~F.col("user_login").isin(list(ignored_logins)), F.lit(True))
+    number = F.coalesce("pr_number", "issue_number")
+    replies = comments.where(counted & number.isNotNull()).select(
+        "repo", on_pr.alias("on_pr"), number.alias("number"), F.col("created_at").alias("ts"), "id"
+    ).unionByName(pr_responses(comments.limit(0), reviews, ignored_logins).select(
+        "repo", F.lit(True).alias("on_pr"), "number", "ts", F.lit(None).cast("bigint").alias("id")))
+    comment = F.when(F.col("id").isNotNull(), F.struct("ts", "id"))
+    first = replies.groupBy("repo", "on_pr", "number").agg(F.min("ts").alias("at"), F.min(comment).alias("comment"))
+
+    def answered(items: DataFrame, is_pr: bool) -> DataFrame:
+        times = first.where(F.col("on_pr") == is_pr).select("repo", "number", F.col("at").alias("_at"))
+        joined = items.join(times, ["repo", "number"], "left").withColumn("first_response_at", F.col("_at"))
+        return joined.select(items.columns)
+
+    marks = first.where(F.col("comment.ts") == F.col("at")).select("repo", "comment.id", F.lit(True).alias("_first"))
+    marked = comments.join(marks, ["repo", "id"], "left").withColumn(
+        "is_first_response", F.coalesce("_first", F.lit(False)))
+    return {"pull_requests": answered(pull_requests, True), "issues": answered(issues, False),
+            "comments": marked.select(comments.columns)}
+
+
 # Reference SQL (DuckDB) for the default window: as_of 2026-07-01 UTC, 30 days.
 _START = "TIMESTAMPTZ '2026-06-01 00:00:00+00'"
 _PR_RESPONSES = f"""
@@ -107,3 +139,22 @@ MEDIAN_ISSUE_FIRST_RESPONSE_SQL = f"""
 SELECT r.repo, coalesce(median(f.response_days), 0.0) AS median_issue_response_days
 FROM (SELECT DISTINCT repo FROM issues) r LEFT JOIN ({ISSUE_FIRST_RESPONSE_SQL}) f USING (repo)
 GROUP BY r.repo"""
+
+MARK_FIRST_RESPONSES_SQL = """
+WITH replies AS (
+  SELECT repo, pr_number AS number, true AS on_pr, created_at AS ts, id FROM comments
+  WHERE pr_number IS NOT NULL AND user_login IS DISTINCT FROM 'changeset-bot'
+  UNION ALL SELECT repo, pr_number, true, submitted_at, NULL FROM reviews WHERE reviewer_login IS DISTINCT FROM 'changeset-bot'
+  UNION ALL SELECT repo, issue_number, false, created_at, id FROM comments WHERE pr_number IS NULL AND issue_number IS NOT NULL),
+ranked AS (
+  SELECT id, repo, rank() OVER (PARTITION BY repo, on_pr, number ORDER BY ts) = 1
+    AND row_number() OVER (PARTITION BY repo, on_pr, number, id IS NULL ORDER BY ts, id) = 1 AS is_first
+  FROM replies)
+SELECT 'pull_requests' AS table_name, id, repo,
+  (SELECT timezone('UTC', min(ts)) FROM replies r WHERE on_pr AND r.repo = p.repo AND r.number = p.number) AS first_response_at,
+  NULL::BOOLEAN AS is_first_response FROM pull_requests p
+UNION ALL SELECT 'issues', id, repo,
+  (SELECT timezone('UTC', min(ts)) FROM replies r WHERE NOT on_pr AND r.repo = i.repo AND r.number = i.number), NULL
+FROM issues i
+UNION ALL SELECT 'comments', c.id, c.repo, NULL, coalesce(r.is_first, false)
+FROM comments c LEFT JOIN ranked r ON r.id = c.id AND r.repo = c.repo"""

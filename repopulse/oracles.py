@@ -9,7 +9,8 @@ as-of join, correlated subqueries instead of conditional aggregation, exact
 from __future__ import annotations
 
 from repopulse.operators import (
-    distributions, enrich, integrity, ledger, lookups, metrics, releases, responses, routing, scorecards, trends,
+    distributions, enrich, history, integrity, ledger, lookups, metrics, releases, responses, routing, scorecards,
+    trends, triage,
 )
 
 ORACLE_SQL = {
@@ -61,6 +62,11 @@ ORACLE_SQL = {
     "latest_issues_all": lookups.LATEST_ISSUES_ALL_SQL,
     "check_stored_tables": integrity.BROKEN_RULES_SQL,
     "reviews_for_prs": lookups.REVIEWS_FOR_PRS_SQL,
+    "mark_first_responses": responses.MARK_FIRST_RESPONSES_SQL,
+    "release_changelog": releases.RELEASE_CHANGELOG_SQL,
+    "issue_triage": triage.ISSUE_TRIAGE_SQL,
+    "monthly_history": history.MONTHLY_HISTORY_SQL,
+    "contributor_retention": history.CONTRIBUTOR_RETENTION_SQL,
     "reroute_early_comments": routing.REROUTE_EARLY_COMMENTS_SQL,
     "sync_ledger_state": ledger.SYNC_LEDGER_STATE_SQL,
     "data_freshness": ledger.DATA_FRESHNESS_SQL,

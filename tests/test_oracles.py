@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import inspect
 
 import pytest
 
@@ -11,14 +12,14 @@ from repopulse.oracles import ORACLE_SQL
 from tests.compare import assert_same, shift_window_sql
 from tests.conftest import data_dir
 
-# Queries whose statement depends on the look-back window (as_of, days).
-WINDOWED = sorted(
-    n for n in ORACLE_SQL if n not in {
-        "classify_pull_requests", "classify_issues", "prioritize_issues", "flag_breaking_releases",
-        "hours_to_merge", "hours_to_close", "table_stats", "latest_pull_requests", "latest_issues",
-        "reviews_for_prs", "reroute_early_comments", "sync_ledger_state", "data_freshness",
-        "pr_state_summary", "issue_state_summary",
-    })
+# Queries whose statement depends on the look-back window: they take an ``as_of``.
+def _takes_as_of(name: str) -> bool:
+    parameters = inspect.signature(getattr(jobs, name)).parameters
+    return "as_of" in parameters or "window" in parameters
+
+
+# Without a day count, these two cover all time and have no time in their statement.
+WINDOWED = sorted(n for n in ORACLE_SQL if _takes_as_of(n) and n not in {"pr_state_summary", "issue_state_summary"})
 DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 
