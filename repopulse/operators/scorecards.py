@@ -10,6 +10,8 @@ all periods and all metrics go through one batched exact-median pass keyed by
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,19 +41,28 @@ def _is(col: str, value: str) -> Column:
     return F.coalesce(F.col(col) == F.lit(value), F.lit(False))
 
 
-def _period_counts(pull_requests, issues, comments, reviews, releases, as_of) -> DataFrame:
-    """One row per repo with every count of every period, plus table presence."""
-    def narrow(df, login, kind, ts, state=True):
-        return df.select(
-            "repo", (F.col(login) if login else F.lit(None).cast("string")).alias("login"),
-            F.lit(kind).alias("kind"), F.col(ts).alias("ts"),
-            (F.col("state") if state else F.lit(None).cast("string")).alias("state"))
+# The columns that hold each table's author, time and state.
+_SOURCES = {
+    "pr": ("user_login", "created_at", "state"),
+    "issue": ("user_login", "created_at", "state"),
+    "comment": ("user_login", "created_at", None),
+    "review": ("reviewer_login", "submitted_at", None),
+    "release": (None, "created_at", None),
+}
+
+
+def _period_counts(tables: dict[str, DataFrame], as_of) -> DataFrame:
+    """One row per repo with every count of every period, plus table presence.
+
+    ``tables`` holds the tables to count, by their names in ``_SOURCES``; the counts
+    of others are 0.
+    """
+    def narrow(name: str) -> DataFrame:
+        login, ts, state = (F.lit(None).cast("string") if c is None else F.col(c) for c in _SOURCES[name])
+        return tables[name].select("repo", login.alias("login"), F.lit(name).alias("kind"), ts.alias("ts"),
+                                   state.alias("state"))
 
-    rows = (narrow(pull_requests, "user_login", "pr", "created_at")
-            .unionByName(narrow(issues, "user_login", "issue", "created_at"))
-            .unionByName(narrow(comments, "user_login", "comment", "created_at", False))
-            .unionByName(narrow(reviews, "reviewer_login", "review", "submitted_at", False))
-            .unionByName(narrow(releases, None, "release", "created_at", False)))
+    rows = reduce(DataFrame.unionByName, [narrow(name) for name in tables])
     kind = F.col("kind")
     engaged = kind.isin("pr", "issue", "comment", "review")
     first: list[Column] = [F.count_if(kind == k).alias(f"has_{k}") for k in ("pr", "issue", "comment", "review", "release")]
@@ -151,9 +162,8 @@ def _medians(pull_requests, issues, comments, reviews, as_of, metrics: list[str]
     return med.groupBy("repo", "period").pivot("metric", metrics).agg(F.first("median"))
 
 
-def _assemble(pull_requests, issues, comments, reviews, releases, as_of, metrics) -> DataFrame:
-    counts = _unpivot(_period_counts(pull_requests, issues, comments, reviews, releases, as_of))
-    med = _medians(pull_requests, issues, comments, reviews, as_of, metrics)
+def _assemble(counted: dict[str, DataFrame], med: DataFrame, as_of, metrics) -> DataFrame:
+    counts = _unpivot(_period_counts(counted, as_of))
     out = counts.join(med, ["repo", "period"], "left")
     for m in metrics:
         out = out.withColumn(m, F.coalesce(F.col(m), F.lit(0.0)))
@@ -162,30 +172,22 @@ def _assemble(pull_requests, issues, comments, reviews, releases, as_of, metrics
 
 def overview_scorecard(pull_requests, issues, comments, reviews, releases, as_of=None) -> DataFrame:
     """Overview figures per repo present in any table, for each period."""
-    counts = _unpivot(_period_counts(pull_requests, issues, comments, reviews, releases, as_of))
-    return counts.select("repo", "period", *OVERVIEW_COLUMNS)
+    tables = {"pr": pull_requests, "issue": issues, "comment": comments, "review": reviews, "release": releases}
+    return _unpivot(_period_counts(tables, as_of)).select("repo", "period", *OVERVIEW_COLUMNS)
 
 
 def pr_scorecard(pull_requests, comments, reviews, as_of=None) -> DataFrame:
     """Pull-request figures per repo present in pull_requests, for each period."""
-    empty_issues = pull_requests.sparkSession.createDataFrame(
-        [], "repo string, user_login string, created_at timestamp, state string, closed_at timestamp, number bigint")
-    empty_releases = pull_requests.sparkSession.createDataFrame([], "repo string, created_at timestamp")
-    out = _assemble(pull_requests, empty_issues, comments, reviews, empty_releases, as_of,
-                    ["median_merge_days", "median_pr_response_days"])
+    metrics = ["median_merge_days", "median_pr_response_days"]
+    medians = _medians(pull_requests, None, comments, reviews, as_of, metrics)
+    out = _assemble({"pr": pull_requests}, medians, as_of, metrics)
     return out.where("_has_pr").select("repo", "period", *PR_COLUMNS)
 
 
 def issue_scorecard(issues, comments, as_of=None) -> DataFrame:
     """Issue figures per repo present in issues, for each period."""
-    spark = issues.sparkSession
-    empty_prs = spark.createDataFrame(
-        [], "repo string, user_login string, created_at timestamp, state string, merged_at timestamp, number bigint")
-    empty_reviews = spark.createDataFrame(
-        [], "repo string, reviewer_login string, submitted_at timestamp, pr_number bigint")
-    empty_releases = spark.createDataFrame([], "repo string, created_at timestamp")
-    out = _assemble(empty_prs, issues, comments, empty_reviews, empty_releases, as_of,
-                    ["median_close_days", "median_issue_response_days"])
+    metrics = ["median_close_days", "median_issue_response_days"]
+    out = _assemble({"issue": issues}, _medians(None, issues, comments, None, as_of, metrics), as_of, metrics)
     return out.where("_has_issue").select("repo", "period", *ISSUE_COLUMNS)
 
 
@@ -196,7 +198,8 @@ def health_report(pull_requests, issues, comments, reviews, releases, as_of=None
     figures null for one with no issues, as in a join of the three scorecards.
     """
     metrics = ["median_merge_days", "median_pr_response_days", "median_close_days", "median_issue_response_days"]
-    out = _assemble(pull_requests, issues, comments, reviews, releases, as_of, metrics)
+    tables = {"pr": pull_requests, "issue": issues, "comment": comments, "review": reviews, "release": releases}
+    out = _assemble(tables, _medians(pull_requests, issues, comments, reviews, as_of, metrics), as_of, metrics)
     pr_cols = {"median_merge_days", "median_pr_response_days", "merge_rate", "pr_backlog"}
     issue_cols = {"median_close_days", "median_issue_response_days", "close_rate", "issue_backlog"}
     cols = []
