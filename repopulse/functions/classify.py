@@ -84,19 +84,21 @@ def _rule_chain(rules, default: str, labels: str | Column, title: str | Column |
     return expr.otherwise(F.lit(default))
 
 
-def pr_type(title: str | Column = "title", labels: str | Column = "labels") -> Column:
-    """bugfix, feature, docs or maintenance."""
-    return _rule_chain(PR_TYPE_RULES, PR_TYPE_DEFAULT, labels, title)
+def pr_type(title: str | Column = "title", labels: str | Column = "labels", rules=PR_TYPE_RULES,
+            default: str = PR_TYPE_DEFAULT) -> Column:
+    """bugfix, feature, docs or maintenance, unless other rules are given."""
+    return _rule_chain(rules, default, labels, title)
 
 
-def issue_type(title: str | Column = "title", labels: str | Column = "labels") -> Column:
-    """bug, feature, question or documentation."""
-    return _rule_chain(ISSUE_TYPE_RULES, ISSUE_TYPE_DEFAULT, labels, title)
+def issue_type(title: str | Column = "title", labels: str | Column = "labels", rules=ISSUE_TYPE_RULES,
+               default: str = ISSUE_TYPE_DEFAULT) -> Column:
+    """bug, feature, question or documentation, unless other rules are given."""
+    return _rule_chain(rules, default, labels, title)
 
 
-def priority(labels: str | Column = "labels") -> Column:
-    """critical, high, medium or low, from labels only."""
-    return _rule_chain([(n, lab) for n, lab in PRIORITY_RULES], PRIORITY_DEFAULT, labels, None)
+def priority(labels: str | Column = "labels", rules=PRIORITY_RULES, default: str = PRIORITY_DEFAULT) -> Column:
+    """critical, high, medium or low, from labels only, unless other rules are given."""
+    return _rule_chain(rules, default, labels, None)
 
 
 def breaking_pr(title: str | Column = "title", body: str | Column = "body",

@@ -2,7 +2,8 @@
 
 Buckets are ``[low, high)``, the last unbounded; nulls and values below the
 first edge fall in none. Every repository of the input table gets every bucket,
-zero-filled, from a single conditional aggregation.
+zero-filled, from a single conditional aggregation. The lower edges of the buckets
+and their labels are arguments.
 """
 
 from __future__ import annotations
@@ -23,25 +24,28 @@ ISSUE_AGE_EDGES = [0, 30, 90, 180, 365, 730, 1825]
 ISSUE_AGE_LABELS = ["<1m", "1-3m", "3-6m", "6-12m", "1-2y", "2-5y", ">5y"]
 
 
-def merge_time_histogram(pull_requests: DataFrame, as_of=None, days: float | None = DEFAULT_DAYS) -> DataFrame:
+def merge_time_histogram(pull_requests: DataFrame, as_of=None, days: float | None = DEFAULT_DAYS,
+                         edges=tuple(MERGE_TIME_EDGES), labels=tuple(MERGE_TIME_LABELS)) -> DataFrame:
     """``repo, bucket_index, bucket, count`` of windowed merge times in days."""
     w = since("created_at", window_start(as_of, days)) & F.col("merged_at").isNotNull()
     return bucket_counts(pull_requests, ["repo"], days_between("created_at", "merged_at"),
-                         MERGE_TIME_EDGES, MERGE_TIME_LABELS, counted=w)
+                         list(edges), list(labels), counted=w)
 
 
-def pr_size_histogram(pull_requests: DataFrame, as_of=None, days: float | None = DEFAULT_DAYS) -> DataFrame:
+def pr_size_histogram(pull_requests: DataFrame, as_of=None, days: float | None = DEFAULT_DAYS,
+                      edges=tuple(PR_SIZE_EDGES), labels=tuple(PR_SIZE_LABELS)) -> DataFrame:
     """``repo, bucket_index, bucket, count`` of windowed PR sizes in lines."""
     w = since("created_at", window_start(as_of, days))
     return bucket_counts(pull_requests, ["repo"], F.col("additions") + F.col("deletions"),
-                         PR_SIZE_EDGES, PR_SIZE_LABELS, counted=w)
+                         list(edges), list(labels), counted=w)
 
 
-def issue_age_histogram(issues: DataFrame, as_of=None, days: float | None = DEFAULT_DAYS) -> DataFrame:
+def issue_age_histogram(issues: DataFrame, as_of=None, days: float | None = DEFAULT_DAYS,
+                        edges=tuple(ISSUE_AGE_EDGES), labels=tuple(ISSUE_AGE_LABELS)) -> DataFrame:
     """``repo, bucket_index, bucket, count`` of windowed open-issue ages in days."""
     w = since("created_at", window_start(as_of, days)) & F.coalesce(F.col("state") == "open", F.lit(False))
     return bucket_counts(issues, ["repo"], days_between(F.col("created_at"), F.lit(as_utc(as_of))),
-                         ISSUE_AGE_EDGES, ISSUE_AGE_LABELS, counted=w)
+                         list(edges), list(labels), counted=w)
 
 
 # Reference SQL (DuckDB) for the default window: as_of 2026-07-01 UTC, 30 days.

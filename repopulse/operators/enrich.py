@@ -14,19 +14,25 @@ from repopulse.functions import classify
 from repopulse.functions.time import hours_between
 
 
-def classify_pull_requests(pull_requests: DataFrame) -> DataFrame:
-    """``id, repo, pr_type``: bugfix, feature, docs or maintenance."""
-    return pull_requests.select("id", "repo", classify.pr_type().alias("pr_type"))
+def classify_pull_requests(pull_requests: DataFrame, rules=classify.PR_TYPE_RULES,
+                           default: str = classify.PR_TYPE_DEFAULT) -> DataFrame:
+    """``id, repo, pr_type``: bugfix, feature, docs or maintenance.
+
+    ``rules`` are (result, labels, title words) in order of precedence.
+    """
+    return pull_requests.select("id", "repo", classify.pr_type(rules=rules, default=default).alias("pr_type"))
 
 
-def classify_issues(issues: DataFrame) -> DataFrame:
-    """``id, repo, issue_type``: bug, feature, question or documentation."""
-    return issues.select("id", "repo", classify.issue_type().alias("issue_type"))
+def classify_issues(issues: DataFrame, rules=classify.ISSUE_TYPE_RULES,
+                    default: str = classify.ISSUE_TYPE_DEFAULT) -> DataFrame:
+    """``id, repo, issue_type``: bug, feature, question or documentation; ``rules`` as for pull requests."""
+    return issues.select("id", "repo", classify.issue_type(rules=rules, default=default).alias("issue_type"))
 
 
-def prioritize_issues(issues: DataFrame) -> DataFrame:
-    """``id, repo, priority``: critical, high, medium or low."""
-    return issues.select("id", "repo", classify.priority().alias("priority"))
+def prioritize_issues(issues: DataFrame, rules=classify.PRIORITY_RULES,
+                      default: str = classify.PRIORITY_DEFAULT) -> DataFrame:
+    """``id, repo, priority``: critical, high, medium or low; ``rules`` are (result, labels)."""
+    return issues.select("id", "repo", classify.priority(rules=rules, default=default).alias("priority"))
 
 
 def flag_breaking_prs(pull_requests: DataFrame) -> DataFrame:

@@ -14,6 +14,7 @@ from repopulse.functions.time import cutoff_midnight, keep_since, utc_day, week_
 from repopulse.operators.metrics import DEFAULT_DAYS
 
 RESAMPLE_DAILY_UP_TO = 60
+PR_CLOSED_AT = "updated_at"  # so a later update of a closed pull request moves its date
 
 
 def _events(df: DataFrame, kind: str, closed_at: Column, is_closed: Column) -> DataFrame:
@@ -26,25 +27,25 @@ def _events(df: DataFrame, kind: str, closed_at: Column, is_closed: Column) -> D
 
 
 def lifecycle_events(pull_requests: DataFrame, issues: DataFrame, as_of=None,
-                     days: float | None = DEFAULT_DAYS) -> DataFrame:
+                     days: float | None = DEFAULT_DAYS, pr_closed_at: str | Column = PR_CLOSED_AT) -> DataFrame:
     """``repo, kind, id, event, date``: opened and closed events of windowed items.
 
-    A PR closes (closed or merged) at its ``updated_at``; an issue closes at its
-    ``closed_at``. Each table is scanned once; each row yields one or two events.
+    A closed or merged PR leaves the backlog at ``pr_closed_at``, a column or an
+    expression; an issue at its ``closed_at``. Each table is scanned once; each row yields one or two events.
     """
     start = window_start(as_of, days)
     prs = keep_since(pull_requests, "created_at", start)
     iss = keep_since(issues, "created_at", start)
     pr_closed = F.coalesce(F.col("state").isin("closed", "merged"), F.lit(False))
     is_closed = F.coalesce(F.col("state") == F.lit("closed"), F.lit(False))
-    return _events(prs, "pr", F.col("updated_at"), pr_closed).unionByName(
+    return _events(prs, "pr", F.col(pr_closed_at) if isinstance(pr_closed_at, str) else pr_closed_at, pr_closed).unionByName(
         _events(iss, "issue", F.col("closed_at"), is_closed))
 
 
 def daily_flow(pull_requests: DataFrame, issues: DataFrame, as_of=None,
-               days: float | None = DEFAULT_DAYS) -> DataFrame:
+               days: float | None = DEFAULT_DAYS, pr_closed_at: str | Column = PR_CLOSED_AT) -> DataFrame:
     """``repo, date, opened, closed`` for days with at least one event."""
-    ev = lifecycle_events(pull_requests, issues, as_of, days)
+    ev = lifecycle_events(pull_requests, issues, as_of, days, pr_closed_at)
     return ev.groupBy("repo", "date").agg(
         F.count_if(F.col("event") == "opened").alias("opened"),
         F.count_if(F.col("event") == "closed").alias("closed"),
@@ -52,9 +53,9 @@ def daily_flow(pull_requests: DataFrame, issues: DataFrame, as_of=None,
 
 
 def backlog_trend(pull_requests: DataFrame, issues: DataFrame, as_of=None,
-                  days: float | None = DEFAULT_DAYS) -> DataFrame:
+                  days: float | None = DEFAULT_DAYS, pr_closed_at: str | Column = PR_CLOSED_AT) -> DataFrame:
     """``repo, date, opened, closed, backlog``: running opened minus closed from 0."""
-    flow = daily_flow(pull_requests, issues, as_of, days)
+    flow = daily_flow(pull_requests, issues, as_of, days, pr_closed_at)
     running = Window.partitionBy("repo").orderBy("date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return flow.withColumn("backlog", F.sum(F.col("opened") - F.col("closed")).over(running))
 
@@ -86,13 +87,13 @@ def _daily(days: float | None) -> bool:
 
 
 def backlog_resampled(pull_requests: DataFrame, issues: DataFrame, as_of=None,
-                      days: float | None = DEFAULT_DAYS) -> DataFrame:
+                      days: float | None = DEFAULT_DAYS, pr_closed_at: str | Column = PR_CLOSED_AT) -> DataFrame:
     """The backlog as plotted: daily up to 60 days, else weeks ending Monday.
 
     Weekly rows sum opened and closed and keep the backlog of the week's last
     day; weeks without daily rows are absent.
     """
-    trend = backlog_trend(pull_requests, issues, as_of, days)
+    trend = backlog_trend(pull_requests, issues, as_of, days, pr_closed_at)
     if _daily(days):
         return trend.select("repo", F.col("date").alias("period_date"), "opened", "closed", "backlog")
     return trend.groupBy("repo", week_ending_monday("date").alias("period_date")).agg(

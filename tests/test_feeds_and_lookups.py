@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -104,8 +106,7 @@ def test_latest_issues_without_limit_numbers_every_issue(spark):
     per_repo = {r.repo: r.n for r in got.groupBy("repo").agg(F.count(F.lit(1)).alias("n")).collect()}
     ranks = {r.repo: (r.lo, r.hi, r.d) for r in got.groupBy("repo").agg(
         F.min("rank").alias("lo"), F.max("rank").alias("hi"), F.count_distinct("rank").alias("d")).collect()}
-    assert per_repo == {i["repo"]: sum(1 for x in R.rows_of(root, "issues") if x["repo"] == i["repo"])
-                        for i in R.rows_of(root, "issues")}
+    assert per_repo == Counter(issue["repo"] for issue in R.rows_of(root, "issues"))
     assert all(lo == 1 and hi == per_repo[repo] and d == hi for repo, (lo, hi, d) in ranks.items())
 
 

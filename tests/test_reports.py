@@ -5,8 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import re
 
+from pyspark.sql import functions as F
+
 from repopulse import jobs
 from repopulse.functions.classify import ISSUE_REFERENCE_PATTERN
+from repopulse.operators import distributions, enrich, trends
 from repopulse.plans import sync
 from repopulse.session import new_run_dir
 from repopulse.sources.tables import Tables
@@ -59,3 +62,20 @@ def test_triage_lists_the_merged_pull_requests_that_name_an_issue(spark):
     numbers = {issue["id"]: issue["number"] for issue in rows_of(root, "issues")}
     for row in got:
         assert row.merged_prs == sorted(links.get((row.repo, numbers[row.id]), ()))
+
+
+def test_rules_edges_and_closing_times_are_arguments(spark):
+    t = Tables(spark, data_dir("odd"))
+    pulls = rows_of(data_dir("odd"), "pull_requests")
+    typed = enrich.classify_pull_requests(t.pull_requests, rules=[("any", [], [""])], default="none")
+    assert {r.pr_type for r in typed.collect()} == {"any"}
+
+    sizes = distributions.pr_size_histogram(t.pull_requests, days=None, edges=[0, 100], labels=["small", "large"])
+    counted = {r.bucket: r.n for r in sizes.groupBy("bucket").agg(F.sum("count").alias("n")).collect()}
+    lines = [p["additions"] + p["deletions"] for p in pulls if None not in (p["additions"], p["deletions"])]
+    assert counted == {"small": sum(n < 100 for n in lines), "large": sum(n >= 100 for n in lines)}
+
+    events = trends.lifecycle_events(t.pull_requests, t.issues, days=None, pr_closed_at=F.coalesce("merged_at", "closed_at"))
+    left = {r.id: r.date for r in events.where("kind = 'pr' AND event = 'closed'").collect()}
+    ended = {p["id"]: p["merged_at"] or p["closed_at"] for p in pulls if p["state"] in ("closed", "merged")}
+    assert left == {i: at.date() for i, at in ended.items() if at}
