@@ -3,7 +3,9 @@
 The words of each source are packed end to end into blocks. Every output shard
 draws how many of its slots each source fills; a pseudorandom permutation of the
 source's block numbers decides which block a slot gets, so every block is used once
-before any is used again.
+before any is used again. What is left of a source's words after its last whole block
+comes last in each round. A source's last slot takes only as much of its block as the
+target still needs.
 """
 
 from __future__ import annotations
@@ -124,27 +126,37 @@ def _packed(docs: DataFrame, sources: DataFrame, count: int) -> DataFrame:
     )
 
 
-def _slots(spark, plan: list[tuple[int, int, int, int, int]], seed: int) -> DataFrame:
-    """Source, block, shard and slot of the whole mix, from runs of slots per source and shard."""
+def slots_for(target: int, size: int) -> tuple[int, int]:
+    """How many slots a source of ``size`` words needs for its target, and the words of the last one."""
+    if not target:
+        return 0, 0
+    rounds, rest = divmod(target, size)
+    slots = rounds * -(-size // BLOCK) + -(-rest // BLOCK)
+    return slots, rest % BLOCK or BLOCK
+
+
+def _slots(spark, plan: list[tuple[int, ...]], seed: int) -> DataFrame:
+    """Source, block, shard, slot and most words of the whole mix, from runs of slots per source and shard."""
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for run in batch.to_pylist():
                 for begin in range(run["begin"], run["end"], CHUNK):
                     turns = np.arange(begin, min(begin + CHUNK, run["end"]))
-                    block = np.empty_like(turns)
+                    block = turns % run["blocks"]
                     for again in np.unique(turns // run["blocks"]):
-                        at = turns // run["blocks"] == again
+                        at = (turns // run["blocks"] == again) & (block < run["whole"])
                         key = (seed * 1_000_003 + run["source_no"]) * 1_000_003 + int(again)
-                        block[at] = permute(turns[at] % run["blocks"], run["blocks"], key)
-                    columns = [np.full(len(turns), run["source_no"]), block, np.full(len(turns), run["shard"]), turns]
+                        block[at] = permute(block[at], run["whole"], key)
+                    limit = np.where(turns == run["last"], run["last_words"], BLOCK)
+                    columns = [np.full(len(turns), run["source_no"]), block, np.full(len(turns), run["shard"]), turns, limit]
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, pa.int64()) for c in columns], ["source_no", "block", "shard", "slot"]
+                        [pa.array(c, pa.int64()) for c in columns], ["source_no", "block", "shard", "slot", "limit"]
                     )
 
-    schema = "source_no bigint, shard bigint, begin bigint, end bigint, blocks bigint"
+    schema = "source_no bigint, shard bigint, begin bigint, end bigint, blocks bigint, whole bigint, last bigint, last_words bigint"
     runs = spark.createDataFrame(plan, schema).repartition(max(1, min(len(plan), SHARDS)))
-    return runs.mapInArrow(fill, "source_no bigint, block bigint, shard bigint, slot bigint")
+    return runs.mapInArrow(fill, "source_no bigint, block bigint, shard bigint, slot bigint, limit bigint")
 
 
 def mix_sources(
@@ -164,7 +176,7 @@ def mix_sources(
     The second has one row for each use of a stretch of a document: doc_id, ``first``
     (its first word, from 0), ``words``, ``shard`` and ``slot`` (the source's running
     number of the block in the mix). A document is used at most ``most`` times, and a
-    source gives its target to within about one block. The same input and seed give
+    source gives its target, rounded to whole words. The same input and seed give
     the same mix. One row per source passes through the driver.
     """
     spark = docs.sparkSession
@@ -175,11 +187,12 @@ def mix_sources(
     sizes = [row["size"] for row in totals]
     targets = source_targets(sizes, weights([row["source"] for row in totals]), share, most)
     blocks = [-(-size // BLOCK) for size in sizes]
-    slots = [round(t * b / s) if s else 0 for t, b, s in zip(targets, blocks, sizes, strict=True)]
+    slots, last_words = zip(*[slots_for(round(t), s) for t, s in zip(targets, sizes, strict=True)]) if sizes else ((), ())
     drawn = shard_draws(np.array(slots, np.int64), SHARDS, seed)
     ends = np.cumsum(drawn, axis=0)
     plan = [
-        (i, shard, int(ends[shard, i] - drawn[shard, i]), int(ends[shard, i]), blocks[i])
+        (i, shard, int(ends[shard, i] - drawn[shard, i]), int(ends[shard, i]), blocks[i],
+         sizes[i] // BLOCK, slots[i] - 1, last_words[i])
         for shard in range(SHARDS)
         for i in range(len(totals))
         if drawn[shard, i]
@@ -193,10 +206,12 @@ def mix_sources(
     begin = F.greatest(F.col("block") * BLOCK, "first")
     end = F.least((F.col("block") + 1) * BLOCK, F.col("first") + F.col("size"))
     pieces = pieces.select(
-        "doc_id", "source_no", "block", (begin - F.col("first")).alias("first"), (end - begin).alias("words")
+        "doc_id", "source_no", "block", (begin - F.col("first")).alias("first"), (end - begin).alias("words"),
+        (begin - F.col("block") * BLOCK).alias("before"),
     )
     # The plan is short but the slots made from it are many: they must not be broadcast.
     used = pieces.join(_slots(spark, plan, seed).hint("merge"), ["source_no", "block"])
+    used = used.withColumn("words", F.least("words", F.col("limit") - F.col("before"))).where("words > 0")
     sized = sized.join(sources, sized["source"].eqNullSafe(sources["name"]))
     return (
         sized.select("doc_id", "size", "source_size", "target"),
