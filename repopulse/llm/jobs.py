@@ -76,7 +76,7 @@ def archive_pages(spark: SparkSession, root: str) -> DataFrame:
     records = warc.read_warc(spark, folder)
     stored = F.col("payload").isNotNull()
     return records.select(
-        F.substring_index("record_id", ":", -1).cast("bigint").alias("page_id"),
+        F.substring_index("record_id", ":", -1).try_cast("bigint").alias("page_id"),
         F.when(stored, F.octet_length("payload")).otherwise(F.col("payload_bytes")).cast("bigint").alias("payload_bytes"),
         F.when(stored, F.sha1("payload")).otherwise(F.substring_index("payload_digest", ":", -1)).alias("payload_digest"),
         "record_type",

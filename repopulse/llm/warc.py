@@ -21,6 +21,7 @@ import posixpath
 import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 import pyarrow as pa
 import pyarrow.fs
@@ -68,13 +69,20 @@ def _filesystem(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
     return pyarrow.fs.FileSystem.from_uri(path)
 
 
-def record_bytes(row: dict) -> bytes:
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+
+
+def record_bytes(row: dict, written_at: str) -> bytes:
     """One record: header lines, an empty line, the payload and two line ends.
 
-    Line breaks inside a header value become spaces, since a header line ends at them.
+    A record without a date gets the time at which it was written, as the format
+    requires one; revisits name the profile that they follow. Line breaks inside a header value become spaces, since a header line ends at them.
     """
     payload = row["payload"] or b""
+    row = {**row, "record_date": row["record_date"] or written_at}
     lines = ["WARC/1.1"]
+    if row["record_type"] == "revisit":
+        lines.append(f"WARC-Profile: {REVISIT_PROFILE}")
     for column, field in HEADERS.items():
         if row[column] is not None:
             value = " ".join(str(row[column]).splitlines())
@@ -210,11 +218,12 @@ class WarcWriter(DataSourceArrowWriter):
         system, path = _filesystem(self.path)
         system.create_dir(path, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.gz"
+        now = datetime.now(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
         with system.open_output_stream(posixpath.join(path, f".{name}"), compression=None) as file:
             for batch in iterator:
                 for i in range(batch.num_rows):
                     row = {column: batch.column(column)[i].as_py() for column in ARROW_SCHEMA.names}
-                    file.write(gzip.compress(record_bytes(row), compresslevel=1, mtime=0))
+                    file.write(gzip.compress(record_bytes(row, now), compresslevel=1, mtime=0))
         return Written(name)
 
     def commit(self, messages: list[Written | None]) -> None:

@@ -93,10 +93,29 @@ def test_warc_round_trip_with_pushed_down_predicates(spark):
     assert bytes(back["urn:page:1"].payload).decode() == rows[0][2] and back["urn:page:2"].payload == b""
     assert (back["urn:page:3"].record_type, back["urn:page:3"].refers_to, back["urn:page:3"].payload) == ("revisit", "urn:page:4", None)
     assert back["urn:page:3"].payload_digest == "sha1:" + hashlib.sha1(b"b" * 2000).hexdigest()
+    assert all(re.fullmatch(r"\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ", r.record_date) for r in back.values())
     found = warc.read_warc(spark, folder, payloads=False).where("record_type = 'response' and target_uri like 'http://a%'")
     assert sorted(r.record_id for r in found.collect()) == ["urn:page:1", "urn:page:4"]
 
 
+def test_revisits_name_their_profile_and_pages_without_an_id_are_kept(spark):
+    row = dict.fromkeys(warc.ARROW_SCHEMA.names) | {"record_type": "revisit", "record_id": "urn:page:1"}
+    assert b"\r\nWARC-Profile: http://netpreserve.org/warc/1.1/revisit/" in warc.record_bytes(row, "2026-01-01T00:00:00Z")
+    root = new_run_dir(spark, "pages-test")
+    pages = spark.createDataFrame([(None, "u", "text"), (1, "u", None)], "page_id bigint, url string, html string")
+    pages.write.parquet(f"{root}/pages.parquet")
+    assert {(r.page_id, r.payload_bytes) for r in jobs.archive_pages(spark, root).collect()} == {(None, 4), (1, 0)}
+
+
+@pytest.mark.parametrize("sizes", [[80, 80, 80], [5, 300, 7000], [128, 129, 1], [0, 40, 260]])
+def test_small_sources_meet_their_targets(spark, sizes):
+    docs = table(spark, {i: " ".join(["word"] * size) for i, size in enumerate(sizes)})
+    docs = docs.withColumn("source", docs["doc_id"].cast("string"))
+    expected = mixture.source_targets(sizes, mixture.cycling_weights(["0", "1", "2"]))
+    taken = {r.doc_id: r.taken for r in mixture.words_taken(docs).collect()}
+    assert all(abs(taken[i] - expected[i]) <= 0.5 and taken[i] <= 2 * sizes[i] for i in range(3))
+
+
 def test_top_k_with_ties_equals_brute_force():
     random = np.random.default_rng(5)
     vectors = random.integers(-3, 4, (3000, 12)).astype(float)
@@ -218,7 +237,7 @@ def test_mixture_meets_targets_and_repeats_exactly(spark):
     source = {i: name for i, _, name in rows}
     targets = {source[r.doc_id]: r.target for r in taken}
     for name, target in targets.items():
-        assert abs(sum(r.taken for r in taken if source[r.doc_id] == name) - target) <= mixture.BLOCK
+        assert abs(sum(r.taken for r in taken if source[r.doc_id] == name) - target) <= 0.5
     assert all(r.taken <= 2 * r.size for r in taken)
     assert abs(sum(targets.values()) - 1.5 * 300 * 200) < 1e-6
     texts = {i: text for i, text, _ in rows}
