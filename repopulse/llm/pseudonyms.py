@@ -14,6 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 10
+# Country calling codes: 1 and 7 have one digit, these ranges two, all others three.
+COUNTRY = r"^(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})"
 FIRST_DAY, LEFT_DAYS, RIGHT_DAYS = "1900-01-01", 17, 4297  # 17 x 4297 days reach to the end of 2099
 
 EMAIL = r"[\w.%+-]{1,64}+@(?:[\w-]{1,63}+\.){1,8}[A-Za-z]{2,}"
@@ -141,6 +143,34 @@ def _national(key: str, digits: Column) -> Column:
     return F.concat(F.substring(digits, F.lit(1), F.length(digits) - 10), new)
 
 
+def _international(key: str, digits: Column) -> Column:
+    """Other digits of a phone number with its country code; null when it is not valid.
+
+    The country code and the digit after it stay. Numbers of country code 1 change as
+    they do in national form.
+    """
+    kept = F.length(F.regexp_extract(digits, COUNTRY, 0)) + 1
+    rest = permute_digits(key, "phone", F.substring(digits, kept + 1, F.length(digits)))
+    other = F.concat(F.substring(digits, F.lit(1), kept), rest)
+    return F.when(digits.rlike(r"^1[2-9]\d{2}[2-9]\d{6}$"), _national(key, digits)).when(
+        digits.rlike(r"^[1-9]\d{7,14}$"), other
+    )
+
+
+def _social(key: str, digits: Column) -> Column:
+    """Another social security number: area 001 to 899 without 666, group from 01, serial number from 0001."""
+    area, group, serial = (F.substring(digits, *place).cast("bigint") for place in ((1, 3), (4, 2), (6, 4)))
+    place = area - F.when(area > 666, 2).otherwise(1)
+    moved = _permute(key, "social", place * 99 + group - 1, serial - 1, F.lit(898 * 99), F.lit(9999))
+
+    def number(p: Column) -> Column:
+        place = F.floor(p["l"] / 99)
+        parts = ((place + F.when(place >= 665, 2).otherwise(1), 3), (p["l"] % 99 + 1, 2), (p["r"] + 1, 4))
+        return F.concat(*[F.lpad(part.cast("string"), width, "0") for part, width in parts])
+
+    return F.transform(F.array(moved), number)[0]
+
+
 def pseudonym(key: str, value: Column) -> Column:
     """The pseudonym of one match of ``ANY``; the value itself when it is not valid."""
 
@@ -163,8 +193,6 @@ def pseudonym(key: str, value: Column) -> Column:
             ".", *[x.cast("int").cast("string") for h in ("l", "r") for x in (F.floor(p[h] / 256), p[h] % 256)]
         ),
     )[0]
-    country = F.regexp_extract(value, r"^\+\d{1,3}?(?=[ (-])|^\+\d", 0)
-    rest = F.substring(value, F.length(country) + 1, F.length(value))
     name = F.translate(F.substring(_keyed(key, F.lit("email"), F.lower(value)), 1, 12), "0123456789", "ghijkmnpqr")
     stream = F.concat(*[_keyed(key, F.lit("token"), F.lit(i), value) for i in range(4)])
     new = (
@@ -174,34 +202,43 @@ def pseudonym(key: str, value: Column) -> Column:
         .when(kind("day_date") & value.contains("/"), F.coalesce(_date(key, value, "M/d/yyyy"), _date(key, value, "d/M/yyyy")))
         .when(kind("day_date"), _date(key, value, "d.M.yyyy"))
         .when(kind("address") & ~F.exists(octets, lambda o: o > 255), address)
-        .when(kind("phone"), F.concat(country, _with_format(rest, permute_digits(key, "phone", _digits(rest)))))
+        .when(kind("phone"), _with_format(value, _international(key, digits)))
         .when(kind("national"), _with_format(value, _national(key, digits)))
-        .when(kind("social") & ~value.rlike("^(?:000|666|9)|-00-|-0000$"), _with_format(value, permute_digits(key, "social", digits)))
+        .when(kind("social") & ~value.rlike("^(?:000|666|9)|-00-|-0000$"), _with_format(value, _social(key, digits)))
         .when(kind("card") & (_luhn(digits, False) % 10 == 0), _with_format(value, card))
     )
     return F.coalesce(new, value)
 
 
+def _replace(key: str, text: Column) -> Column:
+    """A struct of the new ``text`` and ``replaced``, the number of values that changed."""
+    # transform() binds the matches, then their pseudonyms, once for all uses.
+    matches = F.array(F.regexp_extract_all(text, F.lit(ANY), F.lit(0)))
+    pairs = F.transform(matches, lambda found: F.transform(found, lambda v: F.struct(v.alias("old"), pseudonym(key, v).alias("new"))))
+
+    def join(changed: Column) -> Column:
+        parts = F.zip_with(F.split(text, ANY, -1), changed, lambda rest, v: F.concat(rest, F.coalesce(v["new"], F.lit(""))))
+        count = F.size(F.filter(changed, lambda v: v["old"] != v["new"]))
+        return F.struct(F.array_join(parts, "").alias("text"), count.alias("replaced"))
+
+    return F.transform(pairs, join)[0]
+
+
 def pseudonymize(docs: DataFrame, key: str) -> DataFrame:
     """All documents with personal data in ``text`` replaced, and ``replaced``, how many values were.
 
     Replaced are e-mail addresses, phone numbers with a country code or in the
-    North American national form, payment card numbers with a valid check digit, social security numbers, IPv4 addresses, dates
-    from 1900 to 2099 in year-month-day order or with the year last, and hexadecimal
-    access tokens of 32 digits or more. Invalid look-alikes stay. Whoever has ``key``
-    can link a known value to its pseudonym, so keep it secret. Null and empty texts
-    stay as they are; other columns are kept.
+    North American national form, payment card numbers with a valid check digit,
+    social security numbers, IPv4 addresses, dates from 1900 to 2099 in year-month-day
+    order or with the year last, and hexadecimal access tokens of 32 digits or more.
+    Valid numbers stay valid, and a phone number has one pseudonym with and without
+    its country code 1. Invalid look-alikes stay. Whoever has ``key`` can link a known
+    value to its pseudonym, so keep it secret. Null and empty texts stay as they are;
+    other columns are kept, except an earlier ``replaced``.
     """
-    text = F.col("text")
-    found = F.when(text.rlike("[0-9@]"), F.regexp_extract_all(text, F.lit(ANY), F.lit(0))).otherwise(F.array().cast("array<string>"))
-    parts = docs.withColumn("_found", found)
-    changed = F.transform("_found", lambda v: pseudonym(key, v))
-    rest = F.split("text", ANY, -1)
-    joined = F.array_join(F.flatten(F.zip_with(rest, "_new", lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
-    count = F.size(F.filter(F.zip_with("_found", "_new", lambda a, b: a != b), lambda x: x))
-    return (
-        parts.withColumn("_new", changed)
-        .withColumn("replaced", F.coalesce(count, F.lit(0)))
-        .withColumn("text", F.when(F.size("_found") > 0, joined).otherwise(text))
-        .drop("_found", "_new")
-    )
+    new = F.when(F.col("text").rlike("[0-9@]"), _replace(key, F.col("text")))
+    columns = [c for c in docs.columns if c not in ("text", "replaced")]
+    changed = docs.select(*columns, "text", new.alias("replaced"))
+    text = F.coalesce("replaced.text", "text").alias("text")
+    kept = [text if c == "text" else F.col(c) for c in docs.columns if c != "replaced"]
+    return changed.select(*kept, F.coalesce("replaced.replaced", F.lit(0)).alias("replaced"))
