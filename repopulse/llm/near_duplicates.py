@@ -16,6 +16,7 @@ from repopulse.llm.staging import stage
 WIDTH = 5  # words in a shingle
 THRESHOLD = 0.8
 BANDS, ROWS = 25, 5  # a pair at the threshold shares a band with probability 0.99995
+LENGTH = np.uint64(255)
 ARRIVALS = 8  # arrivals of an element generated at a time after its first
 
 
@@ -52,9 +53,23 @@ def weighted_minhash(
 
 
 def _text_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashed shingles of all texts and each text's bounds in them.
+
+    The low eight bits of a hash hold the length of the shingle's words in bytes.
+    """
     data, offsets = text_arrays.text_bytes(texts)
     starts, stops, bounds = text_arrays.word_spans(data, offsets)
-    return text_arrays.shingles(text_arrays.hash_stretches(data, starts, stops), bounds, WIDTH)
+    hashes, at = text_arrays.shingles(text_arrays.hash_stretches(data, starts, stops), bounds, WIDTH)
+    # The shingles of a text begin at its first words, one after the other.
+    first = np.arange(len(hashes)) + np.repeat(bounds[:-1] - at[:-1], np.diff(at))
+    last = np.minimum(first + WIDTH, np.repeat(bounds[1:], np.diff(at)))
+    length = np.append(0, np.cumsum(stops - starts))
+    return hashes & ~LENGTH | np.minimum(length[last] - length[first], 255).astype(np.uint64), at
+
+
+def shingle_weights(shingles: np.ndarray) -> np.ndarray:
+    """The logarithm of a shingle's length: phrases of short, common words tell less than others."""
+    return np.log2(1.0 + (shingles & LENGTH))
 
 
 def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,8 +77,8 @@ def _band_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_arrays.slices(batch, "text"):
             elements, _, bounds = text_arrays.distinct(*_text_shingles(part.column("text")))
             owners = np.repeat(np.arange(part.num_rows), np.diff(bounds))
-            # Links compare sets, so a shingle weighs the same however often a text repeats it.
-            signature = weighted_minhash(elements, np.ones(len(elements)), owners, part.num_rows, BANDS * ROWS)
+            # A shingle weighs the same however often a text repeats it, as links compare sets.
+            signature = weighted_minhash(elements, shingle_weights(elements), owners, part.num_rows, BANDS * ROWS)
             keys = np.zeros((part.num_rows, BANDS), np.uint64)
             for row in range(ROWS):
                 keys = text_arrays.mix(keys + signature[:, row::ROWS] + np.arange(BANDS, dtype=np.uint64))
@@ -78,7 +93,9 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     ``docs`` needs ``doc_id`` (bigint, unique) and ``text``; other columns are
     ignored. Documents are in one class when a chain of links connects them: equal
     texts, or a Jaccard similarity of at least 0.8 between their sets of five-word
-    shingles (lower-cased; a shorter text is one shingle). Texts without any word
+    shingles (lower-cased; a shorter text is one shingle). Candidates are found by a
+    similarity that gives longer shingles more weight; it hardly differs from the plain
+    one, by which they are then judged. Texts without any word
     are linked only to equal texts. Null texts are each a class of their own, and
     rows without a doc_id are left out. Equal texts are reduced to one before any
     comparison.

@@ -82,7 +82,7 @@ def tokenized(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, end = _encoder(content.value), np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for part in text_arrays.slices(batch, "text"):
+            for part in text_arrays.slices(batch, "text", 4 * text_arrays.SLICE_BYTES):
                 ids = [encoder(text or "") + end for text in part.column("text").to_pylist()]
                 bounds = np.cumsum([0, *map(len, ids)]) // 4
                 yield pa.RecordBatch.from_arrays(

@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from repopulse.llm import text_arrays
 from repopulse.llm.similar import similar_groups
@@ -15,6 +16,7 @@ from repopulse.llm.staging import stage
 
 WIDTH = 10  # characters in a shingle
 THRESHOLD = 0.8
+SPACE = " \t\r\f\v\u00a0"  # taken off both ends of a line before it is compared
 BANDS, ROWS = 10, 4  # a pair at the threshold shares a band with probability 0.995
 
 
@@ -29,7 +31,8 @@ def _line_shingles(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     stops = np.append(characters, len(data))
     places, ends = np.arange(len(characters)), np.repeat(bounds[1:], np.diff(bounds))
     at = np.flatnonzero((places + WIDTH <= ends) | (places == np.repeat(bounds[:-1], np.diff(bounds))))
-    return text_arrays.hash_stretches(data, characters[at], stops[np.minimum(at + WIDTH, ends[at])]), np.searchsorted(at, bounds)
+    hashes = text_arrays.hash_stretches(data, characters[at], stops[np.minimum(at + WIDTH, ends[at])])
+    return hashes, np.searchsorted(at, bounds)
 
 
 def one_permutation_minhash(values: np.ndarray, owners: np.ndarray, lines: int, registers: int) -> np.ndarray:
@@ -80,7 +83,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     lines = (
         docs.where(F.col("doc_id").isNotNull())
-        .select("doc_id", F.posexplode(F.transform(F.split(F.lower("text"), "\n"), lambda line: F.trim(line))).alias("line", "text"))
+        .select("doc_id", F.posexplode(F.transform(F.split(F.lower("text"), "\n"), lambda line: F.trim(line, F.lit(SPACE)))).alias("line", "text"))
         .where(F.col("text").rlike(r"\S"))
         .withColumn("id", F.xxhash64("text"))
     )
@@ -102,6 +105,17 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     )
 
 
+@F.arrow_udf(StringType())
+def _without_lines(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """Each text without the lines at the given positions, in time proportional to its length."""
+    out = []
+    for text, positions in zip(texts, removed, strict=True):
+        gone = set(positions.as_py() or ())
+        text = text.as_py()
+        out.append("\n".join(line for i, line in enumerate(text.split("\n")) if i not in gone) if gone else text)
+    return pa.array(out, pa.string())
+
+
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """All documents with repeated lines taken out of ``text``, and ``lines_removed``.
 
@@ -110,8 +124,7 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     one are returned unchanged.
     """
     removed = repeated_lines(docs).groupBy("doc_id").agg(F.collect_list("line").alias("lines"))
-    rest = F.filter(F.split(docs["text"], "\n"), lambda _, i: ~F.array_contains(removed["lines"], i))
-    text = F.when(removed["lines"].isNull(), docs["text"]).otherwise(F.array_join(rest, "\n"))
+    text = F.when(removed["lines"].isNull(), docs["text"]).otherwise(_without_lines(F.when(removed["lines"].isNotNull(), docs["text"]), removed["lines"]))
     count = F.when(removed["lines"].isNull(), 0).otherwise(F.size(removed["lines"]))
     return docs.join(removed, docs["doc_id"] == removed["doc_id"], "left").select(
         *[text.alias("text") if c == "text" else docs[c] for c in docs.columns if c != "lines_removed"],

@@ -119,7 +119,7 @@ def _shingle_counts(texts: DataFrame, shingles: Shingles) -> np.ndarray:
         for batch in batches:
             for part in text_arrays.slices(batch, "text"):
                 values, _, _ = text_arrays.distinct(*shingles(part.column("text")))
-                counts += np.bincount(_slots(values), minlength=1 << SLOTS)
+                np.add.at(counts, _slots(values), 1)
         slots = np.flatnonzero(counts)
         for start in range(0, len(slots), 1 << 16):
             at = slots[start : start + (1 << 16)]

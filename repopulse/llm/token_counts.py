@@ -81,7 +81,7 @@ def count_tokens(docs: DataFrame, model_path: str, limit: int = 4096) -> DataFra
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = _counter(model.value)
         for batch in batches:
-            for part in text_arrays.slices(batch, "text"):
+            for part in text_arrays.slices(batch, "text", 4 * text_arrays.SLICE_BYTES):
                 tokens = counter.count([text or "" for text in part.column("text").to_pylist()])
                 _, offsets = text_arrays.text_bytes(part.column("text"))
                 yield pa.RecordBatch.from_arrays(
