@@ -1,7 +1,8 @@
 """Find the licence of every file of a source tree.
 
-A notice in a file, or the text of a licence file, is compared with licence
-templates by the cosine of sparse TF-IDF vectors. Files without a notice of their own
+The header and the notices of a file, or the whole text of a licence file, are compared
+with licence texts and notices by the cosine of sparse TF-IDF vectors. A text that names
+another version of a licence is not taken for it. Files without a notice of their own
 take over the licence of the nearest directory above them that has a licence file.
 
 Everything is built from Spark's own functions.
@@ -14,48 +15,17 @@ from math import log
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from repopulse.llm.licence_texts import TEMPLATES
 from repopulse.llm.staging import stage
 
-# Notices as projects write them, and the opening words of licence texts.
-TEMPLATES = {
-    "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License. See the LICENSE file in the project root for license information.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-        "SPDX-License-Identifier: MIT",
-    ],
-    "Apache-2.0": [
-        "Licensed under the Apache License, Version 2.0.",
-        "Licensed under the Apache License, Version 2.0 (the License); you may not use this file except in "
-        "compliance with the License.",
-        "Apache License Version 2.0, January 2004",
-        "SPDX-License-Identifier: Apache-2.0",
-    ],
-    "BSD-3-Clause": [
-        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.",
-        "Redistribution and use in source and binary forms, with or without modification, are permitted",
-        "SPDX-License-Identifier: BSD-3-Clause",
-    ],
-    "GPL-3.0": [
-        "This work is licensed under the GNU General Public License, version 3.",
-        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU "
-        "General Public License as published by the Free Software Foundation, either version 3 of the License",
-        "SPDX-License-Identifier: GPL-3.0",
-    ],
-    "LGPL-3.0": [
-        "This library is licensed under the GNU Lesser General Public License, version 3.",
-        "SPDX-License-Identifier: LGPL-3.0",
-    ],
-    "MPL-2.0": [
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
-        "SPDX-License-Identifier: MPL-2.0",
-    ],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 License."],
-    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-}
-NOTICE = r"(?i)licen[cs]e|spdx|hereby granted|redistribut|creative commons"
+NOTICE = r"(?i)licen[cs]e|spdx|hereby granted|redistribut|creative commons|public domain"
 LICENCE_FILE = r"(?i)^(licen[cs]e|copying|unlicense)([.\-_].*)?$"
+COMMENT = r"(?:#+|//+|/\*+|\*+/?|--+|;+|%+|<!--)"
+HEADER = rf"^(?:\s*{COMMENT}[^\n]*(?:\n|$))+"  # the comment that a file begins with
+VERSION = (
+    r"(?:\bversion |\bv\.? ?|gpl[- ]v?|mpl[- ]|apache[- ]|licen[cs]e,? v?|\b(?:by|sa|nc|nd)[- ]|attribution[a-z-]* )"
+    r"(\d{1,2}(?:\.\d+)?)(?!\d)"
+)
 SIMILAR = 0.6
 
 
@@ -63,10 +33,17 @@ def _terms(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.]+|\.(?=\s|$)"), lambda t: t != "")
 
 
+def _versions(text: Column) -> Column:
+    """The licence versions that a text names, ``2.0`` as ``2``."""
+    found = F.regexp_extract_all(F.lower(text), F.lit(VERSION), F.lit(1))
+    return F.transform(found, lambda v: F.regexp_replace(v, r"\.0$", ""))
+
+
 def _template_terms(spark) -> tuple[DataFrame, int]:
     rows = [(f"{licence}/{i}", licence, text) for licence, texts in TEMPLATES.items() for i, text in enumerate(texts)]
     texts = spark.createDataFrame(rows, "template string, licence string, text string")
-    return texts.select("template", "licence", F.explode(_terms(F.col("text"))).alias("term")), len(rows)
+    versions = _versions(F.col("text")).alias("versions")
+    return texts.select("template", "licence", versions, F.explode(_terms(F.col("text"))).alias("term")), len(rows)
 
 
 def _weights(terms: DataFrame, keys: list[str], rarity: DataFrame, unknown: float) -> DataFrame:
@@ -87,16 +64,17 @@ def notice_licences(notices: DataFrame) -> DataFrame:
     found_in = F.countDistinct("template")
     rarity = terms.groupBy("term").agg((F.log((1 + F.lit(count)) / (1 + found_in)) + 1).alias("rarity"))
     unknown = log(1 + count) + 1
-    templates = _weights(terms, ["template", "licence"], rarity, unknown)
+    templates = _weights(terms, ["template", "licence", "versions"], rarity, unknown)
     lengths = templates.groupBy("template").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     templates = templates.join(lengths, "template").select(
-        "licence", "template", "term", (F.col("weight") / F.col("length")).alias("share")
+        "licence", "template", "versions", "term", (F.col("weight") / F.col("length")).alias("share")
     )
-    own = notices.select("notice", F.explode(_terms(F.col("text"))).alias("term"))
-    own = stage(_weights(own, ["notice"], rarity, unknown).select("notice", "term", "weight"), "notice_terms")
+    own = notices.select("notice", _versions(F.col("text")).alias("named"), F.explode(_terms(F.col("text"))).alias("term"))
+    own = stage(_weights(own, ["notice", "named"], rarity, unknown).select("notice", "named", "term", "weight"), "notice_terms")
     lengths = own.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     products = (
         own.join(templates, "term")
+        .where((F.size("named") == 0) | (F.size("versions") == 0) | F.arrays_overlap("named", "versions"))
         .groupBy("notice", "template", "licence")
         .agg(F.sum(F.col("weight") * F.col("share")).alias("product"))
     )
@@ -113,10 +91,16 @@ def notice_licences(notices: DataFrame) -> DataFrame:
 def _own_licences(files: DataFrame) -> DataFrame:
     """path, licence and score of files with a notice.
 
-    Equal notices are compared once. Each line that mentions a licence is a notice.
+    Compared are the whole text of a licence file, the comment at the head of any other,
+    and each paragraph and line that mentions a licence; the best match counts. Equal
+    notices are compared once.
     """
-    lines = files.where(F.col("text").rlike(NOTICE)).select("path", F.explode(F.split("text", "\n")).alias("text"))
-    lines = lines.where(F.col("text").rlike(NOTICE)).withColumn("text", F.trim("text"))
+    text = F.regexp_replace("text", rf"(?m)^[ \t]*{COMMENT}[ \t]?", "")
+    header = F.regexp_replace(F.regexp_extract("text", HEADER, 0), rf"(?m)^[ \t]*{COMMENT}[ \t]?", "")
+    whole = F.when(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE), text).otherwise(header)
+    notices = F.concat(F.array(whole), F.split(text, r"\n\s*\n"), F.split(text, "\n"))
+    lines = files.where(F.col("text").rlike(NOTICE)).select("path", F.explode(notices).alias("text"))
+    lines = lines.where(F.col("text").rlike(NOTICE)).withColumn("text", F.trim("text")).distinct()
     lines = stage(lines.select("path", F.sha2("text", 256).alias("notice"), "text"), "notices")
     known = stage(notice_licences(lines.select("notice", "text").dropDuplicates(["notice"])), "known")
     best = F.min(F.struct((-F.col("score")).alias("low"), "licence")).alias("best")
