@@ -25,7 +25,9 @@ def keep_first_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     cleaned = repeated_lines.remove_repeated_lines(docs)
     changed = F.col("lines_removed") > 0
     cleaned = cleaned.where(~changed | (F.trim("text") != ""))
-    cleaned = cleaned.withColumn("n_chars", F.when(changed, F.char_length("text").cast("bigint")).otherwise(F.col("n_chars")))
+    if "n_chars" in docs.columns:
+        length = F.char_length("text").cast("bigint")
+        cleaned = cleaned.withColumn("n_chars", F.when(changed, length).otherwise(F.col("n_chars")))
     return cleaned.select(docs.columns)
 
 
