@@ -46,6 +46,16 @@ def _template_terms(spark) -> tuple[DataFrame, int]:
     return texts.select("template", "licence", versions, F.explode(_terms(F.col("text"))).alias("term")), len(rows)
 
 
+def _notice_terms(notices: DataFrame) -> DataFrame:
+    """One row for each term of a notice: ``notice``, ``named`` (its versions) and ``term``.
+
+    The versions are found before the terms become rows; beside ``explode`` the whole
+    text would be searched again for every term.
+    """
+    found = notices.select("notice", _versions(F.col("text")).alias("named"), _terms(F.col("text")).alias("terms"))
+    return found.select("notice", "named", F.explode("terms").alias("term"))
+
+
 def _weights(terms: DataFrame, keys: list[str], rarity: DataFrame, unknown: float) -> DataFrame:
     """Unit TF-IDF vectors: keys, term and weight; terms no template has are as rare as can be."""
     counted = terms.groupBy(*keys, "term").agg(F.count("*").alias("times"))
@@ -69,8 +79,7 @@ def notice_licences(notices: DataFrame) -> DataFrame:
     templates = templates.join(lengths, "template").select(
         "licence", "template", "versions", "term", (F.col("weight") / F.col("length")).alias("share")
     )
-    own = notices.select("notice", _versions(F.col("text")).alias("named"), F.explode(_terms(F.col("text"))).alias("term"))
-    own = stage(_weights(own, ["notice", "named"], rarity, unknown).select("notice", "named", "term", "weight"), "notice_terms")
+    own = stage(_weights(_notice_terms(notices), ["notice", "named"], rarity, unknown).select("notice", "named", "term", "weight"), "notice_terms")
     lengths = own.groupBy("notice").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("length"))
     products = (
         own.join(templates, "term")
