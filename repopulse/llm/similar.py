@@ -133,14 +133,16 @@ def _shingle_counts(texts: DataFrame, shingles: Shingles) -> np.ndarray:
 
 
 def _remaining_pairs(texts: DataFrame, shingles: Shingles, threshold: float) -> DataFrame:
-    """All pairs of texts of different groups that may reach the threshold: ``id`` and ``other``.
+    """All pairs of texts of different groups that may reach the threshold: ``id`` and ``other_id``.
 
     ``texts`` has ``id``, ``root`` and ``text``. All shingles are put in one order, rare ones
     first, and only the beginning of each set is searched. What follows it is too little
-    for two sets to reach the threshold, so they must also have enough in common
-    there. No pair that reaches it is left out.
+    for two sets to reach the threshold. A pair is judged where its first common shingle
+    meets: what comes before that is in one of the sets only, which may already be too
+    much. No pair that reaches the threshold is left out; some come more than once.
     """
     counts = texts.sparkSession.sparkContext.broadcast(_shingle_counts(texts, shingles))
+    columns = ["id", "root", "shingle", "last", "last_but_one", "size", "place"]
 
     def begin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -153,14 +155,15 @@ def _remaining_pairs(texts: DataFrame, shingles: Shingles, threshold: float) ->
                 places = np.arange(len(values)) - bounds[owners]
                 rest = np.ceil(threshold * sizes - 1e-6).astype(np.int64) - 1  # shingles after the beginning
                 # A shingle that no other text has takes its place in the order but finds nothing.
-                kept = (places < (sizes - rest)[owners]) & (common[order] > 1)
+                kept = np.flatnonzero((places < (sizes - rest)[owners]) & (common[order] > 1))
+                ordered = values[order].view(np.int64)
+                before = [pa.array(ordered[kept - i], mask=places[kept] < i) for i in (1, 2)]
                 rows = pa.array(owners[kept])
-                columns = [part.column("id").take(rows), part.column("root").take(rows)]
-                columns += [pa.array(x[kept]) for x in (values[order].view(np.int64), sizes[owners], rest[owners])]
-                yield pa.RecordBatch.from_arrays(columns, ["id", "root", "shingle", "size", "rest"])
+                found = [part.column("id").take(rows), part.column("root").take(rows), pa.array(ordered[kept]), *before]
+                found += [pa.array(sizes[owners[kept]]), pa.array(places[kept])]
+                yield pa.RecordBatch.from_arrays(found, columns)
 
-    begun = texts.select("id", "root", "text").mapInArrow(begin, "id bigint, root bigint, shingle bigint, size bigint, rest bigint")
-    begun = stage(begun, "begun")
+    begun = stage(texts.select("id", "root", "text").mapInArrow(begin, ", ".join(f"{c} bigint" for c in columns)), "begun")
     # Of two members of different groups at least one is outside the largest group.
     groups = begun.groupBy("shingle", "root").agg(F.count("*").alias("members")).groupBy("shingle")
     groups = groups.agg(F.max(F.struct("members", "root")).alias("largest"), F.count("*").alias("groups"))
@@ -169,14 +172,14 @@ def _remaining_pairs(texts: DataFrame, shingles: Shingles, threshold: float) ->
     others = ones.toDF(*[c if c == "shingle" else f"other_{c}" for c in ones.columns])
     once = (F.col("other_root") == F.col("largest")) | (F.col("id") > F.col("other_id"))
     needed = (F.col("size") + F.col("other_size")) * (threshold / (1 + threshold)) - 1e-6
+    enough = F.least(F.expr("size - place"), F.expr("other_size - other_place")) >= needed
+    # Where one of the two shingles before this one is common too, the pair has met already.
+    met = F.expr("last IN (other_last, other_last_but_one) OR last_but_one IN (other_last, other_last_but_one)")
     return (
         ones.where("root != largest")
         .join(others, "shingle")
-        .where((F.col("root") != F.col("other_root")) & once)
-        .groupBy(F.greatest("id", "other_id").alias("id"), F.least("id", "other_id").alias("other"))
-        .agg(F.count("*").alias("common"), F.max(needed - F.greatest("rest", "other_rest")).alias("least"))
-        .where("common >= least")
-        .select("id", "other")
+        .where((F.col("root") != F.col("other_root")) & once & enough & ~F.coalesce(met, F.lit(False)))
+        .select("id", "other_id")
     )
 
 
@@ -227,7 +230,7 @@ def similar_groups(signatures: DataFrame, texts: DataFrame, shingles: Shingles,
     apart = stage(apart.select("id", "root", "text"), "apart")
     if apart.isEmpty():
         return roots
-    pairs = _remaining_pairs(apart, shingles, threshold)
+    pairs = ordered(_remaining_pairs(apart, shingles, threshold))
     return joined(roots, compare(pairs.join(compared, ["id", "other"], "left_anti")))
 
 

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from repopulse.llm import near_duplicates, repeated_lines
+from repopulse.llm import near_duplicates, repeated_lines, similar
 
 
 def jaccard(one: str, two: str) -> float:
@@ -56,3 +56,39 @@ def test_lines_are_compared_without_the_space_around_them(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
     got = {r.doc_id: (r.text, r.lines_removed) for r in repeated_lines.remove_repeated_lines(docs).collect()}
     assert got == {1: (texts[1], 0), 2: ("more\r\n", 2), 3: ("", 1)}
+
+
+def joined_rows(plan) -> int:
+    """How many rows the joins of an executed plan made."""
+    made = plan.metrics().apply("numOutputRows").value() if "Join" in plan.nodeName() else 0
+    return made + sum(joined_rows(plan.children().apply(i)) for i in range(plan.children().size()))
+
+
+def test_a_family_of_loosely_similar_lines_is_searched_without_listing_its_pairs(spark):
+    """Made-up lines: all share most of their words, but only a few pairs reach the threshold."""
+    random = np.random.default_rng(5)
+    original = [f"{random.integers(10**7):07}" for _ in range(60)]
+    lines = []
+    for _ in range(120):
+        words = list(original)
+        for i in random.choice(60, random.integers(3, 6), replace=False):
+            words[i] = f"{random.integers(10**7):07}"
+        lines.append(" ".join(words))
+    lines += [line[:-9] + " another" for line in lines[:5]]
+    ones, others = np.triu_indices(len(lines), 1)
+    texts = pa.array(lines)
+    alike = similar.similarities(texts.take(pa.array(ones)), texts.take(pa.array(others)), repeated_lines._line_shingles)
+    linked = {(int(a), int(b)) for a, b in zip(ones[alike >= 0.8], others[alike >= 0.8], strict=True)}
+    assert 5 <= len(linked) < 100 and np.median(alike) > 0.5
+
+    apart = spark.createDataFrame([(i, i, line) for i, line in enumerate(lines)], "id bigint, root bigint, text string")
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # so that the plan that ran can be walked through
+    try:
+        pairs = similar._remaining_pairs(apart, repeated_lines._line_shingles, 0.8)
+        found = {tuple(sorted(pair)) for pair in pairs.collect()}
+        made = joined_rows(pairs._jdf.queryExecution().executedPlan())
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+    assert linked <= found
+    assert made < len(ones) / 4
